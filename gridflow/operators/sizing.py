@@ -1,0 +1,15 @@
+"""Join-side sizing: broadcast a side only when it is measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows;
+    otherwise return it unchanged so the planner (and adaptive execution,
+    which re-checks sizes at run time) picks a shuffle join. The count is one
+    cheap aggregate over an already small dimension."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
