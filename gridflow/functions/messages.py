@@ -56,20 +56,27 @@ def _number_only(parsed: Column, text: Column, name: str) -> Column:
     return F.when(special & quoted, F.lit(None).cast("double")).otherwise(parsed)
 
 
+def _typed_struct(parsed: Column, text: Column, names: list[str], doubles: set[str]) -> Column:
+    return F.struct(
+        *[
+            (_number_only(parsed[n], text, n) if n in doubles else parsed[n]).alias(n)
+            for n in names
+        ]
+    )
+
+
 def parse_reading(text: Column | str) -> Column:
     """JSON reading to ``struct<meter_id int, voltage double, timestamp double>``.
 
     meter_id is kept only as a JSON integer within 32 bits, voltage and
     timestamp only as JSON numbers (integers widen, NaN allowed); any other
     form, a missing field, or a payload that is not a JSON object gives NULL
-    in that field. Names are case-sensitive; other fields are ignored."""
+    in that field. Names are case-sensitive; other fields are ignored.
+
+    As a single expression the payload may be parsed more than once; on
+    DataFrames prefer ``select_parsed``, which parses each payload once."""
     t = _c(text)
-    p = F.from_json(t, READING_FIELDS)
-    return F.struct(
-        p["meter_id"].alias("meter_id"),
-        _number_only(p["voltage"], t, "voltage").alias("voltage"),
-        _number_only(p["timestamp"], t, "timestamp").alias("timestamp"),
-    )
+    return _finish_reading(F.from_json(t, READING_FIELDS), t)
 
 
 def iso_timestamp(text: Column | str) -> Column:
@@ -82,6 +89,10 @@ def parse_features(text: Column | str) -> Column:
     """Feature message to ``struct<meter_id, voltage, timestamp, processed_time>``."""
     t = _c(text)
     p = F.from_json(t, FEATURE_FIELDS)
+    return _finish_features(p, t)
+
+
+def _finish_features(p: Column, t: Column) -> Column:
     return F.struct(
         p["meter_id"].alias("meter_id"),
         _number_only(p["voltage"], t, "voltage").alias("voltage"),
@@ -96,7 +107,10 @@ def parse_envelope(text: Column | str) -> Column:
     type keeps its case; epoch_time only as a JSON integer; value only as a
     JSON number; a missing part or invalid JSON gives NULL fields."""
     t = _c(text)
-    p = F.from_json(t, ENVELOPE_FIELDS)
+    return _finish_envelope(F.from_json(t, ENVELOPE_FIELDS), t)
+
+
+def _finish_envelope(p: Column, t: Column) -> Column:
     epoch = p["data"]["epoch_time"]
     return F.struct(
         p["type"].alias("type"),
@@ -106,6 +120,33 @@ def parse_envelope(text: Column | str) -> Column:
     )
 
 
+def _finish_reading(p: Column, t: Column) -> Column:
+    return _typed_struct(p, t, ["meter_id", "voltage", "timestamp"], {"voltage", "timestamp"})
+
+
+_KINDS = {
+    "reading": (READING_FIELDS, _finish_reading),
+    "features": (FEATURE_FIELDS, _finish_features),
+    "envelope": (ENVELOPE_FIELDS, _finish_envelope),
+}
+
+
+def select_parsed(df, kind: str, *keep, value: str = "value", out: str = "r", text_out: str | None = None):
+    """Project ``keep`` columns and the decoded payload as struct ``out``.
+
+    The payload is decoded to text once and parsed once: the raw parse is a
+    column of one projection, and the typed fields are read from it in the
+    next, so Spark does not repeat the JSON parse per field."""
+    fields, finish = _KINDS[kind]
+    staged = df.select(*keep, payload_text(value).alias("_t"))
+    kept = [c for c in staged.columns if c != "_t"]
+    raw = staged.select(*kept, "_t", F.from_json("_t", fields).alias("_p"))
+    cols = [*kept, finish(F.col("_p"), F.col("_t")).alias(out)]
+    if text_out:
+        cols.append(F.col("_t").alias(text_out))
+    return raw.select(*cols)
+
+
 def parse_any_json(text: Column | str) -> Column:
     """Schemaless parse to VARIANT; NULL for invalid JSON, a bare NaN or a key
     repeated within one object. The JSON literal null stays a variant null."""

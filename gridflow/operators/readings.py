@@ -13,8 +13,8 @@ def decode_readings(records: DataFrame, *keep: str) -> DataFrame:
     """JSON readings: one row per record with meter_id, voltage and timestamp;
     anything that is not a well-formed reading gives NULL fields. ``keep``
     names record columns to carry along (e.g. partition, offset)."""
-    text = M.payload_text("value")
-    return records.select(*keep, M.parse_reading(text).alias("r")).select(*keep, "r.*")
+    parsed = M.select_parsed(records, "reading", *keep)
+    return parsed.select(*[c for c in parsed.columns if c != "r"], "r.*")
 
 
 def decode_delimited_voltage(records: DataFrame, *keep: str) -> DataFrame:
@@ -29,49 +29,61 @@ def decode_both_formats(records: DataFrame) -> DataFrame:
     A UTF-8 JSON object is format 'json' (fields as in ``decode_readings``);
     otherwise UTF-8 text with at least two comma-separated fields is format
     'text' (trimmed fields: meter id, voltage, whole epoch seconds); anything
-    else is format NULL with NULL fields."""
+    else is format NULL with NULL fields. Each payload is decoded once: the
+    parsed forms are materialised in one projection and read in the next."""
     text = M.payload_text("value")
     base = records.select("partition", "offset", text.alias("_t"))
-    is_json = M.is_json_object("_t")
-    is_text = F.col("_t").isNotNull() & (M.delimited_field_count("_t") >= 2)
+    raw = base.select(
+        "partition",
+        "offset",
+        "_t",
+        M.is_json_object("_t").alias("_is_json"),
+        F.from_json("_t", M.READING_FIELDS).alias("_p"),
+        F.split("_t", ",").alias("_f"),
+    )
+    parsed = raw.select("partition", "offset", "_is_json", "_f", M._finish_reading(F.col("_p"), F.col("_t")).alias("_js"))
+    is_json = F.col("_is_json")
+    is_text = ~is_json & F.col("_f").isNotNull() & (F.size("_f") >= 2)
+
+    def field(i: int, dtype: str) -> Column:
+        return F.trim(F.get(F.col("_f"), i)).try_cast(dtype)
+
     fmt = F.when(is_json, F.lit("json")).when(is_text, F.lit("text"))
-    js = M.parse_reading("_t")
-    return base.select(
+    return parsed.select(
         "partition",
         "offset",
         fmt.alias("format"),
-        F.when(is_json, js["meter_id"])
-        .when(is_text, M.delimited_field("_t", 0, "int"))
-        .alias("meter_id"),
-        F.when(is_json, js["voltage"]).when(is_text, M.delimited_field("_t", 1, "double")).alias("voltage"),
-        F.when(is_json, epoch_to_timestamp(js["timestamp"]))
-        .when(is_text, whole_seconds_to_timestamp(M.delimited_field("_t", 2, "bigint")))
+        F.when(is_json, F.col("_js.meter_id")).when(is_text, field(0, "int")).alias("meter_id"),
+        F.when(is_json, F.col("_js.voltage")).when(is_text, field(1, "double")).alias("voltage"),
+        F.when(is_json, epoch_to_timestamp(F.col("_js.timestamp")))
+        .when(is_text, whole_seconds_to_timestamp(field(2, "bigint")))
         .alias("event_time"),
     )
 
 
-def rejection_reason(value: Column | str = "value") -> Column:
-    """Why a record cannot be stored as a reading, or NULL when it can: the
-    first of null_value, not_utf8, not_json, bad_meter_id, bad_voltage,
-    bad_timestamp that applies."""
-    v = F.col(value) if isinstance(value, str) else value
-    text = M.payload_text(v)
-    r = M.parse_reading(text)
-    return (
-        F.when(v.isNull(), F.lit("null_value"))
-        .when(text.isNull(), F.lit("not_utf8"))
-        .when(~M.is_json_object(text), F.lit("not_json"))
+def tag_rejections(records: DataFrame) -> DataFrame:
+    """Add ``reason``: why a record cannot be stored as a reading, or NULL when
+    it can. The first of null_value, not_utf8, not_json, bad_meter_id,
+    bad_voltage, bad_timestamp that applies. The record's columns are kept
+    and the parsed reading is added as struct ``r``."""
+    parsed = M.select_parsed(records, "reading", *records.columns, text_out="_t")
+    r = F.col("r")
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(F.col("_t").isNull(), F.lit("not_utf8"))
+        .when(~M.is_json_object("_t"), F.lit("not_json"))
         .when(r["meter_id"].isNull(), F.lit("bad_meter_id"))
         .when(r["voltage"].isNull() | F.isnan(r["voltage"]), F.lit("bad_voltage"))
         .when(r["timestamp"].isNull(), F.lit("bad_timestamp"))
     )
+    return parsed.withColumn("reason", reason).drop("_t")
 
 
 def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid readings, quarantined records with a reason). Every record lands
     in exactly one of the two."""
-    tagged = records.withColumn("reason", rejection_reason("value"))
-    valid = decode_readings(tagged.where(F.col("reason").isNull()))
+    tagged = tag_rejections(records)
+    valid = tagged.where(F.col("reason").isNull()).select("r.*")
     quarantine = tagged.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
     return valid, quarantine
 

@@ -66,30 +66,65 @@ def batch_watermarks(records: DataFrame, batch_col: str, event_us_col: str, dela
 
 
 def mark_late(
-    records: DataFrame,
+    df: DataFrame,
     *,
     batch_col: str,
     event_col: str,
-    window_seconds: int,
+    window_end_col: str,
     delay_seconds: int,
 ) -> DataFrame:
-    """Add ``late``: True for records the live stream would drop because their
+    """Add ``late``: True for rows the live stream would drop because their
     window ended at or before the watermark in force in their micro-batch.
-    Records without an event time are not part of the stream and get NULL."""
-    us = F.unix_micros(event_col)
-    base = records.withColumn("_event_us", us)
+
+    Rows may be single records or partial aggregates per (batch, window),
+    with ``event_col`` their greatest event time; the watermarks only need
+    each batch's greatest event time. Rows without an event time get NULL."""
+    base = df.withColumn("_event_us", F.unix_micros(event_col))
     timed = base.where(F.col("_event_us").isNotNull())
     marks = batch_watermarks(timed, batch_col, "_event_us", delay_seconds * 1_000_000)
-    win_us = window_seconds * 1_000_000
-    window_end = (F.floor(F.col("_event_us") / win_us) + 1) * win_us
     joined = base.join(marks.select(F.col("batch").alias("_b"), "watermark_us"), base[batch_col] == F.col("_b"), "left")
+    end_us = F.unix_micros(window_end_col)
     late = F.when(F.col("_event_us").isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.coalesce(window_end <= F.col("watermark_us"), F.lit(False))
+        F.coalesce(end_us <= F.col("watermark_us"), F.lit(False))
     )
     return joined.withColumn("late", late).drop("_b", "watermark_us", "_event_us")
 
 
-def final_watermark(kept: DataFrame, event_col: str, delay_seconds: int):
-    """Column expression source: the watermark after the last record, i.e. the
-    greatest kept event time minus the delay, as a one-row DataFrame."""
-    return kept.agg((F.max(event_col) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))).alias("final_watermark"))
+def backfill_window_max(
+    readings: DataFrame,
+    *,
+    batch_col: str,
+    event_col: str,
+    value_col: str,
+    delay_seconds: int,
+    size: str = "1 minute",
+    by: list[str] | None = None,
+    closed_only: bool = True,
+) -> DataFrame:
+    """Window maxima exactly as a watermarked append-mode stream emits them.
+
+    1. Records are reduced to partial maxima per (micro-batch, keys, window):
+       whether a record is late depends only on its batch and its window.
+    2. The partials are checkpointed to the shared folder (they are small:
+       one row per batch and window) so the raw input is scanned once.
+    3. Late partials are dropped and the rest combined per (keys, window).
+    4. With ``closed_only``, only windows ending at or before the final
+       watermark (greatest event time minus the delay) are kept; otherwise
+       open windows are returned too (the update-mode view)."""
+    keys = list(by or [])
+    timed = readings.where(F.col(event_col).isNotNull())
+    partial = timed.groupBy(batch_col, *keys, F.window(event_col, size).alias("_w")).agg(
+        F.max(value_col).alias("_mv"), F.max(event_col).alias("_me"), F.count(F.lit(1)).alias("_n")
+    ).select(batch_col, *keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "_mv", "_me", "_n")
+    partial = partial.checkpoint(eager=True)
+    marked = mark_late(partial, batch_col=batch_col, event_col="_me", window_end_col="window_end", delay_seconds=delay_seconds)
+    kept = marked.where(~F.col("late"))
+    out = kept.groupBy(*keys, "window_start", "window_end").agg(F.max("_mv").alias("max_voltage"))
+    if not closed_only:
+        return out
+    # Dropped rows are late, so they never hold the greatest event time.
+    final = partial.agg(F.max("_me")).first()[0]
+    if final is None:
+        return out.limit(0)
+    limit = F.lit(final) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
+    return out.where(F.col("window_end") <= limit)

@@ -22,8 +22,7 @@ from gridflow.config import new_run_folder, table_path
 from gridflow.functions import messages as M
 from gridflow.functions.timecols import epoch_to_timestamp, minute_index
 from gridflow.operators.profiles import hourly_curve
-from gridflow.operators.watermark import mark_late
-from gridflow.operators.windows import window_max
+from gridflow.operators.watermark import backfill_window_max
 from gridflow.plans.common import table, topic
 from gridflow.sinks.topics import TopicSink
 from gridflow.sources.lake import scan_lake
@@ -203,46 +202,35 @@ def stream_complete_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def _json_readings_by_minute_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON readings with the record-time minute that delivers them."""
     t = topic(spark, data_dir, "meter_messages")
-    r = M.parse_reading(M.payload_text("value"))
-    return t.select(
-        minute_index("timestamp").alias("batch"),
-        r["meter_id"].alias("meter_id"),
-        r["voltage"].alias("voltage"),
-        epoch_to_timestamp(r["timestamp"]).alias("event_time"),
+    parsed = M.select_parsed(t, "reading", minute_index("timestamp").alias("batch"))
+    return parsed.select(
+        "batch", "r.meter_id", "r.voltage", epoch_to_timestamp("r.timestamp").alias("event_time")
     ).where(F.col("event_time").isNotNull())
 
 
-def _kept(records: DataFrame) -> DataFrame:
-    marked = mark_late(
-        records, batch_col="batch", event_col="event_time", window_seconds=60, delay_seconds=config.WATERMARK_SECONDS
-    )
-    return marked.where(~F.col("late"))
-
-
-def _closed(maxima: DataFrame, kept: DataFrame) -> DataFrame:
-    """Windows whose end is at or before the final watermark."""
-    fw = kept.agg(F.max("event_time").alias("m")).first()["m"]
-    if fw is None:
-        return maxima.limit(0)
-    limit = F.lit(fw) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(config.WATERMARK_SECONDS))
-    return maxima.where(F.col("window_end") <= limit)
-
-
 def job_peak_voltage_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute maxima of JSON readings on their own event time, after the
     stream's late-record rule, for windows closed by the final watermark."""
-    kept = _kept(_json_readings_by_minute_batch(spark, data_dir))
-    return _closed(window_max(kept), kept)
+    return backfill_window_max(
+        _json_readings_by_minute_batch(spark, data_dir),
+        batch_col="batch", event_col="event_time", value_col="voltage", delay_seconds=config.WATERMARK_SECONDS,
+    )
 
 
 def stream_update_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last emitted row per window in update mode: every window that kept a record."""
-    return window_max(_kept(_json_readings_by_minute_batch(spark, data_dir)))
+    return backfill_window_max(
+        _json_readings_by_minute_batch(spark, data_dir),
+        batch_col="batch", event_col="event_time", value_col="voltage", delay_seconds=config.WATERMARK_SECONDS,
+        closed_only=False,
+    )
 
 
 def stream_window_max_per_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-meter minute maxima closed by the final watermark."""
     records = _json_readings_by_minute_batch(spark, data_dir).where(F.col("meter_id").isNotNull())
-    kept = _kept(records)
-    closed = _closed(window_max(kept, by=["meter_id"]), kept)
+    closed = backfill_window_max(
+        records, batch_col="batch", event_col="event_time", value_col="voltage", delay_seconds=config.WATERMARK_SECONDS,
+        by=["meter_id"],
+    )
     return closed.select("meter_id", "window_start", "max_voltage")

@@ -15,10 +15,11 @@ DEDUP_REPLAYED_MESSAGES_SQL = """
 SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM meter_messages
 """
 
-PARTITION_THROUGHPUT_SQL = """
+PARTITION_THROUGHPUT_SQL = r"""
 SELECT topic, "partition", date_trunc('minute', "timestamp") AS minute_start, count(*) AS records,
        sum(coalesce(octet_length(value), 0)) AS bytes,
-       count(*) FILTER (WHERE try(json_type(CAST(value AS VARCHAR))) = 'OBJECT') AS json_readings,
+       count(*) FILTER (WHERE try(json_type(regexp_replace(try(decode(value)), ':\s*-?NaN', ':0', 'g'))) = 'OBJECT')
+         AS json_readings,
        min("offset") AS min_offset, max("offset") AS max_offset
 FROM meter_messages GROUP BY 1, 2, 3
 """

@@ -25,7 +25,18 @@ TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "t
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a recorded topic (a Parquet file or folder)."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    return spread_small_input(spark.read.schema(TOPIC_SCHEMA).parquet(path))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Payload decoding is CPU-bound. When a scan yields fewer splits than
+    the cluster has cores (a few small files), deal the rows round-robin over
+    all cores; a large input already has more splits than cores and is
+    returned unchanged, with no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_topic_stream(

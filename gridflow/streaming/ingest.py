@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.functions import messages as M
 from gridflow.functions.timecols import epoch_to_timestamp
-from gridflow.operators.readings import decode_readings, rejection_reason
+from gridflow.operators.readings import decode_readings, tag_rejections
 from gridflow.sinks.lake import lake_stream_writer
 from gridflow.sources.lake import LAKE_COLUMNS
 
@@ -58,7 +58,7 @@ def start_ingest_with_quarantine(
     under ``batch_id=<n>``, so a replayed batch replaces its own output. The
     counts of both sides are observed metrics of the tagging pass."""
     counts = counts or BatchCounts()
-    tagged = stamp_processing_time(records.withColumn("reason", rejection_reason("value")))
+    tagged = stamp_processing_time(tag_rejections(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -69,7 +69,7 @@ def start_ingest_with_quarantine(
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
                 F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
             )
-            valid = decode_readings(b.where(F.col("reason").isNull()), "processed_time").select(*LAKE_COLUMNS)
+            valid = b.where(F.col("reason").isNull()).select("r.*", "processed_time").select(*LAKE_COLUMNS)
             valid.write.mode("overwrite").parquet(f"{lake_path}/batch_id={batch_id}")
             bad = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
             bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
@@ -99,9 +99,8 @@ def start_latest_reading_upsert(
     current row per meter. Ordering by (event_time, voltage) means a late
     reading never replaces a newer one, and ties keep the largest voltage
     (NaN largest, NULL smallest)."""
-    r = M.parse_reading(M.payload_text("value"))
-    readings = records.select(
-        r["meter_id"].alias("meter_id"), r["voltage"].alias("voltage"), epoch_to_timestamp(r["timestamp"]).alias("event_time")
+    readings = M.select_parsed(records, "reading").select(
+        "r.meter_id", "r.voltage", epoch_to_timestamp("r.timestamp").alias("event_time")
     ).where(F.col("meter_id").isNotNull() & F.col("event_time").isNotNull())
     latest = readings.groupBy("meter_id").agg(
         F.max(F.struct("event_time", "voltage")).alias("latest"), F.count(F.lit(1)).alias("readings")

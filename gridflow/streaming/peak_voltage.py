@@ -27,14 +27,13 @@ def readings_for_peak(records: DataFrame, *, decode: str = "delimited", clock: s
     clock: 'record' (broker timestamp), 'reading' (JSON timestamp) or
     'processing' (the micro-batch's clock). Rows without an event time are
     left out."""
-    text = M.payload_text("value")
     if decode == "delimited":
-        voltage = M.delimited_field(text, 1, "double")
+        voltage = M.delimited_field(M.payload_text("value"), 1, "double")
         reading_ts = None
     elif decode == "json":
-        r = M.parse_reading(text)
-        voltage = r["voltage"]
-        reading_ts = epoch_to_timestamp(r["timestamp"])
+        records = M.select_parsed(records, "reading", "timestamp")
+        voltage = F.col("r.voltage")
+        reading_ts = epoch_to_timestamp(F.col("r.timestamp"))
     else:
         raise ValueError(f"unknown decoder {decode!r}")
     if clock == "record":
@@ -134,9 +133,8 @@ def start_window_max_per_meter(
     all state partitions."""
     from gridflow.sinks.lake import lake_stream_writer
 
-    r = M.parse_reading(M.payload_text("value"))
-    readings = records.select(
-        r["meter_id"].alias("meter_id"), r["voltage"].alias("voltage"), epoch_to_timestamp(r["timestamp"]).alias("event_time")
+    readings = M.select_parsed(records, "reading").select(
+        "r.meter_id", "r.voltage", epoch_to_timestamp("r.timestamp").alias("event_time")
     ).where(F.col("meter_id").isNotNull() & F.col("event_time").isNotNull())
     peaks = windowed_peak(readings, by=["meter_id"]).select("meter_id", "window_start", "max_voltage")
     return lake_stream_writer(peaks, path, checkpoint, trigger=trigger)

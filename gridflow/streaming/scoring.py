@@ -22,8 +22,7 @@ PREDICTION_COLUMNS = ["partition", "offset", "meter_id", "voltage", "timestamp",
 def decode_feature_records(records: DataFrame) -> DataFrame:
     """Feature messages to named columns; unparsable records keep their
     position and get NULL fields."""
-    f = M.parse_features(M.payload_text("value"))
-    return records.select("partition", "offset", f.alias("f")).select("partition", "offset", "f.*")
+    return M.select_parsed(records, "features", "partition", "offset", out="f").select("partition", "offset", "f.*")
 
 
 def predictions(records: DataFrame, model: PipelineModel) -> DataFrame:

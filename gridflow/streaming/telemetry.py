@@ -24,13 +24,8 @@ def enrich_stream(records: DataFrame, meters: DataFrame, curve: DataFrame) -> Da
     """Stream-static joins: each parsed record gets its registry class and the
     expected load for its day type and hour. Unknown meters and unparsable
     records are kept with NULL class and load."""
-    r = M.parse_reading(M.payload_text("value"))
-    readings = records.select(
-        "partition",
-        "offset",
-        r["meter_id"].alias("meter_id"),
-        r["voltage"].alias("voltage"),
-        epoch_to_timestamp(r["timestamp"]).alias("event_time"),
+    readings = M.select_parsed(records, "reading", "partition", "offset").select(
+        "partition", "offset", "r.meter_id", "r.voltage", epoch_to_timestamp("r.timestamp").alias("event_time")
     )
     registry = meters.select(F.col("meter_id").cast("long").alias("_mid"), normalise_class("meter_class").alias("meter_class"))
     classed = readings.join(registry, readings["meter_id"].cast("long") == registry["_mid"], "left").drop("_mid")
