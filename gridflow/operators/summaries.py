@@ -156,3 +156,18 @@ def grid_minute_peak(readings: DataFrame, meters: DataFrame) -> DataFrame:
     return joined.groupBy("line_id", "window_start").agg(
         F.countDistinct("meter_id").alias("meters_seen"), F.max("mv").alias("max_voltage")
     )
+
+
+def voltage_excursions_daily(readings: DataFrame, nominal: float = 230.0, surge_share: float = 0.10) -> DataFrame:
+    """Per meter and UTC day: valid readings, outages (exactly 0 V) and surges
+    (above nominal plus ``surge_share``), with the largest surge."""
+    r = readings.where(F.col("meter_id").isNotNull() & F.col("timestamp").isNotNull() & _valid("voltage"))
+    r = r.withColumn("event_time", epoch_to_timestamp("timestamp")).where(F.col("event_time").isNotNull())
+    limit = nominal * (1.0 + surge_share)
+    surge = F.col("voltage") > F.lit(limit)
+    return r.groupBy("meter_id", F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("valid_readings"),
+        F.count(F.when(F.col("voltage") == 0, 1)).alias("outages"),
+        F.count(F.when(surge, 1)).alias("surges"),
+        F.max(F.when(surge, F.col("voltage"))).alias("max_surge_voltage"),
+    )

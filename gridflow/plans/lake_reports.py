@@ -101,6 +101,17 @@ WHERE "timestamp" IS NOT NULL AND NOT isnan("timestamp") AND CAST(to_timestamp("
 """
 
 
+VOLTAGE_EXCURSIONS_DAILY_SQL = """
+SELECT meter_id, CAST(to_timestamp("timestamp") AS DATE) AS day, count(*) AS valid_readings,
+       count(*) FILTER (WHERE voltage = 0) AS outages, count(*) FILTER (WHERE voltage > 253.0) AS surges,
+       max(voltage) FILTER (WHERE voltage > 253.0) AS max_surge_voltage
+FROM reading_lake
+WHERE meter_id IS NOT NULL AND "timestamp" IS NOT NULL AND NOT isnan("timestamp")
+  AND voltage IS NOT NULL AND NOT isnan(voltage)
+GROUP BY 1, 2
+"""
+
+
 def lake_window_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum voltage per tumbling minute over all meters: the peak-voltage
     stream's answer with every window closed."""
@@ -187,3 +198,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     packed = assemble(lake(spark, data_dir), ["day", "hour"], "voltage")
     return packed.select(vector_to_array("features").alias("features"), "label")
+
+
+def voltage_excursions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages and surges per meter and day, for finding failing supply points."""
+    return S.voltage_excursions_daily(lake(spark, data_dir))

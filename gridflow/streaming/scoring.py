@@ -64,8 +64,19 @@ class ScoredCounter(StreamingQueryListener):
         pass
 
     def total(self, query: StreamingQuery) -> int:
+        """Rows scored by ``query`` over all its micro-batches. Listener events
+        arrive asynchronously, so the query's own recent progress reports
+        are merged in; a batch is counted once whichever way it was seen."""
+        seen: dict[int, int] = {}
+        for p in query.recentProgress:
+            row = p.get("observedMetrics", {}).get(SCORED_METRIC)
+            if row is not None:
+                seen[int(p["batchId"])] = int(row["scored"])
         with self._lock:
-            return sum(v for (qid, _), v in self.per_batch.items() if qid == str(query.id))
+            for (qid, batch), v in self.per_batch.items():
+                if qid == str(query.id):
+                    seen.setdefault(batch, v)
+        return sum(seen.values())
 
 
 def start_scoring(
