@@ -131,6 +131,14 @@ _KINDS = {
 }
 
 
+def parsed_once(*named: Column) -> Column:
+    """Emit expensive per-row results (e.g. a JSON parse) through a one-row
+    generator. Filters on the results then stay above the generator instead
+    of being pushed below the projection, where the optimizer would inline
+    and re-evaluate the parse inside the filter."""
+    return F.inline(F.array(F.struct(*named)))
+
+
 def select_parsed(df, kind: str, *keep, value: str = "value", out: str = "r", text_out: str | None = None):
     """Project ``keep`` columns and the decoded payload as struct ``out``.
 
@@ -140,7 +148,7 @@ def select_parsed(df, kind: str, *keep, value: str = "value", out: str = "r", te
     fields, finish = _KINDS[kind]
     staged = df.select(*keep, payload_text(value).alias("_t"))
     kept = [c for c in staged.columns if c != "_t"]
-    raw = staged.select(*kept, "_t", F.from_json("_t", fields).alias("_p"))
+    raw = staged.select(*kept, "_t", parsed_once(F.from_json("_t", fields).alias("_p")))
     cols = [*kept, finish(F.col("_p"), F.col("_t")).alias(out)]
     if text_out:
         cols.append(F.col("_t").alias(text_out))

@@ -37,9 +37,11 @@ def decode_both_formats(records: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "_t",
-        M.is_json_object("_t").alias("_is_json"),
-        F.from_json("_t", M.READING_FIELDS).alias("_p"),
-        F.split("_t", ",").alias("_f"),
+        M.parsed_once(
+            M.is_json_object("_t").alias("_is_json"),
+            F.from_json("_t", M.READING_FIELDS).alias("_p"),
+            F.split("_t", ",").alias("_f"),
+        ),
     )
     parsed = raw.select("partition", "offset", "_is_json", "_f", M._finish_reading(F.col("_p"), F.col("_t")).alias("_js"))
     is_json = F.col("_is_json")
@@ -67,16 +69,17 @@ def tag_rejections(records: DataFrame) -> DataFrame:
     bad_voltage, bad_timestamp that applies. The record's columns are kept
     and the parsed reading is added as struct ``r``."""
     parsed = M.select_parsed(records, "reading", *records.columns, text_out="_t")
+    parsed = parsed.select("*", M.parsed_once(M.is_json_object("_t").alias("_is_json")))
     r = F.col("r")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("_t").isNull(), F.lit("not_utf8"))
-        .when(~M.is_json_object("_t"), F.lit("not_json"))
+        .when(~F.col("_is_json"), F.lit("not_json"))
         .when(r["meter_id"].isNull(), F.lit("bad_meter_id"))
         .when(r["voltage"].isNull() | F.isnan(r["voltage"]), F.lit("bad_voltage"))
         .when(r["timestamp"].isNull(), F.lit("bad_timestamp"))
     )
-    return parsed.withColumn("reason", reason).drop("_t")
+    return parsed.withColumn("reason", reason).drop("_t", "_is_json")
 
 
 def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:

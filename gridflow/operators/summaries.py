@@ -131,7 +131,10 @@ def distinct_meters_per_hour(readings: DataFrame, rsd: float = 0.01) -> DataFram
 def partition_throughput(records: DataFrame) -> DataFrame:
     """Per topic, partition and UTC minute of record time: records, payload
     bytes, JSON readings and the offset range."""
-    is_obj = M.is_json_object(M.payload_text("value"))
+    is_obj = F.col("_is_json")
+    records = records.select("topic", "partition", "offset", "timestamp", "value", M.parsed_once(
+        M.is_json_object(M.payload_text("value")).alias("_is_json")
+    ))
     return records.groupBy("topic", "partition", F.date_trunc("minute", "timestamp").alias("minute_start")).agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("long").alias("bytes"),
@@ -153,8 +156,11 @@ def grid_minute_peak(readings: DataFrame, meters: DataFrame) -> DataFrame:
     )
     grid = meters.where(F.col("line_id").isNotNull()).select(F.col("meter_id").cast("long").alias("_mid"), "line_id")
     joined = per_meter.join(grid, per_meter["meter_id"].cast("long") == grid["_mid"], "inner")
+    # After the per-(meter, minute) reduction each meter appears once per
+    # minute, and the registry maps a meter to one line, so counting rows
+    # counts distinct meters without a second distinct aggregation.
     return joined.groupBy("line_id", "window_start").agg(
-        F.countDistinct("meter_id").alias("meters_seen"), F.max("mv").alias("max_voltage")
+        F.count(F.lit(1)).alias("meters_seen"), F.max("mv").alias("max_voltage")
     )
 
 
