@@ -17,7 +17,7 @@ from gridflow.operators.windows import latest_window, window_max
 from gridflow.plans.common import lake, table
 from gridflow.sources.lake import LAKE_COLUMNS, read_event_date, write_by_event_date
 
-# Reference answers in DuckDB SQL over views named after the tables.
+# Expected results in DuckDB SQL over views named after the tables.
 LAKE_WINDOW_MAX_SQL = """
 SELECT time_bucket(INTERVAL 1 MINUTE, to_timestamp("timestamp")) AS window_start,
        time_bucket(INTERVAL 1 MINUTE, to_timestamp("timestamp")) + INTERVAL 1 MINUTE AS window_end,

@@ -177,8 +177,8 @@ def job_peak_voltage_restart(spark: SparkSession, data_dir: str, slices: int = 8
 
 
 def job_peak_voltage_arrival_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original behaviour: maxima per minute of the processing clock
-    (update mode, so windows show while they are still open)."""
+    """Maxima per minute of the processing clock, ignoring any time the data
+    carries (update mode, so windows show while they are still open)."""
     folder = new_run_folder(spark, "peak-clock")
     q = P.start_windowed_sink(
         _messages_stream(spark, data_dir), f"{folder}/out", f"{folder}/ck", output_mode="update", decode="delimited",

@@ -2,8 +2,8 @@
 published as one JSON message per closed window, with a current-peak gauge.
 
 The event time is a parameter: the record timestamp, the reading's own
-timestamp (JSON readings), or the processing clock (the original behaviour,
-under which a replay gives a different answer).
+timestamp (JSON readings), or the processing clock, under which a replay
+gives a different answer.
 """
 
 from __future__ import annotations

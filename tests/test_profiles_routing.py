@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from gridflow.operators.profiles import enrich_with_profile, hourly_curve
 from gridflow.operators.telemetry import route_telemetry
 
-# Knots at hours 0, 3, ..., 21 per class and day type (weekday, weekend), with
-# the expected loads at hour 10 and at hour 23 (extrapolated), as given for
-# the original load simulator.
+# Knots at hours 0, 3, ..., 21 per class and day type (weekday, weekend), and
+# the expected loads at hour 10 and at hour 23 (extrapolated past the last knot).
 KNOTS = {
     ("consumer", False): [100, 100, 80, 50, 60, 80, 90, 115],
     ("consumer", True): [100, 100, 80, 90, 80, 90, 115, 90],
