@@ -17,7 +17,7 @@ from gridflow.sinks.topics import TopicSink
 from gridflow.sources.lake import LAKE_COLUMNS
 from gridflow.sources.topics import read_topic_stream
 from gridflow.streaming.control import run_until_caught_up
-from gridflow.streaming.scoring import PREDICTION_COLUMNS, start_scoring
+from gridflow.streaming.scoring import PREDICTION_COLUMNS, ScoredCounter, start_scoring
 
 
 @dataclass
@@ -102,18 +102,24 @@ def _score_stream(spark: SparkSession, data_dir: str, model: PipelineModel, fold
     lake folder, the topic sink and the scored-row total."""
     records = read_topic_stream(spark, table_path(data_dir, "scoring_messages"))
     sink = TopicSink(config.PREDICTION_TOPIC, f"{folder}/predictions_topic")
-    q_topic, q_lake, counter = start_scoring(
-        spark,
-        records,
-        model,
-        topic_sink=sink,
-        lake_path=f"{folder}/predictions_lake",
-        topic_checkpoint=f"{folder}/ck_topic",
-        lake_checkpoint=f"{folder}/ck_lake",
-    )
-    run_until_caught_up(q_topic)
-    run_until_caught_up(q_lake)
-    return f"{folder}/predictions_lake", sink, counter.total(q_lake), counter.total(q_topic)
+    counter = ScoredCounter()
+    spark.streams.addListener(counter)
+    try:
+        q_topic, q_lake, _ = start_scoring(
+            spark,
+            records,
+            model,
+            topic_sink=sink,
+            lake_path=f"{folder}/predictions_lake",
+            topic_checkpoint=f"{folder}/ck_topic",
+            lake_checkpoint=f"{folder}/ck_lake",
+            counter=counter,
+        )
+        run_until_caught_up(q_topic)
+        run_until_caught_up(q_lake)
+        return f"{folder}/predictions_lake", sink, counter.total(q_lake), counter.total(q_topic)
+    finally:
+        spark.streams.removeListener(counter)
 
 
 def _read_predictions(spark: SparkSession, path: str) -> DataFrame:

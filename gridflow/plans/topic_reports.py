@@ -25,6 +25,33 @@ FROM meter_messages GROUP BY 1, 2, 3
 """
 
 
+# Expected decode of the sensor topic's JSON readings (one row per record).
+# DuckDB rejects bare NaN in JSON, so NaN numbers are first marked as a
+# sentinel string; JSON strings that read "NaN" stay strings (and NULL).
+DECODED_READINGS_SQL = r"""
+WITH m AS (SELECT "partition", "offset",
+                  regexp_replace(try(decode(value)), ':\s*NaN', ':"__nan__"', 'g') AS j0
+           FROM meter_messages),
+p AS (SELECT *, CASE WHEN try(json_type(j0)) = 'OBJECT' THEN j0 END AS j FROM m)
+SELECT "partition", "offset",
+  CASE WHEN json_type(j, '$.meter_id') IN ('BIGINT', 'UBIGINT')
+        AND try_cast(json_extract_string(j, '$.meter_id') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+       THEN CAST(json_extract_string(j, '$.meter_id') AS INTEGER) END AS meter_id,
+  CASE WHEN json_type(j, '$.voltage') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(j, '$.voltage') AS DOUBLE)
+       WHEN json_type(j, '$.voltage') = 'VARCHAR' AND json_extract_string(j, '$.voltage') = '__nan__' THEN 'NaN'::DOUBLE
+  END AS voltage,
+  CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(j, '$.timestamp') AS DOUBLE)
+       WHEN json_type(j, '$.timestamp') = 'VARCHAR' AND json_extract_string(j, '$.timestamp') = '__nan__' THEN 'NaN'::DOUBLE
+  END AS "timestamp"
+FROM p
+"""
+
+
+def decoded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor topic's JSON readings with their topic position."""
+    return readings_from_messages(spark, data_dir, "partition", "offset")
+
+
 def readings_from_messages(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return decode_readings(topic(spark, data_dir, "meter_messages"), *keep)
 
