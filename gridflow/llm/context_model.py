@@ -52,6 +52,10 @@ SYMBOLS = 257
 END = 256
 BITS = 9
 BLOCK_BYTES = 6 << 20
+#: Bytes of text, and rows, that are looked up at a time. A context string and a
+#: row number fit one integer, so that one sort brings equal strings together.
+SLICE = 2 << 20
+SLICE_ROWS = 1 << 64 - BITS * (ORDER + 1)
 #: Stands for a text's end among the words' hashes.
 END_WORD = np.uint64(0)
 
@@ -87,6 +91,13 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sorted values and how often each occurs."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+    return values[starts], np.diff(np.append(starts, len(values)))
+
+
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sorted keys and the sum of each one's counts."""
     order = np.argsort(keys)
@@ -97,8 +108,8 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _tally(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys with their counts where ``learned`` is set."""
-    known, counts = np.unique(keys[learned], return_counts=True)
-    asked = np.unique(keys[~learned])
+    known, counts = distinct(keys[learned])
+    asked, _ = distinct(keys[~learned])
     return add_up(np.concatenate([known, asked]), np.concatenate([counts, np.zeros(len(asked), counts.dtype)]))
 
 
@@ -120,7 +131,7 @@ def _block_keys(table: pa.Table) -> Iterator[tuple[bool, np.ndarray, np.ndarray]
     """For words and for context strings: the block's distinct keys and learned counts."""
     for words, read in ((True, _words), (False, context_strings)):
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in text_slices(table.to_batches(), "text", 2 << 20):
+        for batch in text_slices(table.to_batches(), "text", SLICE):
             values, first = read(batch.column("text"))
             learned = np.repeat(pc.fill_null(batch.column("learn"), False).to_numpy(zero_copy_only=False), np.diff(first))
             more = _tally(values, learned)
@@ -225,17 +236,19 @@ def _score(docs: pa.Table, replies: pa.Table) -> pa.Table:
             values[at] = unpack(r["answers"], r["n"], kind)
         books[words] = keys, values
     out = []
-    for batch in text_slices(docs.to_batches(), "text", 2 << 20):
-        columns = []
-        for words, read in ((True, _words), (False, context_strings)):
-            asked, first = read(batch.column("text"))
-            distinct, at = np.unique(asked, return_inverse=True)
-            keys, values = books[words]
-            found = values[np.searchsorted(keys, distinct)]
-            if words:
-                columns += [np.diff(first), row_sums((found > 0)[at], first), row_sums(np.log10(found.astype(np.float64) + 1)[at], first)]
-            else:
-                columns.append(row_sums(found.astype(np.float64)[at], first))
+    for batch in text_slices(docs.to_batches(max_chunksize=SLICE_ROWS), "text", SLICE):
+        asked, first = _words(batch.column("text"))
+        known, at = np.unique(asked, return_inverse=True)
+        found = books[True][1][np.searchsorted(books[True][0], known)]
+        columns = [np.diff(first), row_sums((found > 0)[at], first), row_sums(np.log10(found.astype(np.float64) + 1)[at], first)]
+
+        strings, first = context_strings(batch.column("text"))
+        pairs = np.sort(strings * np.uint64(SLICE_ROWS) | row_of(first).astype(np.uint64))
+        strings = pairs // np.uint64(SLICE_ROWS)
+        starts = np.flatnonzero(np.concatenate([[True], strings[1:] != strings[:-1]]))
+        found = books[False][1][np.searchsorted(books[False][0], strings[starts])]
+        each = np.repeat(found.astype(np.float64), np.diff(np.append(starts, len(strings))))
+        columns.append(np.bincount((pairs % np.uint64(SLICE_ROWS)).astype(np.int64), each, batch.num_rows))
         names = ["n_tokens", "n_known", "count_score", "score"]
         out.append(pa.table({"row": batch.column("row"), **dict(zip(names, map(pa.array, columns), strict=True))}))
     return pa.concat_tables(out)
@@ -244,7 +257,7 @@ def _score(docs: pa.Table, replies: pa.Table) -> pa.Table:
 def _short_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         strings, _ = context_strings(batch.column("text"))
-        keys, counts = np.unique((strings & _mask(SHARED + 1)).astype(np.uint32), return_counts=True)
+        keys, counts = distinct((strings & _mask(SHARED + 1)).astype(np.uint32))
         yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["key", "n"])
 
 
