@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
 
 from tokenizers import Tokenizer
@@ -25,7 +24,7 @@ class TextEncoder:
     least there, so the pieces' ids put together are the text's own; only runs
     of spaces may be cut elsewhere, and such texts are encoded in one go."""
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.remembered = remembered
@@ -33,7 +32,7 @@ class TextEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """Per text its ids and ``end_id``, as little-endian 32-bit integers."""
@@ -42,7 +41,7 @@ class TextEncoder:
             self.known.clear()
         new = list(set().union(*(p[1:] for p in pieces)) - self.known.keys())
         self.known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
-        end = np.array([end_id], "<u4").tobytes()
+        end = array("I", [end_id]).tobytes()
         heads = self._ids([p[0] for p in pieces])
         return [b"".join([h, *map(self.known.__getitem__, p[1:]), end]) for h, p in zip(heads, pieces, strict=True)]
 
