@@ -20,6 +20,8 @@ FEATURE_FIELDS = "meter_id INT, voltage DOUBLE, timestamp DOUBLE, processed_time
 # Routed telemetry envelope: {"type": STRING, "data": {"epoch_time": BIGINT, "value": DOUBLE}}.
 ENVELOPE_FIELDS = "type STRING, data STRUCT<epoch_time: BIGINT, value: DOUBLE>"
 
+# A decimal number as text, or NaN; casts alone would also take 2.5f or 0x1p3.
+_NUMBER = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$"
 _ISO_WITH_ZONE = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\s*$"
 
 
@@ -35,17 +37,31 @@ def payload_text(value: Column | str = "value") -> Column:
 def delimited_field(text: Column | str, index: int, dtype: str = "double") -> Column:
     """Field ``index`` (zero-based) of comma-separated text, trimmed of spaces and
     cast to ``dtype``; a missing or unparsable field gives NULL. No quoting rules."""
-    field = F.get(F.split(_c(text), ","), index)
-    return F.trim(field).try_cast(dtype)
+    return number_text(F.get(F.split(_c(text), ","), index), dtype)
 
 
-def delimited_field_count(text: Column | str) -> Column:
-    return F.size(F.split(_c(text), ","))
+def number_text(field: Column, dtype: str) -> Column:
+    """Text that is a decimal number (spaces around it allowed) as ``dtype``; else NULL."""
+    field = F.trim(field)
+    return F.when(field.rlike(_NUMBER), field.try_cast(dtype))
+
+
+def json_objects(text: Column | str, fields: str) -> Column:
+    """Parse text as the first element of an array that ends in an empty object.
+
+    The parser ignores what follows a complete value, so the array's length
+    tells whether the text was exactly one value; see ``only_object``."""
+    whole = F.concat(F.lit("["), _c(text), F.lit(",{}]"))
+    return F.from_json(whole, f"ARRAY<{fields}>", {"allowSingleQuotes": "false"})
+
+
+def only_object(parsed: Column) -> Column:
+    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one JSON object (bare NaN numbers accepted)."""
-    return F.from_json(_c(text), "MAP<STRING,STRING>").isNotNull()
+    return F.coalesce(only_object(json_objects(text, "MAP<STRING,STRING>")).isNotNull(), F.lit(False))
 
 
 def _number_only(parsed: Column, text: Column, name: str) -> Column:
@@ -65,33 +81,12 @@ def _typed_struct(parsed: Column, text: Column, names: list[str], doubles: set[s
     )
 
 
-def parse_reading(text: Column | str) -> Column:
-    """JSON reading to ``struct<meter_id int, voltage double, timestamp double>``.
-
-    meter_id is kept only as a JSON integer within 32 bits, voltage and
-    timestamp only as JSON numbers (integers widen, NaN allowed); any other
-    form, a missing field, or a payload that is not a JSON object gives NULL
-    in that field. Names are case-sensitive; other fields are ignored.
-
-    As a single expression the payload may be parsed more than once; on
-    DataFrames prefer ``select_parsed``, which parses each payload once."""
-    t = _c(text)
-    return _finish_reading(F.from_json(t, READING_FIELDS), t)
-
-
 def iso_timestamp(text: Column | str) -> Column:
     """ISO-8601 text carrying a zone (``Z`` or an offset) to a timestamp; else NULL."""
     t = _c(text)
     return F.when(t.rlike(_ISO_WITH_ZONE), t.try_cast("timestamp"))
 
 
-def parse_features(text: Column | str) -> Column:
-    """Feature message to ``struct<meter_id, voltage, timestamp, processed_time>``."""
-    t = _c(text)
-    p = F.from_json(t, FEATURE_FIELDS)
-    return _finish_features(p, t)
-
-
 def _finish_features(p: Column, t: Column) -> Column:
     return F.struct(
         p["meter_id"].alias("meter_id"),
@@ -101,19 +96,10 @@ def _finish_features(p: Column, t: Column) -> Column:
     )
 
 
-def parse_envelope(text: Column | str) -> Column:
-    """Envelope to ``struct<type, epoch_time, event_time, value>``.
-
-    type keeps its case; epoch_time only as a JSON integer; value only as a
-    JSON number; a missing part or invalid JSON gives NULL fields."""
-    t = _c(text)
-    return _finish_envelope(F.from_json(t, ENVELOPE_FIELDS), t)
-
-
 def _finish_envelope(p: Column, t: Column) -> Column:
     epoch = p["data"]["epoch_time"]
     return F.struct(
-        p["type"].alias("type"),
+        F.when(t.rlike(r'"type"\s*:\s*"'), p["type"]).alias("type"),  # a number is not a type
         epoch.alias("epoch_time"),
         whole_seconds_to_timestamp(epoch).alias("event_time"),
         _number_only(p["data"]["value"], t, "value").alias("value"),
@@ -148,7 +134,8 @@ def select_parsed(df, kind: str, *keep, value: str = "value", out: str = "r", te
     fields, finish = _KINDS[kind]
     staged = df.select(*keep, payload_text(value).alias("_t"))
     kept = [c for c in staged.columns if c != "_t"]
-    raw = staged.select(*kept, "_t", parsed_once(F.from_json("_t", fields).alias("_p")))
+    raw = staged.select(*kept, "_t", parsed_once(json_objects("_t", f"STRUCT<{fields}>").alias("_a")))
+    raw = raw.select(*kept, "_t", only_object(F.col("_a")).alias("_p"))
     cols = [*kept, finish(F.col("_p"), F.col("_t")).alias(out)]
     if text_out:
         cols.append(F.col("_t").alias(text_out))
@@ -158,7 +145,9 @@ def select_parsed(df, kind: str, *keep, value: str = "value", out: str = "r", te
 def parse_any_json(text: Column | str) -> Column:
     """Schemaless parse to VARIANT; NULL for invalid JSON, a bare NaN or a key
     repeated within one object. The JSON literal null stays a variant null."""
-    return F.try_parse_json(_c(text))
+    both = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(",0]")))
+    exactly_one = F.size(both.try_cast("ARRAY<VARIANT>")) == 2
+    return F.when(exactly_one, F.try_parse_json(_c(text)))
 
 
 def iso_utc(ts: Column | str) -> Column:
@@ -184,26 +173,3 @@ def envelope_message(type_: Column | str, epoch_time: Column | str, value: Colum
     return F.to_json(body, {"ignoreNullFields": "false"})
 
 
-def utf8_bytes(text: Column | str) -> Column:
-    return F.encode(_c(text), "UTF-8")
-
-
-__all__ = [
-    "READING_FIELDS",
-    "FEATURE_FIELDS",
-    "ENVELOPE_FIELDS",
-    "payload_text",
-    "delimited_field",
-    "delimited_field_count",
-    "is_json_object",
-    "parse_reading",
-    "parse_features",
-    "parse_envelope",
-    "parse_any_json",
-    "iso_timestamp",
-    "iso_utc",
-    "window_message",
-    "envelope_message",
-    "utf8_bytes",
-    "epoch_to_timestamp",
-]

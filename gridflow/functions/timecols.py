@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch seconds beyond this magnitude are not timestamps a meter can send.
-_EPOCH_LIMIT = 1.0e11
+# Epoch seconds that a timestamp can hold: years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def epoch_to_timestamp(seconds: Column | str) -> Column:
@@ -15,7 +15,7 @@ def epoch_to_timestamp(seconds: Column | str) -> Column:
     c = F.col(seconds) if isinstance(seconds, str) else seconds
     micros = F.round(c.cast("double") * F.lit(1_000_000.0)).cast("long")
     return F.when(
-        c.cast("double").between(-_EPOCH_LIMIT, _EPOCH_LIMIT), F.timestamp_micros(micros)
+        c.cast("double").between(float(FIRST_SECOND), float(LAST_SECOND)), F.timestamp_micros(micros)
     )
 
 
@@ -23,7 +23,7 @@ def whole_seconds_to_timestamp(seconds: Column | str) -> Column:
     """Whole epoch seconds (bigint) to a timestamp; out-of-range gives NULL."""
     c = F.col(seconds) if isinstance(seconds, str) else seconds
     return F.when(
-        c.between(-int(_EPOCH_LIMIT), int(_EPOCH_LIMIT)), F.timestamp_seconds(c)
+        c.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(c)
     )
 
 
@@ -33,12 +33,6 @@ def epoch_micros(ts: Column | str) -> Column:
     return F.unix_micros(c)
 
 
-def floor_to(ts: Column | str, unit: str) -> Column:
-    """Truncate a timestamp to 'minute', 'hour' or 'day' (UTC)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc(unit, c)
-
-
 def minute_index(ts: Column | str) -> Column:
     """Whole minutes since the epoch: the tumbling-minute number of a timestamp."""
     return F.floor(epoch_micros(ts) / F.lit(60_000_000)).cast("long")
@@ -50,8 +44,3 @@ def is_weekend(ts: Column | str) -> Column:
     return F.weekday(c) >= 5
 
 
-def elapsed_days(seconds: Column | str, origin_seconds: Column | float) -> Column:
-    """Whole days from an origin to an epoch-seconds instant (floored)."""
-    c = F.col(seconds) if isinstance(seconds, str) else seconds
-    o = origin_seconds if isinstance(origin_seconds, Column) else F.lit(float(origin_seconds))
-    return F.floor((c - o) / F.lit(86400.0)).cast("double")

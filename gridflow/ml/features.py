@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow import config
+from gridflow.functions.timecols import FIRST_SECOND, LAST_SECOND
 
 FEATURES = ["day", "hour"]
 LABEL = "voltage"
@@ -23,7 +24,7 @@ def time_features_sql(seconds_col: str = "timestamp", origin: float | None = Non
     hour) from epoch seconds, by arithmetic only, so the result does not
     depend on the session time zone. NaN or NULL seconds give NULL features."""
     o = origin_seconds() if origin is None else origin
-    ok = f"({seconds_col} IS NOT NULL AND NOT isnan({seconds_col}) AND abs({seconds_col}) < 1e11)"
+    ok = f"({seconds_col} IS NOT NULL AND NOT isnan({seconds_col}) AND {seconds_col} BETWEEN {FIRST_SECOND} AND {LAST_SECOND})"
     day = f"CASE WHEN {ok} THEN CAST(floor(({seconds_col} - {o!r}) / 86400.0) AS DOUBLE) END"
     hour = f"CASE WHEN {ok} THEN CAST(floor(pmod({seconds_col}, 86400.0) / 3600.0) AS DOUBLE) END"
     return f"SELECT *, {day} AS day, {hour} AS hour FROM __THIS__"
@@ -34,11 +35,10 @@ def time_features(seconds_col: str = "timestamp", origin: float | None = None) -
 
 
 def require_columns(df: DataFrame, columns: list[str]) -> None:
-    """Raise ValueError naming the first missing column (names are case-sensitive)."""
-    present = set(df.columns)
-    for c in columns:
-        if c not in present:
-            raise ValueError(f"Column '{c}' not found in input data.")
+    """Stop with all the names (case-sensitive) that ``df`` lacks."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"The input lacks {', '.join(missing)}; it has {', '.join(df.columns)}.")
 
 
 def assemble(

@@ -106,34 +106,27 @@ def train(
     """Fit on the training split and report both splits.
 
     Returns the model and a DataFrame with one row per split ('train',
-    'test'): rows, rmse, r2, intercept, coef_day, coef_hour. The usable rows
-    are persisted for the length of the job, since fitting and scoring read
-    them twice."""
+    'test'): rows, rmse, r2, intercept, coef_day, coef_hour. Fitting and
+    scoring each scan the input's few columns; nothing is kept in between."""
     require_columns(data, [seconds_col, label])
     rows = usable(data, [seconds_col, label])
     split = split if split is not None else hash_split(data.columns)
-    tagged = rows.withColumn("split", F.when(split, F.lit("train")).otherwise(F.lit("test"))).persist()
-    try:
-        model = voltage_pipeline(seconds_col, label, origin).fit(tagged.where(F.col("split") == "train"))
-        scored = model.transform(tagged)
-        metrics = split_metrics(scored, "split", label)
-        c = coefficients(model)
-        report = metrics.select(
-            "split",
-            "rows",
-            "rmse",
-            "r2",
-            F.lit(c["intercept"]).alias("intercept"),
-            F.lit(c["coef_day"]).alias("coef_day"),
-            F.lit(c["coef_hour"]).alias("coef_hour"),
-        )
-        # The report is a handful of rows; materialise it before the
-        # persisted input is released.
-        report = report.cache()
-        report.count()
-        return model, report
-    finally:
-        tagged.unpersist()
+    tagged = rows.withColumn("split", F.when(split, F.lit("train")).otherwise(F.lit("test")))
+    model = voltage_pipeline(seconds_col, label, origin).fit(tagged.where(F.col("split") == "train"))
+    scored = model.transform(tagged)
+    metrics = split_metrics(scored, "split", label)
+    c = coefficients(model)
+    report = metrics.select(
+        "split",
+        "rows",
+        "rmse",
+        "r2",
+        F.lit(c["intercept"]).alias("intercept"),
+        F.lit(c["coef_day"]).alias("coef_day"),
+        F.lit(c["coef_hour"]).alias("coef_hour"),
+    )
+    # two rows, computed in one scan
+    return model, data.sparkSession.createDataFrame(report.collect(), report.schema)
 
 
 def save_model(

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.timecols import is_weekend
-from gridflow.operators.sizing import broadcast_if_small
 
 
 def normalise_class(col: Column | str) -> Column:
@@ -57,9 +56,9 @@ def enrich_with_profile(
     (normalised) meter class and an event time. Rows without a class, with
     an unknown class or without a time keep NULL expected_load; no row is
     dropped or repeated (the curve has one row per key)."""
-    small = broadcast_if_small(curve.select(
+    small = curve.select(
         F.col("meter_class").alias("_c"), F.col("is_weekend").alias("_w"), F.col("hour").alias("_h"), "expected_load"
-    ), max_rows=1_000_000)
+    )
     keyed = readings.withColumn("is_weekend", is_weekend(time_col)).withColumn(
         "hour", F.hour(time_col).cast("int")
     )

@@ -39,16 +39,16 @@ def decode_both_formats(records: DataFrame) -> DataFrame:
         "_t",
         M.parsed_once(
             M.is_json_object("_t").alias("_is_json"),
-            F.from_json("_t", M.READING_FIELDS).alias("_p"),
+            M.json_objects("_t", f"STRUCT<{M.READING_FIELDS}>").alias("_p"),
             F.split("_t", ",").alias("_f"),
         ),
     )
-    parsed = raw.select("partition", "offset", "_is_json", "_f", M._finish_reading(F.col("_p"), F.col("_t")).alias("_js"))
+    parsed = raw.select("partition", "offset", "_is_json", "_f", M._finish_reading(M.only_object(F.col("_p")), F.col("_t")).alias("_js"))
     is_json = F.col("_is_json")
     is_text = ~is_json & F.col("_f").isNotNull() & (F.size("_f") >= 2)
 
     def field(i: int, dtype: str) -> Column:
-        return F.trim(F.get(F.col("_f"), i)).try_cast(dtype)
+        return M.number_text(F.get(F.col("_f"), i), dtype)
 
     fmt = F.when(is_json, F.lit("json")).when(is_text, F.lit("text"))
     return parsed.select(

@@ -1,17 +1,9 @@
-"""Batch evaluation of a stream's late-data rule (backfill with the same answer
-as the live stream).
+"""Late records of a replayed topic, by the minute in which they arrived.
 
-An event-time stream that receives records in micro-batches keeps a
-watermark: the greatest event time seen, minus a delay. Spark applies the
-watermark one batch late: during micro-batch ``b`` it is computed from the
-batches before the one preceding ``b``. A record whose window ends at or
-before the watermark in force is dropped as late.
-
-``mark_late`` reproduces that rule for a table in which each record carries
-the number of the micro-batch that would deliver it (for a replayed topic,
-the record-time minute). It works on per-batch maxima, so the only state is
-one row per micro-batch; prefix maxima are taken per day, and a per-day
-table (one row per day of data) links the days.
+A stream that receives one micro-batch a minute knows, during a minute, the
+event times of all batches before the preceding one. Replaying weeks of records
+in a few large batches would forget that, so the watermark of each minute is
+kept in a small table (one row per minute) and joined to the records.
 """
 
 from __future__ import annotations
@@ -19,112 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_DAY = 1440  # micro-batches per day when batches are record-time minutes
-
-
-def batch_watermarks(records: DataFrame, batch_col: str, event_us_col: str, delay_us: int) -> DataFrame:
-    """One row per non-empty batch: ``batch`` and ``watermark_us``, the
-    watermark in force while it runs (NULL before any watermark exists), and
-    ``max_us``, the greatest event time the batch itself carries."""
-    per_batch = records.groupBy(F.col(batch_col).alias("batch")).agg(F.max(event_us_col).alias("max_us"))
-    per_batch = per_batch.withColumn("day", F.floor(F.col("batch") / _DAY))
-
-    w = Window.partitionBy("day").orderBy("batch")
-    within = per_batch.select(
-        "batch",
-        "day",
-        "max_us",
-        F.lag("batch").over(w).alias("prev_batch"),
-        # greatest event time of the batches before the preceding one, same day
-        F.max("max_us").over(w.rowsBetween(Window.unboundedPreceding, -2)).alias("before_prev_same_day"),
-        # greatest event time of the batches before this one, same day
-        F.max("max_us").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("before_this_same_day"),
-        F.lead("batch").over(w).isNull().alias("last_of_day"),
-    )
-
-    # One row per day with data: its maximum and the maximum without its last batch.
-    days = within.groupBy("day").agg(
-        F.max("max_us").alias("day_max"),
-        F.max(F.when(F.col("last_of_day"), F.col("before_this_same_day"))).alias("day_max_but_last"),
-    )
-    dw = Window.orderBy("day")
-    days = days.select(
-        "day",
-        F.max("day_max").over(dw.rowsBetween(Window.unboundedPreceding, -1)).alias("before_day"),
-        F.lag("day_max_but_last").over(dw).alias("prev_day_but_last"),
-        F.lag(F.col("day")).over(dw).alias("prev_day"),
-    )
-    days = days.withColumn(
-        "before_prev_day", F.lag("before_day").over(dw)
-    )
-
-    j = within.join(days, "day")
-    same_day = F.greatest(F.col("before_day"), F.col("before_prev_same_day"))
-    first_of_day = F.greatest(F.col("before_prev_day"), F.col("prev_day_but_last"))
-    seen = F.when(F.col("prev_batch").isNotNull(), same_day).otherwise(first_of_day)
-    return j.select("batch", "max_us", (seen - F.lit(delay_us)).alias("watermark_us"))
-
-
-def mark_late(
-    df: DataFrame,
-    *,
-    batch_col: str,
-    event_col: str,
-    window_end_col: str,
-    delay_seconds: int,
-) -> DataFrame:
-    """Add ``late``: True for rows the live stream would drop because their
-    window ended at or before the watermark in force in their micro-batch.
+from gridflow.functions.timecols import minute_index
 
-    Rows may be single records or partial aggregates per (batch, window),
-    with ``event_col`` their greatest event time; the watermarks only need
-    each batch's greatest event time. Rows without an event time get NULL."""
-    base = df.withColumn("_event_us", F.unix_micros(event_col))
-    timed = base.where(F.col("_event_us").isNotNull())
-    marks = batch_watermarks(timed, batch_col, "_event_us", delay_seconds * 1_000_000)
-    joined = base.join(marks.select(F.col("batch").alias("_b"), "watermark_us"), base[batch_col] == F.col("_b"), "left")
-    end_us = F.unix_micros(window_end_col)
-    late = F.when(F.col("_event_us").isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.coalesce(end_us <= F.col("watermark_us"), F.lit(False))
-    )
-    return joined.withColumn("late", late).drop("_b", "watermark_us", "_event_us")
 
+def minute_watermarks(records: DataFrame, arrival: str, event_time: str, delay_seconds: int) -> DataFrame:
+    """(minute, watermark): per arrival minute with any record, the greatest event
+    time of the minutes before the preceding one, less the delay. A minute whose
+    records carry no event time still counts as a batch."""
+    minutes = records.where(F.col(arrival).isNotNull()).groupBy(minute_index(arrival).alias("minute")).agg(F.max(event_time).alias("latest"))
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -2)
+    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
+    return minutes.select("minute", (F.max("latest").over(before) - delay).alias("watermark"))
 
-def backfill_window_max(
-    readings: DataFrame,
-    *,
-    batch_col: str,
-    event_col: str,
-    value_col: str,
-    delay_seconds: int,
-    size: str = "1 minute",
-    by: list[str] | None = None,
-    closed_only: bool = True,
-) -> DataFrame:
-    """Window maxima exactly as a watermarked append-mode stream emits them.
 
-    1. Records are reduced to partial maxima per (micro-batch, keys, window):
-       whether a record is late depends only on its batch and its window.
-    2. The partials are checkpointed to the shared folder (they are small:
-       one row per batch and window) so the raw input is scanned once.
-    3. Late partials are dropped and the rest combined per (keys, window).
-    4. With ``closed_only``, only windows ending at or before the final
-       watermark (greatest event time minus the delay) are kept; otherwise
-       open windows are returned too (the update-mode view)."""
-    keys = list(by or [])
-    timed = readings.where(F.col(event_col).isNotNull())
-    partial = timed.groupBy(batch_col, *keys, F.window(event_col, size).alias("_w")).agg(
-        F.max(value_col).alias("_mv"), F.max(event_col).alias("_me"), F.count(F.lit(1)).alias("_n")
-    ).select(batch_col, *keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "_mv", "_me", "_n")
-    partial = partial.checkpoint(eager=True)
-    marked = mark_late(partial, batch_col=batch_col, event_col="_me", window_end_col="window_end", delay_seconds=delay_seconds)
-    kept = marked.where(~F.col("late"))
-    out = kept.groupBy(*keys, "window_start", "window_end").agg(F.max("_mv").alias("max_voltage"))
-    if not closed_only:
-        return out
-    # Dropped rows are late, so they never hold the greatest event time.
-    final = partial.agg(F.max("_me")).first()[0]
-    if final is None:
-        return out.limit(0)
-    limit = F.lit(final) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
-    return out.where(F.col("window_end") <= limit)
+def drop_late(readings: DataFrame, watermarks: DataFrame, arrival: str, event_time: str) -> DataFrame:
+    """Leave out readings whose tumbling minute had ended by the watermark of their
+    arrival minute; their number is observed as ``late_records.dropped``."""
+    marked = readings.join(watermarks, minute_index(arrival) == F.col("minute"), "left")
+    window_end = F.date_trunc("minute", event_time) + F.make_dt_interval(mins=F.lit(1))
+    marked = marked.withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False)))
+    return marked.observe("late_records", F.count_if("late").alias("dropped")).where("not late").drop("late", "minute", "watermark")

@@ -5,9 +5,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridflow.config import new_run_folder
+from gridflow.config import table_path
 from gridflow.sources import catalog as C
 from gridflow.sources.lake import LAKE_COLUMNS
 from gridflow.plans.common import lake
@@ -17,47 +16,25 @@ def _unique(name: str) -> str:
     return f"{name}_{uuid.uuid4().hex[:10]}"
 
 
-def land_in_two_parts(readings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Split readings at the middle of their processing-time span into an
-    earlier and a later part (one aggregate finds the cut)."""
-    t = F.unix_micros("processed_time")
-    cut = readings.agg(((F.min(t) + F.max(t)) / 2).alias("cut")).first()["cut"]
-    if cut is None:
-        return readings, readings.limit(0)
-    return readings.where(t < F.lit(cut)), readings.where(t >= F.lit(cut))
-
-
-def publish_table(spark: SparkSession, readings: DataFrame, table_name: str, folder: str) -> dict:
-    """The table job: land the first part of the readings in the lake folder,
-    register the folder as an external table unless the name exists, land the
-    rest, refresh, then preview and describe. Returns the pieces."""
-    first, rest = land_in_two_parts(readings.select(*LAKE_COLUMNS), folder)
-    first.write.mode("append").parquet(folder)
-    created = C.register_external_table(spark, table_name, folder)
-    rest.write.mode("append").parquet(folder)
+def publish_table(spark: SparkSession, table_name: str, location: str) -> DataFrame:
+    """The table job: register the lake folder, where it lies, as an external table
+    unless the name exists, refresh it, show 20 rows and describe it. Returns
+    the table."""
+    C.register_external_table(spark, table_name, location)
     C.refresh_table(spark, table_name)
-    order = [F.col(c).asc_nulls_first() for c in ("timestamp", "meter_id", "voltage", "processed_time")]
-    return {
-        "created": created,
-        "table": C.scan_table(spark, table_name),
-        "preview": C.preview(spark, table_name, 20, order),
-        "describe": C.describe_extended(spark, table_name),
-        "columns": C.describe_columns(spark, table_name),
-    }
+    C.preview(spark, table_name, 20).show(20, truncate=False)
+    C.describe_extended(spark, table_name).show(100, truncate=False)
+    return C.scan_table(spark, table_name)
 
 
 def job_publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the external lake table after registration and refresh."""
-    folder = new_run_folder(spark, "lake")
-    out = publish_table(spark, lake(spark, data_dir), _unique("reading_lake"), folder)
-    return out["table"]
+    return publish_table(spark, _unique("reading_lake"), table_path(data_dir, "reading_lake"))
 
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = new_run_folder(spark, "lake")
     name = _unique("reading_lake")
-    lake(spark, data_dir).select(*LAKE_COLUMNS).write.parquet(folder)
-    C.register_external_table(spark, name, folder)
+    C.register_external_table(spark, name, table_path(data_dir, "reading_lake"))
     return C.describe_columns(spark, name)
 
 

@@ -48,8 +48,8 @@ def run_training(spark: SparkSession, readings: DataFrame, folder: str) -> Train
 def job_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lake as a table, train on the table, report both splits."""
     folder = new_run_folder(spark, "train")
-    pub = publish_table(spark, lake(spark, data_dir), _unique("reading_lake"), f"{folder}/lake")
-    return run_training(spark, pub["table"], folder).report
+    published = publish_table(spark, _unique("reading_lake"), table_path(data_dir, "reading_lake"))
+    return run_training(spark, published, folder).report
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

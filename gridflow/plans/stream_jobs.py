@@ -4,25 +4,23 @@ Each call takes a fresh folder under ``spark.checkpoint.dir`` for its
 checkpoints and outputs, starts the job's query with ``availableNow`` and
 returns what the job's sink holds afterwards.
 
-Three reports (``job_peak_voltage_json``, ``stream_update_mode``,
-``stream_window_max_per_meter``) depend on the stream's late-data rule with
-one micro-batch per minute of record time. Running tens of thousands of
-micro-batches to backfill them would be wasteful, so they apply the same rule
-in batch (``operators.watermark``); the stream jobs that produce them live in
-``streaming.peak_voltage`` and agree with the batch form.
+The jobs on a reading's own clock follow the late-data rule of a stream with one
+micro-batch per minute of record time. A small table holds each minute's
+watermark; the streams join it, count the late records and leave them out.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridflow import config
 from gridflow.config import new_run_folder, table_path
-from gridflow.functions import messages as M
-from gridflow.functions.timecols import epoch_to_timestamp, minute_index
 from gridflow.operators.profiles import hourly_curve
-from gridflow.operators.watermark import backfill_window_max
+from gridflow.operators.watermark import minute_watermarks
 from gridflow.plans.common import table, topic
 from gridflow.sinks.topics import TopicSink
 from gridflow.sources.lake import scan_lake
@@ -32,7 +30,7 @@ from gridflow.streaming import peak_voltage as P
 from gridflow.streaming.control import run_until_caught_up, stop_after_batches
 from gridflow.streaming.telemetry import start_decode_telemetry, start_profile_enrich
 
-
+LOG = logging.getLogger(__name__)
 
 
 def _messages_stream(spark: SparkSession, data_dir: str, name: str = "meter_messages", **kw) -> DataFrame:
@@ -67,10 +65,10 @@ def job_ingest_restart(spark: SparkSession, data_dir: str, slices: int = 8) -> D
     """Stop the ingest stream after a committed batch, restart it on the same
     checkpoint, and read the lake back."""
     folder = new_run_folder(spark, "ingest-restart")
-    record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices)
+    files = record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices, files=4)
 
     def start():
-        s = read_topic_stream(spark, f"{folder}/feed", max_files_per_trigger=1)
+        s = read_topic_stream(spark, f"{folder}/feed", max_files_per_trigger=files)
         return I.start_ingest(s, f"{folder}/lake", f"{folder}/ck")
 
     stop_after_batches(start(), 1)
@@ -99,8 +97,8 @@ def meter_latest_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_dedup_retries(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
     """Replay the topic in record-time order and drop producer retries."""
     folder = new_run_folder(spark, "dedup")
-    record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices)
-    s = read_topic_stream(spark, f"{folder}/feed", max_files_per_trigger=1)
+    files = record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices, files=4)
+    s = read_topic_stream(spark, f"{folder}/feed", max_files_per_trigger=files)
     run_until_caught_up(I.start_dedup_retries(s, f"{folder}/out", f"{folder}/ck"))
     return spark.read.schema("partition INT, offset BIGINT, key BINARY, value BINARY").parquet(f"{folder}/out")
 
@@ -164,11 +162,11 @@ def job_peak_voltage_restart(spark: SparkSession, data_dir: str, slices: int = 8
     """Stop the peak job after a committed batch and restart it from its
     checkpoint; returns every window published by both runs."""
     folder = new_run_folder(spark, "peak-restart")
-    record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices)
+    files = record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices, files=4)
     sink = TopicSink(config.PEAK_VOLTAGE_TOPIC, f"{folder}/topic")
 
     def start():
-        s = read_topic_stream(spark, f"{folder}/feed", max_files_per_trigger=1)
+        s = read_topic_stream(spark, f"{folder}/feed", max_files_per_trigger=files)
         return P.start_peak_voltage(s, sink, f"{folder}/ck")[0]
 
     stop_after_batches(start(), 1)
@@ -199,38 +197,49 @@ def stream_complete_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("batch_id") == F.lit(last)).select("window_start", "window_end", "max_voltage")
 
 
-def _json_readings_by_minute_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON readings with the record-time minute that delivers them."""
-    t = topic(spark, data_dir, "meter_messages")
-    parsed = M.select_parsed(t, "reading", minute_index("timestamp").alias("batch"))
-    return parsed.select(
-        "batch", "r.meter_id", "r.voltage", epoch_to_timestamp("r.timestamp").alias("event_time")
-    ).where(F.col("event_time").isNotNull())
+def _watermarks(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The watermark of every record-time minute, stored as a table."""
+    readings = P.json_readings(topic(spark, data_dir, "meter_messages"))
+    marks = minute_watermarks(readings, "arrival", "event_time", config.WATERMARK_SECONDS)
+    marks.write.parquet(f"{folder}/watermarks")
+    return spark.read.parquet(f"{folder}/watermarks")
+
+
+def late_records(query: StreamingQuery) -> int:
+    """Records that a finished stream has left out as late."""
+    seen = [p["observedMetrics"].get("late_records") for p in query.recentProgress]
+    return sum(m["dropped"] for m in seen if m)
 
 
 def job_peak_voltage_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute maxima of JSON readings on their own event time, after the
-    stream's late-record rule, for windows closed by the final watermark."""
-    return backfill_window_max(
-        _json_readings_by_minute_batch(spark, data_dir),
-        batch_col="batch", event_col="event_time", value_col="voltage", delay_seconds=config.WATERMARK_SECONDS,
+    """Per-minute maxima of JSON readings on their own event time, published as one
+    message per closed window; returns the published windows."""
+    folder = new_run_folder(spark, "peak-json")
+    sink = TopicSink(config.PEAK_VOLTAGE_TOPIC, f"{folder}/topic")
+    q, _ = P.start_peak_voltage(
+        _messages_stream(spark, data_dir), sink, f"{folder}/ck", decode="json", clock="reading", watermarks=_watermarks(spark, data_dir, folder)
     )
+    run_until_caught_up(q)
+    LOG.warning("%d records dropped as late", late_records(q))
+    return _published_windows(spark, sink).select("window_start", "window_end", "max_voltage")
 
 
 def stream_update_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last emitted row per window in update mode: every window that kept a record."""
-    return backfill_window_max(
-        _json_readings_by_minute_batch(spark, data_dir),
-        batch_col="batch", event_col="event_time", value_col="voltage", delay_seconds=config.WATERMARK_SECONDS,
-        closed_only=False,
+    folder = new_run_folder(spark, "update")
+    q = P.start_windowed_sink(
+        _messages_stream(spark, data_dir), f"{folder}/out", f"{folder}/ck", output_mode="update", watermarks=_watermarks(spark, data_dir, folder)
     )
+    run_until_caught_up(q)
+    last = F.max_by("max_voltage", "batch_id").alias("max_voltage")
+    return spark.read.parquet(f"{folder}/out").groupBy("window_start", "window_end").agg(last)
 
 
 def stream_window_max_per_meter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-meter minute maxima closed by the final watermark."""
-    records = _json_readings_by_minute_batch(spark, data_dir).where(F.col("meter_id").isNotNull())
-    closed = backfill_window_max(
-        records, batch_col="batch", event_col="event_time", value_col="voltage", delay_seconds=config.WATERMARK_SECONDS,
-        by=["meter_id"],
+    """Per-meter minute maxima, each appended once its window closes."""
+    folder = new_run_folder(spark, "meter-peaks")
+    q = P.start_window_max_per_meter(
+        _messages_stream(spark, data_dir), f"{folder}/out", f"{folder}/ck", watermarks=_watermarks(spark, data_dir, folder)
     )
-    return closed.select("meter_id", "window_start", "max_voltage")
+    run_until_caught_up(q)
+    return spark.read.schema("meter_id INT, window_start TIMESTAMP, max_voltage DOUBLE").parquet(f"{folder}/out")

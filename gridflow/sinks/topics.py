@@ -17,19 +17,20 @@ from pyspark.sql import functions as F
 
 @dataclass
 class TopicSink:
-    topic: str
+    topic: str | None
     folder: str | None = None
     transport: str = "files"
     options: dict = field(default_factory=dict)
 
     def write(self, messages: DataFrame, batch_id: int | None = None) -> None:
         """Publish a DataFrame with a ``value`` column (string or binary) and an
-        optional ``key``. Errors propagate and fail the batch."""
+        optional ``key`` and ``topic`` (else the sink's own topic). Errors
+        propagate and fail the batch."""
         cols = [F.col("value").cast("binary").alias("value")]
         cols.insert(0, (F.col("key").cast("binary") if "key" in messages.columns else F.lit(None).cast("binary")).alias("key"))
-        out = messages.select(*cols, F.lit(self.topic).alias("topic"))
+        out = messages.select(*cols, (F.col("topic") if "topic" in messages.columns else F.lit(self.topic)).alias("topic"))
         if self.transport == "kafka":
-            w = out.write.format("kafka").option("topic", self.topic)
+            w = out.write.format("kafka")
             for k, v in self.options.items():
                 w = w.option(k, v)
             w.save()

@@ -20,17 +20,13 @@ def scan_lake(spark: SparkSession, path: str, schema: str = LAKE_SCHEMA) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
-def with_event_time(readings: DataFrame, seconds_col: str = "timestamp", out: str = "event_time") -> DataFrame:
-    return readings.withColumn(out, epoch_to_timestamp(seconds_col))
-
-
 def write_by_event_date(readings: DataFrame, path: str) -> None:
     """Rewrite readings as a lake partitioned by ``event_date``, the UTC date of
     the reading's event time; rows without an event time go to the NULL
-    partition. Rows are clustered by date before the write so each task writes
+    partition. Rows are clustered by date, and big dates split, so each task writes
     few files per date."""
     out = readings.withColumn("event_date", F.to_date(epoch_to_timestamp("timestamp")))
-    out.repartition("event_date").write.mode("errorifexists").partitionBy("event_date").parquet(path)
+    out.hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(path)
 
 
 def read_event_date(spark: SparkSession, path: str, day: dt.date | str) -> DataFrame:

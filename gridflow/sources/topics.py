@@ -25,18 +25,7 @@ TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "t
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a recorded topic (a Parquet file or folder)."""
-    return spread_small_input(spark.read.schema(TOPIC_SCHEMA).parquet(path))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Payload decoding is CPU-bound. When a scan yields fewer splits than
-    the cluster has cores (a few small files), deal the rows round-robin over
-    all cores; a large input already has more splits than cores and is
-    returned unchanged, with no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
 
 
 def read_topic_stream(
@@ -46,6 +35,7 @@ def read_topic_stream(
     transport: str = "files",
     topics: list[str] | None = None,
     starting: str | Mapping[int, int] = "earliest",
+    partitions: int = 0,
     max_files_per_trigger: int | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
@@ -53,7 +43,8 @@ def read_topic_stream(
 
     ``starting`` is "earliest", "latest" (Kafka only) or a mapping from
     partition to the first offset to read; partitions absent from the mapping
-    start at their earliest record. ``options`` pass through to the source.
+    start at their earliest record, for which a broker needs the topics' number
+    of ``partitions``. ``options`` pass through to the source.
     """
     opts = dict(options or {})
     if transport == "kafka":
@@ -63,8 +54,9 @@ def read_topic_stream(
         if isinstance(starting, Mapping):
             import json
 
-            topic = (topics or [""])[0]
-            reader = reader.option("startingOffsets", json.dumps({topic: {str(k): v for k, v in starting.items()}}))
+            # the broker wants an offset for every partition: -2 is its earliest record
+            offsets = {str(p): starting.get(p, -2) for p in {*starting, *range(partitions)}}
+            reader = reader.option("startingOffsets", json.dumps({t: offsets for t in topics or []}))
         else:
             reader = reader.option("startingOffsets", starting)
         for k, v in opts.items():
@@ -116,24 +108,23 @@ def half_offsets(records: DataFrame) -> DataFrame:
     return records.groupBy("partition").agg(F.floor(F.max("offset") / 2).cast("long").alias("start_offset"))
 
 
-def record_feed(records: DataFrame, folder: str, *, slices: int = 8, time_col: str = "timestamp") -> int:
+def record_feed(records: DataFrame, folder: str, *, slices: int = 8, time_col: str = "timestamp", files: int = 1) -> int:
     """Replay a recorded topic into a folder as ``slices`` consecutive slices of
-    record time, oldest first, one file per slice. A file stream over the folder
-    with ``maxFilesPerTrigger=1`` then sees one slice per micro-batch, in
-    record-time order, as a consumer of the live topic would. Returns the
-    number of slices written.
+    record time, oldest first. Each slice is written by ``files`` tasks, as many
+    files; a file stream over the folder with ``maxFilesPerTrigger=files`` then
+    sees one slice per micro-batch, as a consumer of the live topic would. Every
+    slice needs more records than files, or some of its tasks write none.
+    Records without a record time come with the first slice. Returns ``files``.
 
     This is the offline transport; a live deployment reads the broker instead.
-    Slice bounds come from one aggregate; each slice is a separate write, so the
-    file modification times follow record time.
     """
     t = F.unix_micros(time_col)
     bounds = records.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return 0
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lo, hi = bounds["lo"] or 0, bounds["hi"] or 0
     step = (hi - lo) // slices + 1
+    number = F.coalesce(F.floor((t - F.lit(lo)) / F.lit(step)), F.lit(0))
     for i in range(slices):
-        part = records.where((t >= F.lit(lo + i * step)) & (t < F.lit(lo + (i + 1) * step)))
-        part.coalesce(1).sortWithinPartitions(time_col, "partition", "offset").write.mode("append").parquet(folder)
-    return slices
+        # dealt by row number, so that every task has rows and writes its file
+        part = records.where(number == i).repartition(files)
+        part.sortWithinPartitions(time_col, "partition", "offset").write.mode("append").parquet(folder)
+    return files

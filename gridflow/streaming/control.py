@@ -12,7 +12,8 @@ def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -
     if timeout_s is None:
         query.awaitTermination()
     else:
-        query.awaitTermination(timeout_s)
+        if not query.awaitTermination(timeout_s):
+            raise TimeoutError(f"the stream had not caught up after {timeout_s} s")
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"streaming query failed: {exc}")

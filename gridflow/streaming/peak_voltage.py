@@ -17,16 +17,32 @@ from pyspark.sql.streaming import StreamingQuery
 from gridflow import config
 from gridflow.functions import messages as M
 from gridflow.functions.timecols import epoch_to_timestamp
+from gridflow.operators.watermark import drop_late
 from gridflow.sinks.topics import TopicSink
 
 
-def readings_for_peak(records: DataFrame, *, decode: str = "delimited", clock: str = "record") -> DataFrame:
+def json_readings(records: DataFrame) -> DataFrame:
+    """(arrival, meter_id, voltage, event_time) of every record; NULLs where it is no JSON reading."""
+    return M.select_parsed(records, "reading", F.col("timestamp").alias("arrival")).select(
+        "arrival", "r.meter_id", "r.voltage", epoch_to_timestamp("r.timestamp").alias("event_time")
+    )
+
+
+def readings_for_peak(
+    records: DataFrame, *, decode: str = "delimited", clock: str = "record", watermarks: DataFrame | None = None
+) -> DataFrame:
     """Project records to (voltage, event_time) under a decoder and a clock.
 
     decode: 'delimited' (field 1 of comma-separated text) or 'json'.
     clock: 'record' (broker timestamp), 'reading' (JSON timestamp) or
     'processing' (the micro-batch's clock). Rows without an event time are
-    left out."""
+    left out. With ``watermarks`` (see ``operators.watermark``) on the reading's
+    clock, so are those that were late when they arrived."""
+    if watermarks is not None:
+        if (decode, clock) != ("json", "reading"):
+            raise ValueError("arrival watermarks need JSON readings on their own clock")
+        timed = json_readings(records).where(F.col("event_time").isNotNull())
+        return drop_late(timed, watermarks, "arrival", "event_time").select("voltage", "event_time")
     if decode == "delimited":
         voltage = M.delimited_field(M.payload_text("value"), 1, "double")
         reading_ts = None
@@ -108,12 +124,13 @@ def start_peak_voltage(
     output_mode: str = "append",
     trigger: dict | None = None,
     gauge: PeakGauge | None = None,
+    watermarks: DataFrame | None = None,
 ) -> tuple[StreamingQuery, PeakGauge]:
     """Start the job on a stream of broker records. Send errors fail the
     micro-batch (and the query); the checkpoint restores window state and the
     watermark on restart."""
     gauge = gauge or PeakGauge()
-    peaks = windowed_peak(readings_for_peak(records, decode=decode, clock=clock))
+    peaks = windowed_peak(readings_for_peak(records, decode=decode, clock=clock, watermarks=watermarks))
     q = (
         peaks.writeStream.foreachBatch(publish_windows(sink, gauge))
         .outputMode(output_mode)
@@ -125,7 +142,7 @@ def start_peak_voltage(
 
 
 def start_window_max_per_meter(
-    records: DataFrame, path: str, checkpoint: str, *, trigger: dict | None = None
+    records: DataFrame, path: str, checkpoint: str, *, trigger: dict | None = None, watermarks: DataFrame | None = None
 ) -> StreamingQuery:
     """Per-meter tumbling-minute maxima of JSON readings, appended to a lake
     folder as each window closes; state is evicted once the watermark passes.
@@ -133,9 +150,9 @@ def start_window_max_per_meter(
     all state partitions."""
     from gridflow.sinks.lake import lake_stream_writer
 
-    readings = M.select_parsed(records, "reading").select(
-        "r.meter_id", "r.voltage", epoch_to_timestamp("r.timestamp").alias("event_time")
-    ).where(F.col("meter_id").isNotNull() & F.col("event_time").isNotNull())
+    readings = json_readings(records).where(F.col("meter_id").isNotNull() & F.col("event_time").isNotNull())
+    if watermarks is not None:
+        readings = drop_late(readings, watermarks, "arrival", "event_time")
     peaks = windowed_peak(readings, by=["meter_id"]).select("meter_id", "window_start", "max_voltage")
     return lake_stream_writer(peaks, path, checkpoint, trigger=trigger)
 
@@ -149,12 +166,13 @@ def start_windowed_sink(
     decode: str = "json",
     clock: str = "reading",
     trigger: dict | None = None,
+    watermarks: DataFrame | None = None,
 ) -> StreamingQuery:
     """Per-minute maxima in 'complete' or 'update' mode, written per micro-batch
     under ``<folder>/batch_id=<n>`` (a replayed batch replaces its own folder).
     Complete mode keeps every window in state and re-emits all of them."""
     watermark = None if output_mode == "complete" else config.WATERMARK
-    peaks = windowed_peak(readings_for_peak(records, decode=decode, clock=clock), watermark=watermark)
+    peaks = windowed_peak(readings_for_peak(records, decode=decode, clock=clock, watermarks=watermarks), watermark=watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from gridflow.functions import messages as M
+from gridflow.functions.timecols import epoch_to_timestamp
 from gridflow.operators.readings import decode_both_formats, decode_readings, split_valid
 from tests.helpers import record, topic_df
 
@@ -146,3 +147,30 @@ def test_envelope_decode(spark):
     assert (got[1]["type"], got[1]["epoch_time"], got[1]["value"]) == ("VOLTAGE", None, None)
     assert got[2]["type"] == "temperature" and got[2]["epoch_time"] is None
     assert got[3]["type"] is None
+
+
+def test_only_whole_valid_json_is_decoded(spark):
+    # made up: payloads with something wrong around a valid reading
+    good = '{"meter_id": 1, "voltage": 230.5, "timestamp": 1704067200.0}'
+    bad = [good + " x", good + '{"a":1}', good + "}", good.replace('"', "'"), good + "," + good, "[" + good + "]", "5", ""]
+    df = topic_df(spark, [record(t, offset=i) for i, t in enumerate([good, f"  {good} ", *bad])])
+    got = {r["offset"]: r["r"] for r in M.select_parsed(df, "reading", "offset").collect()}
+    assert got[0]["voltage"] == got[1]["voltage"] == 230.5
+    assert all(got[i]["meter_id"] is None and got[i]["voltage"] is None for i in range(2, len(got)))
+    lenient = _texts(spark, ["7 , 230.1 , 1772412931", "{} x", "7"]).select("t", M.parse_any_json("t").isNull().alias("missing"))
+    assert {r["t"]: r["missing"] for r in lenient.collect()} == {"7 , 230.1 , 1772412931": True, "{} x": True, "7": False}
+    numbers = _texts(spark, ["a,2.5f", "a,2.5d", "a,0x1p3", "a, 2.5 ", "a,-1e3", "a,NaN"])
+    got = {r["t"]: r["v"] for r in numbers.select("t", M.delimited_field("t", 1).alias("v")).collect()}
+    assert [got[t] for t in ("a,2.5f", "a,2.5d", "a,0x1p3", "a, 2.5 ", "a,-1e3")] == [None, None, None, 2.5, -1000.0]
+    assert got["a,NaN"] != got["a,NaN"]
+
+
+def test_numeric_type_is_not_a_type(spark):
+    row = record('{"type": 5, "data": {"epoch_time": 1, "value": 2}}', topic="voltage_data")
+    e = M.select_parsed(topic_df(spark, [row]), "envelope", out="e").first()["e"]
+    assert e["type"] is None and e["value"] == 2.0
+
+
+def test_far_future_times_survive(spark):
+    late = spark.range(1).select(epoch_to_timestamp(F.lit(2.0e11)).isNotNull().alias("a"), epoch_to_timestamp(F.lit(3.0e11)).isNull().alias("b")).first()
+    assert late["a"] and late["b"]

@@ -1,16 +1,13 @@
 """Streams over several micro-batches: late rows, output modes, restarts,
-and agreement between the live stream and its batch backfill."""
+and replays that drop what was late on arrival."""
 
-import json
-import random
 import time
 
-import pytest
 from pyspark.sql import functions as F
 
-from gridflow.functions.timecols import epoch_to_timestamp
 from gridflow.operators.readings import decode_readings
-from gridflow.operators.watermark import backfill_window_max
+from gridflow.operators.watermark import minute_watermarks
+from gridflow.plans.stream_jobs import late_records
 from gridflow.sinks.topics import TopicSink
 from gridflow.sources.lake import scan_lake
 from gridflow.sources.topics import read_topic_stream, record_feed
@@ -79,44 +76,32 @@ def test_late_data_append_update_complete(spark, scratch):
     ]
 
 
-def test_backfill_matches_fixture_case(spark):
-    rows = [(i, float(EPOCH_2024 + s), float(v)) for i, b in enumerate(LATE_CASE) for s, v in b]
-    df = spark.createDataFrame(rows, "batch long, t double, voltage double").withColumn("event_time", epoch_to_timestamp("t"))
-    closed = backfill_window_max(df, batch_col="batch", event_col="event_time", value_col="voltage", delay_seconds=300)
-    assert _windows(closed.collect()) == [("00:00", 233.0), ("00:01", 228.0), ("00:06", 235.0), ("00:10", 241.0)]
-    everything = backfill_window_max(df, batch_col="batch", event_col="event_time", value_col="voltage", delay_seconds=300, closed_only=False)
-    assert ("00:30", 220.0) in _windows(everything.collect())
-
-
-def test_backfill_equals_live_stream_with_random_lateness(spark, scratch):
-    """Random arrivals over 40 minutes, some of them late by up to 20 minutes,
-    one micro-batch per minute (empty minutes included as gaps)."""
-    rng = random.Random(7)
-    batches = []
-    for minute in range(40):
-        if minute % 7 == 3:
-            batches.append([])
-            continue
-        batch = []
-        for _ in range(rng.randint(1, 4)):
-            lag = rng.choice([0, 5, 30, 90, 400, 1200])
-            s = max(0, minute * 60 + rng.randint(0, 59) - lag)
-            batch.append((s, round(rng.uniform(200, 250), 2)))
-        batches.append(batch)
-    nonempty = [(i, b) for i, b in enumerate(batches) if b]
-    write_batches(spark, f"{scratch}/feed", [b for _, b in nonempty], minute_of=lambda k: nonempty[k][0])
-    sink = TopicSink("processed-voltage", f"{scratch}/out")
-    q, _ = P.start_peak_voltage(
-        read_topic_stream(spark, f"{scratch}/feed", max_files_per_trigger=1), sink, f"{scratch}/ck", decode="json", clock="reading"
-    )
+def test_replay_in_one_batch_drops_what_was_late_on_arrival(spark, scratch):
+    """A minute that holds only text or junk is a batch too: it ends the wait
+    before the watermark of the jump at minute 1 applies in minute 3."""
+    arrivals = [(0, 10, 230.0), (1, 1200, 240.0), (2, None, None), (3, 20, 999.0), (3, 1190, 235.0), (4, 2400, 220.0)]
+    rows = [
+        record("1,229,0" if s is None else reading_json(1, v, EPOCH_2024 + s), offset=i, ts=EPOCH_2024 + 60 * minute + 1)
+        for i, (minute, s, v) in enumerate(arrivals)
+    ]
+    records = topic_df(spark, rows)
+    records.write.parquet(f"{scratch}/feed")
+    marks = minute_watermarks(P.json_readings(records), "arrival", "event_time", 300)
+    stream = read_topic_stream(spark, f"{scratch}/feed")
+    sink = TopicSink("processed-voltage", f"{scratch}/topic")
+    q, _ = P.start_peak_voltage(stream, sink, f"{scratch}/ck", decode="json", clock="reading", watermarks=marks)
     run_until_caught_up(q)
-    live = _windows(published(spark, sink))
+    assert late_records(q) == 1
+    assert _windows(published(spark, sink)) == [("00:00", 230.0), ("00:19", 235.0), ("00:20", 240.0)]
+    run_until_caught_up(P.start_window_max_per_meter(stream, f"{scratch}/meters", f"{scratch}/ck2", watermarks=marks))
+    assert _windows(spark.read.parquet(f"{scratch}/meters").collect()) == [("00:00", 230.0), ("00:19", 235.0), ("00:20", 240.0)]
+
 
-    rows = [(i, float(EPOCH_2024 + s), float(v)) for i, b in nonempty for s, v in b]
-    df = spark.createDataFrame(rows, "batch long, t double, voltage double").withColumn("event_time", epoch_to_timestamp("t"))
-    batch = _windows(backfill_window_max(df, batch_col="batch", event_col="event_time", value_col="voltage", delay_seconds=300).collect())
-    assert live == batch
-    assert len(live) > 10
+def test_feed_keeps_records_without_a_time(spark, scratch):
+    rows = [record("1,230,0", offset=i, ts=EPOCH_2024 + i) for i in range(40)]
+    timeless = topic_df(spark, rows[:1]).withColumn("timestamp", F.lit(None).cast("timestamp"))
+    record_feed(topic_df(spark, rows).union(timeless), f"{scratch}/feed", slices=3, files=2)
+    assert spark.read.parquet(f"{scratch}/feed").count() == 41
 
 
 def test_ingest_restart_neither_loses_nor_repeats(spark, scratch):
