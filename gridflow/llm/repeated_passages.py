@@ -116,16 +116,17 @@ def _full_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -
 def _mark(words, found: pa.Array, length: int) -> np.ndarray:
     """True for each word covered by a span of ``length`` words from a found position."""
     edges = np.zeros(len(words.hashes) + 1, np.int64)
-    for i, parts in enumerate(found.to_pylist()):
-        if parts:
-            at = np.unique(np.frombuffer(b"".join(parts), np.uint32)) + words.first[i]
+    for i, positions in enumerate(found.to_pylist()):
+        if positions:
+            at = np.unique(np.frombuffer(positions, np.uint32)) + words.first[i]
             np.add.at(edges, at, 1)
             np.subtract.at(edges, at + length, 1)
     return np.cumsum(edges[:-1]) > 0
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one task's buckets, the marked positions whose hash occurs elsewhere too."""
+def _repeated(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Of one task's buckets, the marked positions whose hash occurs elsewhere too,
+    packed by the task that gathers their documents."""
     parcels: dict[int, list[dict]] = {}
     for batch in batches:
         for row in batch.to_pylist():
@@ -145,23 +146,33 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = (second < len(pool)) & (pool[np.minimum(second, len(pool) - 1)] == values)
         keys = np.repeat(get("keys", np.uint64), get("counts", np.uint32))[twice]
         positions = get("positions", np.uint32)[twice]
-        order = np.argsort(keys, kind="stable")
-        keys, positions = keys[order], positions[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-        bounds = np.append(starts, len(keys))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(keys[starts].view(np.int64)),
-                pa.array([positions[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
-            ],
-            ["key", "positions"],
-        )
+        owner = _bucket(keys, buckets)
+        order = np.argsort(owner, kind="stable")
+        starts = np.flatnonzero(np.diff(owner[order], prepend=-1))
+        groups = np.split(order, starts[1:]) if len(order) else []
+        columns = [owner[order[starts]], [keys[g].tobytes() for g in groups], [positions[g].tobytes() for g in groups]]
+        kinds = (pa.int32(), pa.binary(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["owner", "keys", "positions"])
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document that one task's answers name."""
+    keys, positions = [], []
+    for batch in batches:
+        keys += batch.column("keys").to_pylist()
+        positions += batch.column("positions").to_pylist()
+    keys, positions = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(positions), np.uint32)
+    order = np.argsort(keys, kind="stable")
+    keys, positions = keys[order], positions[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    found = [x.tobytes() for x in np.split(positions, starts[1:])] if len(keys) else []
+    yield pa.RecordBatch.from_arrays([pa.array(keys[starts].view(np.int64)), pa.array(found, pa.binary())], ["key", "found"])
 
 
 def _found(parcels: DataFrame, buckets: int) -> DataFrame:
     """(key, found): per document the positions that occur elsewhere too."""
-    hits = parcels.repartition(buckets, "bucket").mapInArrow(_repeated, "key long, positions binary")
-    return hits.groupBy("key").agg(F.collect_list("positions").alias("found"))
+    hits = parcels.repartition(buckets, "bucket").mapInArrow(partial(_repeated, buckets=buckets), "owner int, keys binary, positions binary")
+    return hits.repartition(buckets, "owner").mapInArrow(_by_document, "key long, found binary")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
