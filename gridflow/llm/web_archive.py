@@ -94,6 +94,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     large = pages.where(F.octet_length("html") >= REVISIT_BYTES).select("page_id", digest.alias("digest"))
     last = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     again = large.join(last, "digest").where("refers_to is not null and not page_id <=> refers_to").distinct()
+    # once stored, its size is known: a small table is broadcast and the pages stay where they are
+    again.write.parquet(f"{folder}/revisits")
+    again = pages.sparkSession.read.parquet(f"{folder}/revisits")
     rows = pages.withColumn("digest", digest)
     same = rows["page_id"].eqNullSafe(again["page_id"]) & (rows["digest"] == again["digest"])
     rows = rows.join(again, same, "left").select(rows["page_id"], "url", "html", "refers_to", F.col("refers_to").isNotNull().alias("revisit"))
