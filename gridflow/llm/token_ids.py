@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -22,25 +23,58 @@ class TextEncoder:
 
     A piece is a word with the space before it. The tokenizers split text at
     least there, so the pieces' ids put together are the text's own; only runs
-    of spaces may be cut elsewhere, and such texts are encoded in one go."""
+    of spaces may be cut elsewhere, and such texts are encoded in one go.
+
+    Most of the time for an unseen piece goes into normalizing and cutting it.
+    Plain lower-case words need neither, so they go straight to the model, and
+    punctuation behind them is looked up. ``plain`` tells whether the tokenizer
+    at hand treats them so."""
+
+    PLAIN = re.compile(r"([a-z]+)([!-&(-/:-@]*)")
 
     def __init__(self, definition: str, remembered: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.tails = {"": b""}
+        cut = self._cut(" azure")
+        self.before = cut[0].removesuffix("azure")  # how a word's leading space reaches the model
+        self.plain = cut == [self.before + "azure"] and self._cut(" azure.;") == [self.before + "azure", ".;"]
+
+    def _cut(self, text: str) -> list[str]:
+        """The pieces of a text that the tokenizer gives its model."""
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [x for x, _ in cutter.pre_tokenize_str(text)] if cutter else [text]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words that follow a space."""
+        other, known, tails, model = [], self.known, self.tails, self.tokenizer.model
+        for word in words:
+            found = self.plain and self.PLAIN.fullmatch(word)
+            if not found:
+                other.append(word)
+                continue
+            stem, tail = found.groups()
+            if stem not in known:
+                known[stem] = array("I", [x.id for x in model.tokenize(self.before + stem)]).tobytes()
+            if tail:
+                if tail not in tails:
+                    tails[tail] = self._ids([tail])[0]
+                known[word] = known[stem] + tails[tail]
+        known.update(zip(other, self._ids([" " + w for w in other]), strict=True))
+
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """Per text its ids and ``end_id``, as little-endian 32-bit integers."""
         pieces = [[t] if "  " in t else t.split(" ") for t in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
-        new = list(set().union(*(p[1:] for p in pieces)) - self.known.keys())
-        self.known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
+        self._learn(list(set().union(*(p[1:] for p in pieces)) - self.known.keys()))
         end = array("I", [end_id]).tobytes()
         heads = self._ids([p[0] for p in pieces])
         return [b"".join([h, *map(self.known.__getitem__, p[1:]), end]) for h, p in zip(heads, pieces, strict=True)]
