@@ -11,6 +11,7 @@ from gridflow.config import new_run_folder
 from gridflow.functions import messages as M
 from gridflow.functions.timecols import epoch_to_timestamp
 from gridflow.ml.features import assemble
+from gridflow.operators import continuity
 from gridflow.operators import summaries as S
 from gridflow.operators.profiles import classify_meters, enrich_with_profile, hourly_curve
 from gridflow.operators.windows import latest_window, window_max
@@ -111,6 +112,38 @@ WHERE meter_id IS NOT NULL AND "timestamp" IS NOT NULL AND NOT isnan("timestamp"
 GROUP BY 1, 2
 """
 
+OUTAGE_EPISODES_SQL = """
+WITH moments AS (
+  SELECT meter_id, make_timestamp(CAST(round("timestamp" * 1000) AS BIGINT) * 1000) AS t, bool_and(voltage = 0) AS dead
+  FROM reading_lake
+  WHERE meter_id IS NOT NULL AND "timestamp" IS NOT NULL AND NOT isnan("timestamp")
+    AND voltage IS NOT NULL AND NOT isnan(voltage)
+  GROUP BY 1, 2),
+marked AS (
+  SELECT *, count(*) FILTER (WHERE NOT dead) OVER (PARTITION BY meter_id ORDER BY t) AS live_before,
+         min(t) FILTER (WHERE NOT dead) OVER (PARTITION BY meter_id ORDER BY t ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_live
+  FROM moments)
+SELECT meter_id, min(t) AS outage_start, any_value(next_live) AS outage_end, count(*) AS dead_moments,
+       (epoch_us(any_value(next_live)) - epoch_us(min(t))) / 1e6 AS duration_seconds
+FROM marked WHERE dead GROUP BY meter_id, live_before
+"""
+
+METER_SILENCE_REPORT_SQL = """
+WITH timed AS (
+  SELECT meter_id, make_timestamp(CAST(round("timestamp" * 1000) AS BIGINT) * 1000) AS t
+  FROM reading_lake WHERE "timestamp" IS NOT NULL AND NOT isnan("timestamp")),
+gaps AS (
+  SELECT meter_id, t, coalesce(lead(t) OVER (PARTITION BY meter_id ORDER BY t), (SELECT max(t) FROM timed)) AS until
+  FROM (SELECT DISTINCT meter_id, t FROM timed)),
+longest AS (
+  SELECT meter_id, t AS longest_start, (epoch_us(until) - epoch_us(t)) / 1e6 AS longest_seconds
+  FROM gaps QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY until - t DESC, t) = 1),
+counts AS (SELECT meter_id, count(*) AS readings, max(t) AS last_event FROM timed GROUP BY 1)
+SELECT m.meter_id, coalesce(readings, 0) AS readings, last_event,
+       (epoch_us((SELECT max(t) FROM timed)) - epoch_us(last_event)) / 1e6 AS silent_seconds, longest_start, longest_seconds
+FROM meters m LEFT JOIN counts c ON m.meter_id = c.meter_id LEFT JOIN longest l ON m.meter_id = l.meter_id
+"""
+
 
 def lake_window_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum voltage per tumbling minute over all meters: the peak-voltage
@@ -203,3 +236,14 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def voltage_excursions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages and surges per meter and day, for finding failing supply points."""
     return S.voltage_excursions_daily(lake(spark, data_dir))
+
+
+def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end and duration of every power outage of every meter."""
+    return continuity.outage_episodes(lake(spark, data_dir))
+
+
+def meter_silence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered meters with their last reading and longest silence, to find
+    those that stopped reporting or never did."""
+    return continuity.meter_silences(lake(spark, data_dir), table(spark, data_dir, "meters"))
