@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from gridflow import config
 from gridflow.config import new_run_folder, table_path
+from gridflow.functions.timecols import epoch_to_timestamp, is_weekend
 from gridflow.ml.regression import hash_split, load_model, save_model, score, train, usable
+from gridflow.operators.profiles import classify_meters
 from gridflow.plans.catalog_jobs import publish_table, _unique
-from gridflow.plans.common import lake
+from gridflow.plans.common import lake, table
 from gridflow.sinks.topics import TopicSink
 from gridflow.sources.lake import LAKE_COLUMNS
 from gridflow.sources.topics import read_topic_stream
@@ -175,14 +177,41 @@ def score_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _read_predictions(spark, path).where(
         F.col("prediction").isNotNull() & F.col("voltage").isNotNull() & ~F.isnan("voltage")
     )
-    from gridflow.functions.timecols import epoch_to_timestamp
-
     err = F.col("voltage") - F.col("prediction")
     return p.groupBy(F.date_trunc("hour", epoch_to_timestamp("timestamp")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg(err).alias("mean_error"), F.sqrt(F.avg(err * err)).alias("rmse")
     )
 
 
+def error_by_meter_class(predictions: DataFrame, meters: DataFrame) -> DataFrame:
+    """Prediction error per registry class and day type. Predictions are summed
+    per meter before they meet the registry."""
+    p = predictions.where("not isnan(prediction) and not isnan(voltage) and prediction is not null and voltage is not null")
+    err = F.col("voltage") - F.col("prediction")
+    per_meter = p.groupBy("meter_id", is_weekend(epoch_to_timestamp("timestamp")).alias("is_weekend")).agg(
+        F.count("*").alias("n"), F.sum("voltage").alias("v"), F.sum("prediction").alias("p"), F.sum(err * err).alias("e2")
+    )
+    classes = classify_meters(meters)
+    joined = per_meter.join(classes, per_meter["meter_id"].cast("long") == classes["_mid"], "left")
+    n = F.sum("n")
+    return joined.groupBy("meter_class", "is_weekend").agg(
+        n.alias("rows"),
+        (F.sum("v") / n).alias("mean_voltage"),
+        (F.sum("p") / n).alias("mean_prediction"),
+        ((F.sum("v") - F.sum("p")) / n).alias("mean_error"),
+        F.sqrt(F.sum("e2") / n).alias("rmse"),
+    )
+
+
+def stream_score_by_meter_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the voltage model needs class features: error of the scoring
+    stream's predictions per meter class and day type."""
+    folder = new_run_folder(spark, "score-by-class")
+    run = run_training(spark, lake(spark, data_dir), folder)
+    path, _, _, _ = _score_stream(spark, data_dir, load_model(run.model_path), folder)
+    return error_by_meter_class(_read_predictions(spark, path), table(spark, data_dir, "meters"))
+
+
 def job_train_score_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: ingest the sensor topic into a new lake with the ingest
     stream, publish it as a table, train on the table, and score the feature

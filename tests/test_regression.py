@@ -86,3 +86,29 @@ def test_save_load_and_stream_scoring_match_batch(spark, exact, scratch):
     assert got[1] is None and got[2] is None
     assert counter.total(ql) == 3
     assert spark.read.parquet(f"{scratch}/topic").count() == 3
+
+
+def test_error_by_meter_class(spark):
+    from gridflow.plans.model_jobs import error_by_meter_class
+
+    saturday, monday = 1704499200.0, 1704067200.0
+    predictions = spark.createDataFrame(
+        [
+            (1, 230.0, monday, 228.0),
+            (2, 226.0, monday, 230.0),
+            (1, 231.0, saturday, 230.0),
+            (9, 240.0, monday, 230.0),  # not registered
+            (None, 220.0, monday, 230.0),
+            (1, None, monday, 230.0),
+            (1, float("nan"), monday, 230.0),
+            (1, 230.0, None, None),
+        ],
+        "meter_id int, voltage double, timestamp double, prediction double",
+    )
+    meters = spark.createDataFrame([(1, " Consumer"), (2, "consumer "), (3, None)], "meter_id long, meter_class string")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in error_by_meter_class(predictions, meters).collect()}
+    assert got == {
+        ("consumer", False): (2, 228.0, 229.0, -1.0, 10.0**0.5),
+        ("consumer", True): (1, 231.0, 230.0, 1.0, 1.0),
+        (None, False): (2, 230.0, 230.0, 0.0, 10.0),
+    }
