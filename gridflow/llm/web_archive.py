@@ -186,6 +186,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     chain = found.groupBy("name").applyInArrow(_chain, "name string, at long, next long")
     # records of one stretch of a file are read together
     stretch = F.floor(F.col("at") / (1 << 22))
-    work = chain.groupBy("name", stretch.alias("stretch")).agg(F.collect_list(F.struct("at", "next")).alias("records"))
+    # the offsets are few, what they point to is not: keep the number of tasks
+    dealt = chain.withColumn("stretch", stretch).repartition(parts, "name", "stretch")
+    work = dealt.groupBy("name", "stretch").agg(F.collect_list(F.struct("at", "next")).alias("records"))
     schema = "page_id long, url string, html string, payload_bytes long, payload_digest string, record_type string, refers_to long"
     return work.select("name", "records").mapInArrow(partial(_read, folder=folder), schema)
