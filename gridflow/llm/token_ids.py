@@ -26,11 +26,11 @@ class TextEncoder:
     of spaces may be cut elsewhere, and such texts are encoded in one go.
 
     Most of the time for an unseen piece goes into normalizing and cutting it.
-    Plain lower-case words need neither, so they go straight to the model, and
-    punctuation behind them is looked up. ``plain`` tells whether the tokenizer
-    at hand treats them so."""
+    Words of Latin letters are mapped letter by letter instead and go straight
+    to the model; punctuation behind them is looked up. ``plain`` tells whether
+    the tokenizer at hand treats them so."""
 
-    PLAIN = re.compile(r"([a-z]+)([!-&(-/:-@]*)")
+    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
 
     def __init__(self, definition: str, remembered: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -38,9 +38,10 @@ class TextEncoder:
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
         self.tails = {"": b""}
-        cut = self._cut(" azure")
-        self.before = cut[0].removesuffix("azure")  # how a word's leading space reaches the model
-        self.plain = cut == [self.before + "azure"] and self._cut(" azure.;") == [self.before + "azure", ".;"]
+        self.letters = {i: "".join(self._cut(chr(i))) for i in range(256) if self.PLAIN.fullmatch(chr(i))}
+        self.before = self._cut(" a")[0].removesuffix("a")  # how a word's leading space reaches the model
+        every = "".join(map(chr, self.letters))
+        self.plain = self._cut(f" {every}.;") == [self.before + every.translate(self.letters), ".;"]
 
     def _cut(self, text: str) -> list[str]:
         """The pieces of a text that the tokenizer gives its model."""
@@ -62,7 +63,7 @@ class TextEncoder:
                 continue
             stem, tail = found.groups()
             if stem not in known:
-                known[stem] = array("I", [x.id for x in model.tokenize(self.before + stem)]).tobytes()
+                known[stem] = array("I", [x.id for x in model.tokenize(self.before + stem.translate(self.letters))]).tobytes()
             if tail:
                 if tail not in tails:
                     tails[tail] = self._ids([tail])[0]
