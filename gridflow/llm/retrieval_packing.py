@@ -1,8 +1,15 @@
 """Pack documents into training windows beside their lexical neighbours.
 
-Documents are dealt to shards of about SHARD_BYTES. Each shard builds a BM25
-inverted index over its token ids. A seed document opens a window; the index
-returns its unused neighbours, best first, and they fill the window. The
+Documents are tokenized once and stored. How many documents hold each term is
+counted over the whole table, so BM25 weights are the same everywhere.
+
+A document's key names its KEY_TERMS heaviest terms, the commonest first.
+Documents are put in order of their keys and dealt to shards of about
+SHARD_BYTES of ids, so those that share their telling terms, copies above all,
+meet in one shard. A key with more documents than fit is split by size.
+
+Each shard builds a BM25 inverted index. A seed document opens a window; the
+index returns its unused neighbours, best first, and they fill the window. The
 document that crosses the window's end is cut there, and its rest opens the
 next window. So only the last window of a shard has padding.
 
@@ -17,39 +24,78 @@ gives no rows.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.config import new_run_folder
 from gridflow.llm.arrow_text import text_slices
 from gridflow.llm.token_ids import encoder
 
 LENGTH = 2048
 SHARD_BYTES = 6 << 20
+KEY_TERMS = 16
+#: Documents per shard whose keys are looked at to find the shards' bounds.
+SAMPLE = 64
 QUERY_TERMS = 48
 #: BM25 saturation and length weight.
 K1, B = 1.2, 0.75
 
 
+def term_counts(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, term, how often), in this order, for documents given as arrays of term ids."""
+    doc = np.repeat(np.arange(len(docs), dtype=np.int64), [len(d) for d in docs])
+    both, often = np.unique(doc << 32 | np.concatenate(docs), return_counts=True)
+    return both >> 32, both & 0xFFFFFFFF, often
+
+
+class Corpus(NamedTuple):
+    """Over all documents: in how many each term occurs, their number and mean length."""
+
+    spread: np.ndarray
+    size: int
+    mean_length: float
+
+    def weights(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(document, term, BM25 weight)."""
+        doc, term, often = term_counts(docs)
+        lengths = np.array([len(d) for d in docs])
+        idf = np.log1p((self.size - self.spread + 0.5) / (self.spread + 0.5))
+        return doc, term, idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * lengths[doc] / self.mean_length))
+
+    def keys(self, docs: list[np.ndarray]) -> list[bytes]:
+        """Per document its heaviest terms that others have too, commonest first, as sortable bytes."""
+        doc, term, weight = self.weights(docs)
+        weight[self.spread[term] < 2] = 0
+        place = np.empty(len(self.spread), ">u4")
+        place[np.argsort(-self.spread, kind="stable")] = np.arange(len(place))
+        first, out = np.searchsorted(doc, np.arange(len(docs) + 1)), []
+        for i in range(len(docs)):
+            own = slice(first[i], first[i + 1])
+            terms = term[own]
+            if len(terms) > KEY_TERMS:
+                terms = terms[np.argpartition(-weight[own], KEY_TERMS)[:KEY_TERMS]]
+            out.append(np.sort(place[terms]).tobytes())
+        return out
+
+
 class InvertedIndex:
     """BM25 weights of documents given as arrays of term ids."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus):
         self.size = len(docs)
-        lengths = np.array([len(d) for d in docs])
-        found = [np.unique(d, return_counts=True) for d in docs]
-        term = np.concatenate([t for t, _ in found]).astype(np.int64)
-        often = np.concatenate([n for _, n in found])
-        doc = np.repeat(np.arange(self.size), [len(t) for t, _ in found])
-        spread = np.bincount(term)
-        idf = np.log1p((self.size - spread + 0.5) / (spread + 0.5))
-        weight = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * lengths[doc] / lengths.mean()))
+        doc, term, weight = corpus.weights(docs)
         self.first = np.searchsorted(doc, np.arange(self.size + 1))
         self.terms, self.weights = term, weight
         order = np.argsort(term, kind="stable")
         self.postings, self.scores = doc[order], weight[order]
-        self.lists = np.concatenate([[0], np.cumsum(spread)])
+        self.lists = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(corpus.spread)))])
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Documents that share the seed's most telling terms, best first."""
@@ -65,9 +111,9 @@ class InvertedIndex:
         return near[np.argsort(-score[near], kind="stable")]
 
 
-def packing_order(docs: list[np.ndarray], length: int) -> list[int]:
+def packing_order(docs: list[np.ndarray], length: int, corpus: Corpus) -> list[int]:
     """All documents in the order in which they fill windows of ``length`` ids."""
-    index = InvertedIndex(docs)
+    index = InvertedIndex(docs, corpus)
     used = np.zeros(len(docs), bool)
     order, filled, next_seed = [], 0, 0
 
@@ -97,15 +143,61 @@ def packing_order(docs: list[np.ndarray], length: int) -> list[int]:
     return order
 
 
-def _pack(table: pa.Table, definition: str, end_id: int, length: int) -> pa.Table:
+def _arrays(ids: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), "<u4") for x in ids]
+
+
+def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     code = encoder(definition)
+    for batch in text_slices(batches, "text"):
+        ids = code.encode([t or "" for t in batch.column("text").to_pylist()], end_id)
+        columns = [batch.column(n) for n in ("row", "place", "turn")]
+        sizes = pa.array([len(x) for x in ids], pa.int64())
+        yield pa.RecordBatch.from_arrays([*columns, sizes, pa.array(ids, pa.binary())], ["row", "place", "turn", "size", "ids"])
+
+
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(term, documents that hold it) of one task."""
+    total = np.zeros(0, np.int64)
+    for batch in text_slices(batches, "ids"):
+        found = np.bincount(term_counts(_arrays(batch.column("ids")))[1], minlength=len(total))
+        found[: len(total)] += total
+        total = found
+    term = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(total[term])], ["term", "n"])
+
+
+def _sort_keys(batch: pa.RecordBatch, corpus: Corpus) -> list[bytes]:
+    """Keys made unique by the row's hash and number, so that any group can be split."""
+    ties = np.stack([batch.column(n).to_numpy() for n in ("place", "turn")], axis=1).astype(">i8")
+    return [k.ljust(4 * KEY_TERMS, b"\xff") + t.tobytes() for k, t in zip(corpus.keys(_arrays(batch.column("ids"))), ties, strict=True)]
+
+
+def _sample(batches: Iterator[pa.RecordBatch], corpus: Corpus) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "ids"):
+        yield pa.RecordBatch.from_arrays([pa.array(_sort_keys(batch, corpus), pa.binary()), batch.column("size")], ["key", "size"])
+
+
+def _deal(batches: Iterator[pa.RecordBatch], corpus: Corpus, bounds: list[bytes]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "ids"):
+        shard = [bisect_right(bounds, k) for k in _sort_keys(batch, corpus)]
+        yield pa.RecordBatch.from_arrays([batch.column(n) for n in ("row", "place", "ids")] + [pa.array(shard, pa.int64())], ["row", "place", "ids", "shard"])
+
+
+def shard_bounds(keys: list[bytes], sizes: np.ndarray, shards: int) -> list[bytes]:
+    """The keys at which the second and later of ``shards`` shards of equal size begin."""
+    order = sorted(range(len(keys)), key=keys.__getitem__)
+    ends = np.cumsum(sizes[order])
+    cuts = np.searchsorted(ends, ends[-1] * np.arange(1, shards) / shards, "right") if len(keys) else []
+    return [keys[order[i]] for i in np.unique(cuts)]
+
+
+def _pack(table: pa.Table, corpus: Corpus, length: int) -> pa.Table:
     table = table.sort_by("place")
-    docs = []
-    for batch in text_slices(table.to_batches(), "text"):
-        docs += [np.frombuffer(x, "<u4") for x in code.encode([t or "" for t in batch.column("text").to_pylist()], end_id)]
+    docs = _arrays(table.column("ids"))
     shard = table.column("shard")[0].as_py() << 32
     pieces, at = [], 0
-    for i in packing_order(docs, length):
+    for i in packing_order(docs, length, corpus):
         start = 0
         while start < len(docs[i]):
             size = min(len(docs[i]) - start, length - at % length)
@@ -127,10 +219,27 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, text: str = "t
     which sequence. ``ids`` holds its tokens as little-endian 32-bit integers."""
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     rows = docs.select(F.struct(*others).alias("row"), F.col(text).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = -(-size // SHARD_BYTES) or 1
-    place = F.xxhash64("row", "text")
-    dealt = rows.withColumn("place", place).withColumn("shard", F.pmod(place, F.lit(shards)))
+    rows = rows.select("row", "text", F.xxhash64("row", "text").alias("place"), F.monotonically_increasing_id().alias("turn"))
     fields = [F.lit(0).cast("long").alias(n) for n in ("start", "length", "doc_tokens", "sequence_id", "offset")]
     schema = rows.select("row", *fields, F.lit(b"").alias("ids")).schema
-    return dealt.groupBy("shard").applyInArrow(lambda table: _pack(table, definition, end_id, length), schema)
+    stored = rows.select("row", "place", "turn", F.lit(0).cast("long").alias("size"), F.lit(b"").alias("ids")).schema
+    folder = new_run_folder(docs.sparkSession, "packing")
+    encoded = rows.mapInArrow(partial(_encode, definition=definition, end_id=end_id), stored)
+    encoded.write.option("compression", "zstd").parquet(f"{folder}/ids")
+    encoded = docs.sparkSession.read.parquet(f"{folder}/ids")
+
+    n, size = encoded.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    found = encoded.select("ids").mapInArrow(_spread, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    term = found.column("term").to_numpy()
+    spread = np.zeros(term.max(initial=0) + 1, np.int64)
+    spread[term] = found.column("n").to_numpy()
+    corpus = Corpus(spread, n, size / 4 / max(n, 1))
+
+    shards, bounds = -(-size // SHARD_BYTES) or 1, []
+    if shards > 1:
+        one_in = max(1, n // (SAMPLE * shards))
+        some = encoded.where(F.pmod(F.xxhash64("place", "turn"), F.lit(one_in)) == 0).select("place", "turn", "size", "ids")
+        some = some.mapInArrow(partial(_sample, corpus=corpus), "key binary, size long").toArrow()
+        bounds = shard_bounds(some.column("key").to_pylist(), some.column("size").to_numpy(), shards)
+    dealt = encoded.mapInArrow(partial(_deal, corpus=corpus, bounds=bounds), encoded.select("row", "place", "ids", F.lit(0).cast("long").alias("shard")).schema)
+    return dealt.groupBy("shard").applyInArrow(lambda table: _pack(table, corpus, length), schema)

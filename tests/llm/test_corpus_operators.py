@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridflow.llm import context_model, web_archive
+from gridflow.llm import context_model, retrieval_packing, web_archive
 from gridflow.llm.hash_ring import assign_shards
 from gridflow.llm.line_cleaning import clean_lines
 from gridflow.llm.near_duplicates import near_duplicates
@@ -216,6 +216,21 @@ def test_packing_puts_related_texts_together(spark, tokenizers):
     assert sum(a == b for a, b in zip(order, order[1:])) > len(order) / 2
 
 
+def test_packing_deals_related_texts_to_the_same_shard(spark, tokenizers, monkeypatch):
+    monkeypatch.setattr(retrieval_packing, "SHARD_BYTES", 8000)
+    rnd = random.Random(4)
+    words = ["".join(rnd.choices("abcdefgh", k=6)) for _ in range(3000)]
+    texts = [" ".join(rnd.choices(words, k=40)) for _ in range(150)]
+    table = spark.createDataFrame([*enumerate(texts * 2), *[(-1, "same row")] * 3000], "doc_id int, text string")
+    packed = pack_documents(table, read_tokenizer(tokenizers["byte_bpe_50k.json"]), 1, length=256).collect()
+    shards, sizes = collections.defaultdict(set), collections.Counter()
+    for r in packed:
+        shards[r["row"]["doc_id"]].add(r["sequence_id"] >> 32)
+        sizes[r["sequence_id"] >> 32] += 4 * r["length"]
+    assert len(sizes) > 10 and max(sizes.values()) < 2 * 8000
+    assert sum(shards[i] == shards[i + 150] for i in range(150)) > 130
+
+
 def test_threshold_search(spark):
     rnd = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rnd.normal(size=9).astype(np.float32)]) for i in range(300)]
