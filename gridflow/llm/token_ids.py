@@ -22,14 +22,18 @@ class TextEncoder:
     """Encodes texts piece by piece and remembers the ids of recent pieces.
 
     A piece is a word with the space before it. The tokenizers split text at
-    least there, so the pieces' ids put together are the text's own; only runs
-    of spaces may be cut elsewhere, and such texts are encoded in one go.
+    least there, so the pieces' ids put together are the text's own. Runs of
+    white space may be cut elsewhere, or be tokens of their own, so a space
+    beside other white space stays inside its piece.
 
     Most of the time for an unseen piece goes into normalizing and cutting it.
     Words of Latin letters are mapped letter by letter instead and go straight
     to the model; punctuation behind them is looked up. ``plain`` tells whether
     the tokenizer at hand treats them so."""
 
+    #: A space beside other white space, and the spaces at which a text with such runs is cut.
+    RUN = re.compile(r" (?:\s|(?<=\s ))")
+    GAP = re.compile(r" (?<=\S )(?=\S)")
     PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
 
     def __init__(self, definition: str, remembered: int = 1_000_000):
@@ -72,7 +76,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """Per text its ids and ``end_id``, as little-endian 32-bit integers."""
-        pieces = [[t] if "  " in t else t.split(" ") for t in texts]
+        pieces = [self.GAP.split(t) if self.RUN.search(t) else t.split(" ") for t in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
         self._learn(list(set().union(*(p[1:] for p in pieces)) - self.known.keys()))

@@ -157,6 +157,7 @@ def test_context_model_scores(docs, rows, nothing):
 
 def test_encoder_equals_the_tokenizer(tokenizers, rows):
     odd = ["a  b", " a ", "a \n b", "a\n\n  b\t c", "it's  a don't", " x   y　z", "ñ <|endoftext|> é", "\r\n x", "1234 12 !?!", "   "]
+    odd += ["a \u00a0 \u00a0 b", "a\u00a0 \u00a0b c", "x \t y\t z", " \u2003 a \u3000", "a \x85 b \n\n c"]
     texts = odd + [r[1] or "" for r in rows]
     for path in tokenizers.values():
         plain = Tokenizer.from_file(path)
