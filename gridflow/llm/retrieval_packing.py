@@ -13,9 +13,9 @@ index returns its unused neighbours, best first, and they fill the window. The
 document that crosses the window's end is cut there, and its rest opens the
 next window. So only the last window of a shard has padding.
 
-A query uses the seed's QUERY_TERMS most telling terms. If they reach too few
-unused documents, the next unused document goes on as a new seed; every token
-of every document lands in exactly one window.
+A query uses all of the seed's terms. If they reach too few unused documents,
+the next unused document goes on as a new seed; every token of every document
+lands in exactly one window.
 
 Defined cases: a null or empty text is its end id alone; repeated rows are
 packed each; a document longer than a window fills several; an empty table
@@ -43,7 +43,6 @@ SHARD_BYTES = 6 << 20
 KEY_TERMS = 16
 #: Documents per shard whose keys are looked at to find the shards' bounds.
 SAMPLE = 64
-QUERY_TERMS = 48
 #: BM25 saturation and length weight.
 K1, B = 1.2, 0.75
 
@@ -92,21 +91,29 @@ class InvertedIndex:
         self.size = len(docs)
         doc, term, weight = corpus.weights(docs)
         self.first = np.searchsorted(doc, np.arange(self.size + 1))
-        self.terms, self.weights = term, weight
+        self.terms = term
+        # terms of many documents are kept as full rows, the others as lists
+        spread = np.bincount(term, minlength=len(corpus.spread))
+        often = np.flatnonzero(spread > self.size / 8)
+        self.row = np.full(len(spread), -1)
+        self.row[often] = np.arange(len(often))
+        self.rows = np.zeros((len(often), self.size), np.float32)
+        there = self.row[term] >= 0
+        self.rows[self.row[term[there]], doc[there]] = weight[there]
         order = np.argsort(term, kind="stable")
         self.postings, self.scores = doc[order], weight[order]
-        self.lists = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(corpus.spread)))])
+        self.lists = np.concatenate([[0], np.cumsum(spread)])
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Documents that share the seed's most telling terms, best first."""
-        own = slice(self.first[seed], self.first[seed + 1])
-        terms = self.terms[own]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.weights[own], QUERY_TERMS)[:QUERY_TERMS]]
-        lists = [slice(self.lists[t], self.lists[t + 1]) for t in terms]
-        score = np.bincount(
-            np.concatenate([self.postings[x] for x in lists]), np.concatenate([self.scores[x] for x in lists]), self.size
-        )
+        """Documents that share any term with the seed, best BM25 score first."""
+        terms = self.terms[self.first[seed] : self.first[seed + 1]]
+        row = self.row[terms]
+        score = self.rows[row[row >= 0]].sum(axis=0).astype(np.float64)
+        lists = [slice(self.lists[t], self.lists[t + 1]) for t in terms[row < 0]]
+        if lists:
+            score += np.bincount(
+                np.concatenate([self.postings[x] for x in lists]), np.concatenate([self.scores[x] for x in lists]), self.size
+            )
         near = np.flatnonzero(score)
         return near[np.argsort(-score[near], kind="stable")]
 

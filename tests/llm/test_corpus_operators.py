@@ -217,6 +217,14 @@ def test_packing_puts_related_texts_together(spark, tokenizers):
     assert sum(a == b for a, b in zip(order, order[1:])) > len(order) / 2
 
 
+def test_neighbours_are_ranked_by_all_terms():
+    docs = [np.arange(100), np.arange(60, 100), np.arange(3), np.arange(200, 300)]
+    spread = np.full(300, 50)
+    spread[:60] = 2  # the seed's most telling terms, of which the second document has none
+    index = retrieval_packing.InvertedIndex(docs, retrieval_packing.Corpus(spread, 1000, 60.0))
+    assert index.neighbours(0).tolist() == [0, 1, 2]
+
+
 def test_packing_deals_related_texts_to_the_same_shard(spark, tokenizers, monkeypatch):
     monkeypatch.setattr(retrieval_packing, "SHARD_BYTES", 8000)
     rnd = random.Random(4)
