@@ -4,7 +4,8 @@ A file has no index, and a payload may hold text that looks like a record's
 start. So tasks scan byte ranges of the files and emit every candidate record
 with the offset at which its successor must start. Pointer jumping from offset
 0 then marks the records that the chain really reaches; look-alikes inside
-payloads are not on it. Only offsets travel for this, never payloads.
+payloads are not on it. Only offsets travel for this, never payloads. A file
+whose chain does not end at the file's end is an error.
 
 Equal payloads of REVISIT_BYTES or more are stored once, with the record of the
 largest page id; the others become revisit records that name it.
@@ -38,10 +39,11 @@ REVISIT_BYTES = 1000
 RANGE_BYTES = 16 << 20
 #: A file is closed when it has grown to this size.
 FILE_BYTES = 256 << 20
-#: No record header is longer.
+#: Read beyond a range for the header of its last record, and more if that is longer.
 HEADER_BYTES = 1 << 16
 RECORD_ID = "<urn:page:%s>"
 MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
+LENGTH = re.compile(rb"\r\ncontent-length[ \t]*:([^\r\n]*)", re.IGNORECASE)
 
 
 def _header(first: str, fields: dict[str, object]) -> bytes:
@@ -110,19 +112,33 @@ def _fields(header: bytes) -> dict[str, str]:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """(name, at, next) of whatever looks like a record's start in a byte range."""
+    """(name, at, next) of whatever looks like a record's start in a byte range,
+    and of the file's end, which has no successor (-1)."""
     for batch in batches:
         for row in batch.to_pylist():
             store, inner = open_store(f"{folder}/{row['name']}")
             with store.open_input_file(inner) as file:
-                data = file.read_at(min(row["stop"] + HEADER_BYTES, row["size"]) - row["start"], row["start"])
-            at, after = [], []
-            for found in MAGIC.finditer(data, 0, min(len(data), row["stop"] - row["start"] + 10)):
-                end = data.find(b"\r\n\r\n", found.start(), found.start() + HEADER_BYTES)
-                length = _fields(data[found.start() : end]).get("content-length", "") if end >= 0 else ""
-                if found.start() < row["stop"] - row["start"] and length.isdecimal() and len(length) < 19:
-                    at.append(row["start"] + found.start())
-                    after.append(row["start"] + end + 4 + int(length) + 4)
+                size = row["stop"] - row["start"]
+                data = file.read_at(min(size + HEADER_BYTES, row["size"] - row["start"]), row["start"])
+                starts = [x.start() for x in MAGIC.finditer(data, 0, size + 10) if x.start() < size]
+                seen = starts[-1] if starts else len(data)
+                while starts and data.find(b"\r\n\r\n", seen) < 0 and row["start"] + len(data) < row["size"]:
+                    seen = max(starts[-1], len(data) - 3)
+                    data += file.read_at(min(len(data), row["size"] - row["start"] - len(data)), row["start"] + len(data))
+            at, after, end, length = [], [], -1, None
+            for start in starts:
+                if start > end:  # else the same blank line ends this header too
+                    end = data.find(b"\r\n\r\n", start)
+                    if end < 0:
+                        break
+                    length = max(LENGTH.finditer(data, start, end), key=re.Match.start, default=None)
+                number = length[1].strip() if length and length.start() > start else b""
+                if number.isdigit() and len(number) < 19:
+                    at.append(row["start"] + start)
+                    after.append(row["start"] + end + 4 + int(number) + 4)
+            if row["stop"] == row["size"]:
+                at.append(row["size"])
+                after.append(-1)
             yield pa.RecordBatch.from_arrays([pa.array([row["name"]] * len(at), pa.string()), pa.array(at, pa.int64()), pa.array(after, pa.int64())], ["name", "at", "next"])
 
 
@@ -143,7 +159,10 @@ def reachable(at: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 def _chain(table: pa.Table) -> pa.Table:
     table = table.sort_by("at")
-    return table.filter(pa.array(reachable(table.column("at").to_numpy(), table.column("next").to_numpy())))
+    reached = reachable(table.column("at").to_numpy(), table.column("next").to_numpy())
+    if not reached[-1]:
+        raise ValueError(f"{table.column('name')[0]}: the records do not reach the file's end")
+    return table.filter(pa.array(reached)).slice(0, int(reached.sum()) - 1)
 
 
 def _id(text: str) -> int | None:

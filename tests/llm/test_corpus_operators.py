@@ -296,6 +296,23 @@ def test_web_archive(spark, scratch):
     assert web_archive.read_archives(spark, f"{scratch}-none").count() == 0
 
 
+def test_web_archive_with_long_headers(spark, scratch):
+    # made up: addresses longer than what is read at once, and a payload full of record starts
+    pages = [(i, "u" * n, f"page {i}") for i, n in enumerate([5, 70_000, 300_000, 5, 65_400, 5])] + [(6, "u", "WARC/1.1\r\n" * 50_000)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    web_archive.write_archives(table, scratch)
+    got = web_archive.read_archives(spark, scratch).select("page_id", "url", "html").collect()
+    assert sorted(map(tuple, got)) == pages
+
+
+def test_broken_chain_is_an_error():
+    table = lambda at, after: pa.table({"name": ["f"] * len(at), "at": at, "next": after})
+    assert web_archive._chain(table([90, 0, 10, 30], [-1, 30, 30, 90])).column("at").to_pylist() == [0, 30]
+    for at, after in (([0, 90], [30, -1]), ([90], [-1])):
+        with pytest.raises(ValueError, match="end"):
+            web_archive._chain(table(at, after))
+
+
 def test_only_reachable_records_count():
     at, after = np.array([0, 10, 30, 50, 70]), np.array([30, 70, 70, 60, 90])
     assert web_archive.reachable(at, after).tolist() == [True, False, True, False, True]
