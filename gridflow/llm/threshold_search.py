@@ -30,7 +30,7 @@ SLICES = 2
 QUERY_BLOCK = 1024
 VECTOR_BLOCK = 4096
 
-FOUND = "query_block long, query_row long, query_id long, vec_id long, score long"
+FOUND = "query_block long, query_row long, query_id long, copies long, vec_id long, score long"
 
 
 def _matrix(packed: pa.ChunkedArray, dims: int) -> np.ndarray:
@@ -74,9 +74,9 @@ def _search(queries: pa.Table, vectors: pa.Table, k: int, dims: int, bounded: bo
             best = np.argsort(-score, kind="stable")[:k]
             out.append((np.full(len(best), i), ids[at[best]], score[best]))
     row, vec, score = (np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.zeros(0, np.int64),) * 3
-    at = queries.select(["block", "row", "id"]).take(pa.array(row))
+    at = queries.select(["block", "row", "id", "copies"]).take(pa.array(row))
     return pa.table(
-        {"query_block": at.column("block"), "query_row": at.column("row"), "query_id": at.column("id"), "vec_id": pa.array(vec), "score": pa.array(score)}
+        {"query_block": at.column("block"), "query_row": at.column("row"), "query_id": at.column("id"), "copies": at.column("copies"), "vec_id": pa.array(vec), "score": pa.array(score)}
     )
 
 
@@ -87,13 +87,15 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str =
     usable = vectors.where(F.col(vec_id).isNotNull() & F.col(embedding).isNotNull() & (F.size(embedding) > 0)).where(fine)
     whole = F.transform(F.col(embedding), lambda x: F.floor(x.cast("double") * SCALE).cast("long"))
     usable = usable.select(F.col(vec_id).cast("long").alias("id"), whole.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
-    n, asking, dims = usable.agg(F.count("*"), F.count_if("asks"), F.max(F.size("vector"))).first()
-    query_blocks, vector_blocks = -(-asking // QUERY_BLOCK) or 1, -(-n // VECTOR_BLOCK) or 1
     place = F.xxhash64("id", "vector")
+    n, asking, dims = usable.agg(F.count("*"), F.count_distinct(F.when(F.col("asks"), place)), F.max(F.size("vector"))).first()
+    query_blocks, vector_blocks = -(-asking // QUERY_BLOCK) or 1, -(-n // VECTOR_BLOCK) or 1
+    # equal query rows are searched once; their answer is repeated at the end
+    asked = usable.where("asks").groupBy("id", "vector").agg(F.count("*").alias("copies"))
 
     def blocks(cutoffs: DataFrame | None) -> DataFrame:
         """Each query block meets each block of all vectors in one group."""
-        queries = usable.where("asks").select(F.pmod(place, F.lit(query_blocks)).alias("block"), place.alias("row"), "id", "vector")
+        queries = asked.select(F.pmod(place, F.lit(query_blocks)).alias("block"), place.alias("row"), "id", "vector", "copies")
         cutoffs_known = cutoffs is not None
         if cutoffs_known:
             queries = queries.join(cutoffs, ["block", "row", "id"], "left")
@@ -111,4 +113,5 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str =
     known = blocks(None).distinct().withColumn("rank", place_of).where(F.col("rank") == k)
     cutoffs = known.select(F.col("query_block").alias("block"), F.col("query_row").alias("row"), F.col("query_id").alias("id"), F.col("score").alias("cutoff"))
     best = blocks(cutoffs).withColumn("rank", place_of).where(F.col("rank") <= k)
+    best = best.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     return best.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

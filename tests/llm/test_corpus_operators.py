@@ -258,6 +258,13 @@ def test_threshold_search(spark):
     assert sorted((r["query_id"], r["rank"]) for r in few) == [(i, k) for i in range(3) for k in (1, 2)]
 
 
+def test_repeated_query_rows_are_answered_in_full(spark):
+    vectors = [(i, [float(i), 1.0]) for i in range(1, 9)] + [(0, [1.0, 0.0])] * 3
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
+    got = sorted((r["rank"], r["vec_id"]) for r in top_products(table, F.col("vec_id") == 0, 5).collect())
+    assert got == [(k, 9 - k) for k in range(1, 6) for _ in range(3)]
+
+
 def test_hash_ring(spark, docs, rows, nothing):
     many = spark.range(20000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"))
     before, after = (
