@@ -32,10 +32,14 @@ def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; those without an id stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id").select(*docs.columns).dropDuplicates(["doc_id"])
-    return named.union(docs.where("doc_id is null"))
+    """Keep one document of each group of near duplicates, that of the smallest id;
+    those without an id stay. Different texts may share an id."""
+    keyed = docs.where("doc_id is not null").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    found = near_duplicates(keyed, "row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    named = found.join(keyed.select("row_key", "doc_id").distinct(), "row_key")
+    kept = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    one_each = keyed.join(kept, "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
+    return one_each.union(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
