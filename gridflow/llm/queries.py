@@ -18,7 +18,9 @@ from gridflow.llm.source_mixing import mix_sources, word_count
 from gridflow.llm.threshold_search import top_products
 from gridflow.llm.token_files import read_documents, write_token_files
 from gridflow.llm.token_ids import read_tokenizer
+from gridflow.llm.tree_search import nearest_vectors
 from gridflow.llm.web_archive import read_archives, write_archives
+from gridflow.llm.whitening import fit_whitening, whiten
 
 #: Tokenizer files, in the folder that TOKENIZER_DIR names, and the ids that end a document.
 BYTE_TOKENIZER, BYTE_END = "byte_bpe_50k.json", 1
@@ -107,3 +109,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 32 leading principal components, each
+    scaled to variance one, and the share of the variance that they explain."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+    fitted = fit_whitening(vectors, k=32)
+    shares = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances]).cast("array<double>")
+    out = whiten(vectors, fitted).select("row.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return out.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five vectors close by cosine to every fiftieth vector id, from a search tree
+    that is calibrated to find at least nine in ten of the nearest ones."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return nearest_vectors(vectors, F.col("vec_id") % 50 == 0, 5)
