@@ -35,6 +35,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.config import new_run_folder
+
 #: Cost of each edit, and of a truncated turn that stays.
 DELETE, REROLE, INSERT, TRUNCATED = 2, 1, 5, 5
 
@@ -264,6 +266,10 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
     found = short.repartition("conv").sortWithinPartitions("conv", *_ORDER, "kind").mapInArrow(
         _signatures, f"conv {conv_type}, signature string, " + ", ".join(f"{c} long" for c in _SIGNATURE[2:])
     )
+    # stored, as dealing by ranges reads them twice
+    folder = new_run_folder(turns.sparkSession, "signatures")
+    found.write.parquet(folder)
+    found = turns.sparkSession.read.schema(found.schema).parquet(folder)
     # the id spreads conversations of one signature over several tasks
     endings = found.repartitionByRange(F.reverse("signature"), "conv").sortWithinPartitions(F.reverse("signature"))
     columns = f"conv {conv_type}, signature string, " + ", ".join(f"{c} long" for c in [*_SIGNATURE[2:], "cost"]) + ", audit string"
