@@ -129,6 +129,20 @@ def train(
     return model, data.sparkSession.createDataFrame(report.collect(), report.schema)
 
 
+def run_record(
+    *, metrics: dict, model_path: str | None = None, experiment: str = config.EXPERIMENT, params: dict | None = None
+) -> tuple:
+    """A row of the run table."""
+    return (
+        uuid.uuid4().hex,
+        experiment,
+        model_path,
+        {k: float(v) for k, v in metrics.items()},
+        {k: str(v) for k, v in (params or {"algorithm": config.ALGORITHM}).items()},
+        dt.datetime.now(dt.timezone.utc),
+    )
+
+
 def save_model(
     spark: SparkSession,
     model: PipelineModel,
@@ -142,19 +156,9 @@ def save_model(
     """Store the pipeline (an existing path is an error) and append its run
     record to the run table. Returns the run id."""
     model.write().save(path)
-    run_id = uuid.uuid4().hex
-    record = [
-        (
-            run_id,
-            experiment,
-            path,
-            {k: float(v) for k, v in metrics.items()},
-            {k: str(v) for k, v in (params or {"algorithm": config.ALGORITHM}).items()},
-            dt.datetime.now(dt.timezone.utc),
-        )
-    ]
-    spark.createDataFrame(record, RUN_SCHEMA).write.mode("append").parquet(runs_path)
-    return run_id
+    record = run_record(metrics=metrics, model_path=path, experiment=experiment, params=params)
+    spark.createDataFrame([record], RUN_SCHEMA).write.mode("append").parquet(runs_path)
+    return record[0]
 
 
 def load_model(path: str) -> PipelineModel:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridflow import config
 from gridflow.config import new_run_folder, table_path
 from gridflow.functions.timecols import epoch_to_timestamp, is_weekend
+from gridflow.ml.backtest import backtest_weekly
 from gridflow.ml.regression import hash_split, load_model, save_model, score, train, usable
 from gridflow.operators.profiles import classify_meters
 from gridflow.plans.catalog_jobs import publish_table, _unique
@@ -54,6 +55,12 @@ def job_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_training(spark, published, folder).report
 
 
+def job_backtest_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the voltage model predicts each week from all weeks before it; a run
+    record per week joins the run table."""
+    return backtest_weekly(lake(spark, data_dir), f"{new_run_folder(spark, 'backtest')}/runs")
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the seeded, partitioning-independent 80/20 split."""
     rows = usable(lake(spark, data_dir).select(*LAKE_COLUMNS), ["timestamp", "voltage"])
