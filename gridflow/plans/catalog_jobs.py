@@ -6,10 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.config import table_path
+from gridflow.config import new_run_folder, table_path, use_utc
 from gridflow.sources import catalog as C
 from gridflow.sources.lake import LAKE_COLUMNS
 from gridflow.plans.common import lake
+from gridflow.sinks.compaction import CompactedLake
 
 
 def _unique(name: str) -> str:
@@ -54,3 +55,12 @@ def table_write_append(spark: SparkSession, data_dir: str) -> DataFrame:
     C.write_table(r, name, "append")
     C.write_table(r, name, "append")
     return spark.table(name)
+
+
+def job_compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the lake into few files per event date that hold each reading once;
+    returns the lake as readers then see it."""
+    use_utc(spark)
+    compacted = CompactedLake(table_path(data_dir, "reading_lake"), new_run_folder(spark, "compacted"))
+    compacted.compact(spark)
+    return compacted.read(spark)

@@ -14,10 +14,10 @@ LAKE_SCHEMA = "meter_id INT, voltage DOUBLE, timestamp DOUBLE, processed_time TI
 LAKE_COLUMNS = ["meter_id", "voltage", "timestamp", "processed_time"]
 
 
-def scan_lake(spark: SparkSession, path: str, schema: str = LAKE_SCHEMA) -> DataFrame:
-    """Read a lake folder (or file) with the declared reading schema. Lazy:
-    filters and projections applied later reach the Parquet scan."""
-    return spark.read.schema(schema).parquet(path)
+def scan_lake(spark: SparkSession, path: str | list[str], schema: str = LAKE_SCHEMA) -> DataFrame:
+    """Read a lake folder or file, or several, with the declared reading schema.
+    Lazy: filters and projections applied later reach the Parquet scan."""
+    return spark.read.schema(schema).parquet(*([path] if isinstance(path, str) else path))
 
 
 def write_by_event_date(readings: DataFrame, path: str) -> None:
