@@ -12,6 +12,14 @@ from gridflow.sources.lake import LAKE_COLUMNS
 from gridflow.plans.common import lake
 from gridflow.sinks.compaction import CompactedLake
 
+JOB_COMPACT_LAKE_SQL = """
+WITH numbered AS (
+  SELECT *, CASE WHEN meter_id IS NULL OR timestamp IS NULL OR isnan(timestamp) THEN row_number() OVER () END AS own FROM reading_lake)
+SELECT meter_id, voltage, timestamp, min(processed_time) AS processed_time,
+       CASE WHEN NOT isnan(timestamp) THEN CAST(to_timestamp(timestamp) AS DATE) END AS event_date
+FROM numbered GROUP BY meter_id, voltage, timestamp, own
+"""
+
 
 def _unique(name: str) -> str:
     return f"{name}_{uuid.uuid4().hex[:10]}"

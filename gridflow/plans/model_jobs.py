@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow import config
-from gridflow.config import new_run_folder, table_path
+from gridflow.config import new_run_folder, table_path, use_utc
 from gridflow.functions.timecols import epoch_to_timestamp, is_weekend
 from gridflow.ml.backtest import backtest_weekly
 from gridflow.ml.regression import hash_split, load_model, save_model, score, train, usable
 from gridflow.operators.profiles import classify_meters
 from gridflow.plans.catalog_jobs import publish_table, _unique
 from gridflow.plans.common import lake, table
-from gridflow.sinks.topics import TopicSink
-from gridflow.sources.lake import LAKE_COLUMNS
+from gridflow.sinks.topics import TopicSink, drop_seen
+from gridflow.sources.lake import LAKE_COLUMNS, LAKE_SCHEMA
 from gridflow.sources.topics import read_topic_stream
 from gridflow.streaming.control import run_until_caught_up
-from gridflow.streaming.scoring import PREDICTION_COLUMNS, ScoredCounter, start_scoring
+from gridflow.streaming.scoring import PREDICTION_COLUMNS, ScoredCounter, start_feature_feed, start_scoring
 
 
 @dataclass
@@ -106,6 +106,17 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def job_feed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the lake's readings to the topic that the scoring job reads; returns
+    the lake's columns, message_id and message of each message that a consumer keeps."""
+    use_utc(spark)
+    folder = new_run_folder(spark, "feed-scoring")
+    sink = TopicSink(config.FEATURE_TOPIC, f"{folder}/topic")
+    run_until_caught_up(start_feature_feed(spark, table_path(data_dir, "reading_lake"), sink, f"{folder}/ck"))
+    kept = drop_seen(sink.read(spark)).select("message_id", F.col("value").cast("string").alias("message"))
+    return kept.select(F.from_json("message", LAKE_SCHEMA).alias("r"), "*").select("r.*", "message_id", "message")
+
+
 def _score_stream(spark: SparkSession, data_dir: str, model: PipelineModel, folder: str):
     """Run the scoring job over the feature topic until caught up; return the
     lake folder, the topic sink and the scored-row total."""

@@ -11,6 +11,7 @@ Two transports share the broker record layout
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,15 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(path)
 
 
+def kafka_options(topics: list[str], starting: str | Mapping[int, int], partitions: int) -> dict[str, str]:
+    """Options of Spark's Kafka source; see ``read_topic_stream``."""
+    if isinstance(starting, Mapping):
+        # the broker wants an offset for every partition: -2 is its earliest record
+        offsets = {str(p): starting.get(p, -2) for p in sorted({*starting, *range(partitions)})}
+        starting = json.dumps({t: offsets for t in topics})
+    return {"startingOffsets": starting} | ({"subscribe": ",".join(topics)} if topics else {})
+
+
 def read_topic_stream(
     spark: SparkSession,
     path: str | None = None,
@@ -48,20 +58,7 @@ def read_topic_stream(
     """
     opts = dict(options or {})
     if transport == "kafka":
-        reader = spark.readStream.format("kafka")
-        if topics:
-            reader = reader.option("subscribe", ",".join(topics))
-        if isinstance(starting, Mapping):
-            import json
-
-            # the broker wants an offset for every partition: -2 is its earliest record
-            offsets = {str(p): starting.get(p, -2) for p in {*starting, *range(partitions)}}
-            reader = reader.option("startingOffsets", json.dumps({t: offsets for t in topics or []}))
-        else:
-            reader = reader.option("startingOffsets", starting)
-        for k, v in opts.items():
-            reader = reader.option(k, v)
-        return reader.load()
+        return spark.readStream.format("kafka").options(**kafka_options(topics or [], starting, partitions), **opts).load()
 
     if transport != "files":
         raise ValueError(f"unknown transport {transport!r}")

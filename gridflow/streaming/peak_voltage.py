@@ -105,8 +105,10 @@ def publish_windows(sink: TopicSink, gauge: PeakGauge):
             "window_end",
             "max_voltage",
             M.window_message("max_voltage", "window_start", "window_end").alias("value"),
+            # a batch emits a window once
+            F.concat_ws("-", F.lit(str(batch_id)), F.unix_micros("window_start")).alias("message_id"),
         ).observe(obs, latest.alias("latest"))
-        sink.write(out.select("value", "window_start", "window_end", "max_voltage"), batch_id)
+        sink.write(out, batch_id)
         row = obs.get.get("latest")
         if row is not None:
             gauge.offer(row["window_start"], row["max_voltage"])

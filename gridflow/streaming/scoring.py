@@ -14,6 +14,8 @@ from gridflow.functions import messages as M
 from gridflow.ml.regression import score
 from gridflow.sinks.lake import lake_stream_writer
 from gridflow.sinks.topics import TopicSink
+from gridflow.sources.lake import LAKE_SCHEMA
+from gridflow.sources.topics import stream_path
 
 SCORED_METRIC = "scored_rows"
 PREDICTION_COLUMNS = ["partition", "offset", "meter_id", "voltage", "timestamp", "prediction"]
@@ -34,12 +36,39 @@ def predictions(records: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def prediction_message(df: DataFrame) -> DataFrame:
+    """Messages keyed by meter; the id is the scored record's position in its topic."""
     body = F.struct(*PREDICTION_COLUMNS)
+    position = F.when(F.col("partition").isNotNull() & F.col("offset").isNotNull(), F.concat_ws("-", "partition", "offset"))
     return df.select(
-        F.col("meter_id").cast("string").alias("key"), F.to_json(body, {"ignoreNullFields": "false"}).alias("value")
+        F.col("meter_id").cast("string").alias("key"),
+        F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
+        position.alias("message_id"),
     )
 
 
+def feature_messages(lake: DataFrame) -> DataFrame:
+    """Stored readings as messages that ``decode_feature_records`` reads, keyed by
+    meter id, NULLs as JSON null. ``lake`` must come straight from files: the id
+    is the row's file and place in it, so it is the same however often and in
+    whatever batch the row is sent, and identical rows have ids of their own."""
+    stamp = F.date_format("processed_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("processed_time")
+    body = F.to_json(F.struct("meter_id", "voltage", "timestamp", stamp), {"ignoreNullFields": "false"})
+    return lake.select(
+        F.col("meter_id").cast("string").alias("key"),
+        body.alias("value"),
+        F.concat_ws("-", F.md5("_metadata.file_path"), "_metadata.row_index").alias("message_id"),
+    )
+
+
+def start_feature_feed(
+    spark: SparkSession, lake_path: str, sink: TopicSink, checkpoint: str, *, files_per_batch: int = 1000, trigger: dict | None = None
+) -> StreamingQuery:
+    """Publish every row of the lake, and of what the ingest adds to it, as a feature
+    message. A failed send stops the query; a restart sends the batch again."""
+    lake = spark.readStream.schema(LAKE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(lake_path))
+    return sink.stream_writer(feature_messages(lake), checkpoint, trigger)
+
+
 class ScoredCounter(StreamingQueryListener):
     """Collects the per-batch scored-row counts reported by scoring queries."""
 
