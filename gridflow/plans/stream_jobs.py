@@ -22,6 +22,7 @@ from gridflow.config import new_run_folder, table_path
 from gridflow.operators.profiles import hourly_curve
 from gridflow.operators.watermark import minute_watermarks
 from gridflow.plans.common import table, topic
+from gridflow.sinks.keyed import KeyedTable
 from gridflow.sinks.topics import TopicSink
 from gridflow.sources.lake import scan_lake
 from gridflow.sources.topics import TOPIC_COLUMNS, TOPIC_SCHEMA, half_offsets, read_topic_stream, record_feed
@@ -89,9 +90,11 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meter_latest_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest reading of every meter, kept up to date by the stream."""
     folder = new_run_folder(spark, "latest")
-    run_until_caught_up(I.start_latest_reading_upsert(_messages_stream(spark, data_dir), f"{folder}/table", f"{folder}/ck"))
-    return I.read_latest_readings(spark, f"{folder}/table")
+    latest = KeyedTable(f"{folder}/table", "meter_id", I.LATEST_SCHEMA)
+    run_until_caught_up(I.start_latest_reading_upsert(_messages_stream(spark, data_dir), latest, f"{folder}/ck"))
+    return latest.read(spark)
 
 
 def stream_dedup_retries(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
@@ -100,7 +103,7 @@ def stream_dedup_retries(spark: SparkSession, data_dir: str, slices: int = 8) ->
     files = record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices, files=4)
     s = read_topic_stream(spark, f"{folder}/feed", max_files_per_trigger=files)
     run_until_caught_up(I.start_dedup_retries(s, f"{folder}/out", f"{folder}/ck"))
-    return spark.read.schema("partition INT, offset BIGINT, key BINARY, value BINARY").parquet(f"{folder}/out")
+    return I.read_deduplicated(spark, f"{folder}/out")
 
 
 def stream_source_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from gridflow.config import new_run_folder
 
 TOPIC_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
@@ -113,15 +116,21 @@ def record_feed(records: DataFrame, folder: str, *, slices: int = 8, time_col: s
     slice needs more records than files, or some of its tasks write none.
     Records without a record time come with the first slice. Returns ``files``.
 
+    The recording is cut into slices in one pass, and each is then copied on its own.
     This is the offline transport; a live deployment reads the broker instead.
     """
     t = F.unix_micros(time_col)
     bounds = records.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).first()
     lo, hi = bounds["lo"] or 0, bounds["hi"] or 0
     step = (hi - lo) // slices + 1
-    number = F.coalesce(F.floor((t - F.lit(lo)) / F.lit(step)), F.lit(0))
+    number = F.coalesce(F.floor((t - F.lit(lo)) / F.lit(step)), F.lit(0)).cast("int")
+    cut = new_run_folder(records.sparkSession, "slices")
+    # a slice may hold most records: several tasks write it
+    spread = F.pmod(F.xxhash64("partition", "offset"), F.lit(files))
+    records.withColumn("slice", number).repartition("slice", spread).write.partitionBy("slice").parquet(cut)
+    cut_records = records.sparkSession.read.schema(StructType([*records.schema, StructField("slice", IntegerType())])).parquet(cut)
     for i in range(slices):
         # dealt by row number, so that every task has rows and writes its file
-        part = records.where(number == i).repartition(files)
+        part = cut_records.where(F.col("slice") == i).drop("slice").repartition(files)
         part.sortWithinPartitions(time_col, "partition", "offset").write.mode("append").parquet(folder)
     return files

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.functions import messages as M
 from gridflow.functions.timecols import epoch_to_timestamp
 from gridflow.operators.readings import decode_readings, tag_rejections
+from gridflow.sinks.keyed import KeyedTable
 from gridflow.sinks.lake import lake_stream_writer
 from gridflow.sources.lake import LAKE_COLUMNS
 
+LATEST_SCHEMA = "meter_id INT, event_time TIMESTAMP, voltage DOUBLE, readings BIGINT"
+
 
 def stamp_processing_time(df: DataFrame, column: str = "processed_time") -> DataFrame:
     """Add the micro-batch's start time; all rows of a batch share it."""
@@ -87,32 +90,23 @@ def start_ingest_with_quarantine(
 
 
 def start_latest_reading_upsert(
-    records: DataFrame, table_path: str, checkpoint: str, *, trigger: dict | None = None
+    records: DataFrame, table: KeyedTable, checkpoint: str, *, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the latest reading per meter.
-
-    The merge runs in Spark's state store: a streaming aggregate per meter
-    keeps max((event_time, voltage)) and the reading count, and update mode
-    emits only the meters a batch changed. Each batch's changes are written
-    under ``<table>/batch_id=<n>`` (a replay rewrites the same folder, so it
-    leaves the table unchanged); ``read_latest_readings`` resolves the
-    current row per meter. Ordering by (event_time, voltage) means a late
-    reading never replaces a newer one, and ties keep the largest voltage
-    (NaN largest, NULL smallest)."""
+    """Keep the latest reading per meter in a table of ``LATEST_SCHEMA`` rows.
+
+    A streaming aggregate per meter keeps max((event_time, voltage)) and the
+    reading count, and each batch merges the meters that it changed into the
+    table; merging it again leaves the table unchanged. Ordering by (event_time,
+    voltage) means a late reading never replaces a newer one, and ties keep
+    the largest voltage (NaN largest, NULL smallest)."""
     readings = M.select_parsed(records, "reading").select(
         "r.meter_id", "r.voltage", epoch_to_timestamp("r.timestamp").alias("event_time")
     ).where(F.col("meter_id").isNotNull() & F.col("event_time").isNotNull())
     latest = readings.groupBy("meter_id").agg(
         F.max(F.struct("event_time", "voltage")).alias("latest"), F.count(F.lit(1)).alias("readings")
     ).select("meter_id", "latest.event_time", "latest.voltage", "readings")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("version", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
-            f"{table_path}/batch_id={batch_id}"
-        )
-
     return (
-        latest.writeStream.foreachBatch(write)
+        latest.writeStream.foreachBatch(table.merge)
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
@@ -120,32 +114,50 @@ def start_latest_reading_upsert(
     )
 
 
-def read_latest_readings(spark, table_path: str) -> DataFrame:
-    """Current table: per meter, the row of the newest batch that changed it."""
-    changes = spark.read.schema(
-        "meter_id INT, event_time TIMESTAMP, voltage DOUBLE, readings BIGINT, version BIGINT"
-    ).parquet(table_path)
-    newest = F.max_by(F.struct("event_time", "voltage", "readings"), "version")
-    return changes.groupBy("meter_id").agg(newest.alias("n")).select("meter_id", "n.event_time", "n.voltage", "n.readings")
-
-
 def start_dedup_retries(
-    records: DataFrame, path: str, checkpoint: str, *, delay: str = "10 minutes", trigger: dict | None = None
+    records: DataFrame, folder: str, checkpoint: str, *, delay: str = "10 minutes", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Drop producer retries: among keyed records with equal key and payload,
-    keep the first. Records with a NULL key or payload are deduplicated only
-    by topic position (replayed copies). State for a key expires once the
-    record-time watermark passes it by ``delay``."""
-    both = F.col("key").isNotNull() & F.col("value").isNotNull()
-    keyed = records.select(
-        "partition",
-        "offset",
-        "key",
-        "value",
-        "timestamp",
-        F.when(both, F.col("key")).alias("_k"),
-        F.when(both, F.col("value")).alias("_v"),
-        F.when(~both, F.struct("topic", "partition", "offset")).alias("_pos"),
+    """Drop producer retries: of keyed records with equal key and payload, keep the
+    earliest by (timestamp, partition, offset). Records with a NULL key or
+    payload are only compared by topic position (replayed copies).
+
+    Batches must come in order of record time. Each one picks its earliest copies,
+    leaves out those that the batches before it kept, and stores the rest under
+    ``<folder>/kept/batch_id=<n>``. What it remembers for the next batch, a digest and a
+    time per record, is forgotten once record time is ``delay`` past it. A replayed
+    batch reads the same memory again and replaces its own output."""
+    seen_schema = "digest BINARY, timestamp TIMESTAMP"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        both = F.col("key").isNotNull() & F.col("value").isNotNull()
+        position = F.concat_ws("/", F.lit("at"), "topic", "partition", "offset")
+        copy_of = F.when(both, F.concat(F.md5("key"), F.md5("value"))).otherwise(position)
+        order = F.struct("timestamp", "partition", "offset")
+        first = batch.groupBy(F.unhex(F.md5(copy_of.cast("binary"))).alias("digest")).agg(
+            F.min(F.struct(order.alias("at"), "key", "value")).alias("r")
+        )
+        spark = batch.sparkSession
+        if batch_id:
+            before = spark.read.schema(seen_schema).parquet(f"{folder}/seen/batch_id={batch_id - 1}")
+            first = first.join(before.select("digest"), "digest", "left_anti")
+        kept = f"{folder}/kept/batch_id={batch_id}"
+        first.select("r.at.*", "r.key", "r.value", "digest").write.mode("overwrite").parquet(kept)
+        seen = spark.read.schema(seen_schema).parquet(kept)
+        if batch_id:
+            seen = seen.union(before)
+        latest = seen.agg(F.max("timestamp").alias("latest"))
+        recent = seen.join(F.broadcast(latest), F.col("timestamp") >= F.col("latest") - F.expr(f"INTERVAL {delay}"))
+        recent.select("digest", "timestamp").write.mode("overwrite").parquet(f"{folder}/seen/batch_id={batch_id}")
+
+    return (
+        records.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
-    kept = keyed.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["_k", "_v", "_pos"])
-    return lake_stream_writer(kept.select("partition", "offset", "key", "value"), path, checkpoint, trigger=trigger)
+
+
+def read_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that ``start_dedup_retries`` kept."""
+    kept = spark.read.schema("partition INT, offset BIGINT, key BINARY, value BINARY").parquet(f"{folder}/kept")
+    return kept.drop("batch_id")

@@ -1,6 +1,7 @@
 """Streams over several micro-batches: late rows, output modes, restarts,
 and replays that drop what was late on arrival."""
 
+import random
 import time
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from gridflow.operators.readings import decode_readings
 from gridflow.operators.watermark import minute_watermarks
 from gridflow.plans.stream_jobs import late_records
+from gridflow.sinks.keyed import KeyedTable
 from gridflow.sinks.topics import TopicSink
 from gridflow.sources.lake import scan_lake
 from gridflow.sources.topics import read_topic_stream, record_feed
@@ -153,10 +155,32 @@ def test_dedup_retries_keeps_first_copy(spark, scratch):
     record_feed(topic_df(spark, rows), f"{scratch}/feed", slices=3)
     q = I.start_dedup_retries(read_topic_stream(spark, f"{scratch}/feed", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck")
     run_until_caught_up(q)
-    offsets = sorted(r["offset"] for r in spark.read.parquet(f"{scratch}/out").collect())
+    offsets = sorted(r["offset"] for r in I.read_deduplicated(spark, f"{scratch}/out").collect())
     assert offsets == list(range(20)) + [200, 201, 202]
 
 
+def test_dedup_keeps_the_earliest_however_the_topic_is_sliced(spark, scratch):
+    """Each payload is sent one to four times within nine minutes, from any partition."""
+    rnd, rows, first = random.Random(6), [], {}
+    for i in range(300):
+        start = EPOCH_2024 + 40 * i
+        for _ in range(rnd.choice([1, 1, 2, 4])):
+            ts, partition = start + rnd.choice([0, 0, 7, 500]), rnd.randrange(3)
+            rows.append(record(f"{i},230", key=str(i % 5), partition=partition, offset=len(rows), ts=ts))
+            first[i] = min(first.get(i, (ts, 9, 0)), (ts, partition, len(rows) - 1))
+    rows += rnd.sample(rows, 30)  # replayed copies
+    want = sorted(x[1:] for x in first.values())
+    for slices, files in ((1, 3), (3, 1), (8, 4), (25, 2)):
+        here = f"{scratch}/{slices}"
+        record_feed(topic_df(spark, rows).repartition(4), f"{here}/feed", slices=slices, files=files)
+        stream = read_topic_stream(spark, f"{here}/feed", max_files_per_trigger=files)
+        run_until_caught_up(I.start_dedup_retries(stream, f"{here}/out", f"{here}/ck"))
+        got = I.read_deduplicated(spark, f"{here}/out").select("partition", "offset").collect()
+        assert sorted(map(tuple, got)) == want
+    seen = spark.read.parquet(f"{scratch}/25/out/seen/batch_id=24")
+    assert 0 < seen.count() < 40  # ten minutes of three hours and twenty
+
+
 def test_latest_reading_upsert(spark, scratch):
     rows = [
         record(reading_json(1, 230.0, EPOCH_2024 + 100), offset=0, ts=EPOCH_2024 + 101),
@@ -167,7 +191,21 @@ def test_latest_reading_upsert(spark, scratch):
     topic_df(spark, rows[:2]).coalesce(1).write.parquet(f"{scratch}/feed")
     time.sleep(0.05)
     topic_df(spark, rows[2:]).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
-    q = I.start_latest_reading_upsert(read_topic_stream(spark, f"{scratch}/feed", max_files_per_trigger=1), f"{scratch}/t", f"{scratch}/ck")
-    run_until_caught_up(q)
-    got = {r["meter_id"]: (r["voltage"], r["readings"]) for r in I.read_latest_readings(spark, f"{scratch}/t").collect()}
+    table = KeyedTable(f"{scratch}/t", "meter_id", I.LATEST_SCHEMA)
+    run_until_caught_up(I.start_latest_reading_upsert(read_topic_stream(spark, f"{scratch}/feed", max_files_per_trigger=1), table, f"{scratch}/ck"))
+    got = {r["meter_id"]: (r["voltage"], r["readings"]) for r in table.read(spark).collect()}
     assert got == {1: (230.0, 2), 2: (201.0, 2)}
+
+
+def test_keyed_table_does_not_grow_with_its_batches(spark, scratch):
+    table = KeyedTable(f"{scratch}/t", "k", "k INT, v STRING", merge_every=3)
+    assert table.read(spark).collect() == []
+    want, files = {}, []
+    for batch in range(14):
+        changed = {batch % 4: f"b{batch}", 10: f"b{batch}"}
+        for _ in range(2 if batch in (2, 5, 7) else 1):  # some batches are merged again, those that make a base included
+            table.merge(spark.createDataFrame(list(changed.items()), "k INT, v STRING").coalesce(1), batch)
+        want |= changed
+        assert dict(map(tuple, table.read(spark).collect())) == want
+        files.append(sum(len(spark.read.parquet(f"{scratch}/t/{part}").inputFiles()) for part in ("changes", "base") if batch > 2))
+    assert files[-1] <= files[-4]
