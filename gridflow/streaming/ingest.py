@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -114,40 +114,43 @@ def start_latest_reading_upsert(
     )
 
 
+_DEDUPLICATED = "partition INT, offset BIGINT, key BINARY, value BINARY"
+
+
 def start_dedup_retries(
-    records: DataFrame, folder: str, checkpoint: str, *, delay: str = "10 minutes", trigger: dict | None = None
+    records: DataFrame, folder: str, checkpoint: str, *, delay_seconds: int = 600, trigger: dict | None = None
 ) -> StreamingQuery:
     """Drop producer retries: of keyed records with equal key and payload, keep the
     earliest by (timestamp, partition, offset). Records with a NULL key or
-    payload are only compared by topic position (replayed copies).
+    payload are only compared by topic position (replayed copies). A copy that
+    comes more than ``delay_seconds`` after the one before it is a new message.
 
-    Batches must come in order of record time. Each one picks its earliest copies,
-    leaves out those that the batches before it kept, and stores the rest under
-    ``<folder>/kept/batch_id=<n>``. What it remembers for the next batch, a digest and a
-    time per record, is forgotten once record time is ``delay`` past it. A replayed
-    batch reads the same memory again and replaces its own output."""
-    seen_schema = "digest BINARY, timestamp TIMESTAMP"
+    Batches must come in order of record time; how the records are dealt to them
+    does not matter. Each batch stores its result under ``<folder>/batch_id=<n>``,
+    with a digest and the last time of every message of the latest
+    ``delay_seconds``, which is all that the next batch looks at. A replayed
+    batch starts from the same memory and replaces its own output."""
+    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         both = F.col("key").isNotNull() & F.col("value").isNotNull()
         position = F.concat_ws("/", F.lit("at"), "topic", "partition", "offset")
-        copy_of = F.when(both, F.concat(F.md5("key"), F.md5("value"))).otherwise(position)
-        order = F.struct("timestamp", "partition", "offset")
-        first = batch.groupBy(F.unhex(F.md5(copy_of.cast("binary"))).alias("digest")).agg(
-            F.min(F.struct(order.alias("at"), "key", "value")).alias("r")
-        )
-        spark = batch.sparkSession
-        if batch_id:
-            before = spark.read.schema(seen_schema).parquet(f"{folder}/seen/batch_id={batch_id - 1}")
-            first = first.join(before.select("digest"), "digest", "left_anti")
-        kept = f"{folder}/kept/batch_id={batch_id}"
-        first.select("r.at.*", "r.key", "r.value", "digest").write.mode("overwrite").parquet(kept)
-        seen = spark.read.schema(seen_schema).parquet(kept)
+        same = F.unhex(F.md5(F.when(both, F.concat(F.md5("key"), F.md5("value"))).otherwise(position).cast("binary")))
+        # only the first copy within a span as long as the delay can be a new message,
+        # so copies are combined before the shuffle, however many there are
+        span = F.floor(F.unix_micros("timestamp") / (delay_seconds * 1_000_000))
+        first = F.min(F.struct("timestamp", "partition", "offset", "key", "value"))
+        messages = batch.groupBy(same.alias("digest"), span.alias("span")).agg(first.alias("first"), F.max("timestamp").alias("last")).drop("span")
         if batch_id:
-            seen = seen.union(before)
-        latest = seen.agg(F.max("timestamp").alias("latest"))
-        recent = seen.join(F.broadcast(latest), F.col("timestamp") >= F.col("latest") - F.expr(f"INTERVAL {delay}"))
-        recent.select("digest", "timestamp").write.mode("overwrite").parquet(f"{folder}/seen/batch_id={batch_id}")
+            before = batch.sparkSession.read.schema("digest BINARY, last TIMESTAMP").parquet(f"{folder}/batch_id={batch_id - 1}")
+            latest = before.agg(F.max("last").alias("latest"))
+            recent = before.join(F.broadcast(latest), F.col("last") >= F.col("latest") - delay).select("digest", "last")
+            messages = messages.unionByName(recent, allowMissingColumns=True)
+        in_order = Window.partitionBy("digest").orderBy(F.coalesce("first.timestamp", "last"), F.col("first").isNotNull())
+        gap_before = F.coalesce(F.col("first.timestamp") - F.lag("last").over(in_order) > delay, F.lit(True))
+        marked = messages.withColumn("kept", F.col("first").isNotNull() & gap_before)
+        kept = [F.when(F.col("kept"), F.col(f"first.{c}")).alias(c) for c in ("partition", "offset", "key", "value")]
+        marked.select("digest", "last", "kept", *kept).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
     return (
         records.writeStream.foreachBatch(write)
@@ -159,5 +162,5 @@ def start_dedup_retries(
 
 def read_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Records that ``start_dedup_retries`` kept."""
-    kept = spark.read.schema("partition INT, offset BIGINT, key BINARY, value BINARY").parquet(f"{folder}/kept")
-    return kept.drop("batch_id")
+    stored = spark.read.schema(f"{_DEDUPLICATED}, kept BOOLEAN").parquet(folder)
+    return stored.where("kept").select("partition", "offset", "key", "value")

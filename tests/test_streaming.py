@@ -169,6 +169,13 @@ def test_dedup_keeps_the_earliest_however_the_topic_is_sliced(spark, scratch):
             rows.append(record(f"{i},230", key=str(i % 5), partition=partition, offset=len(rows), ts=ts))
             first[i] = min(first.get(i, (ts, 9, 0)), (ts, partition, len(rows) - 1))
     rows += rnd.sample(rows, 30)  # replayed copies
+    # a payload that comes every five minutes is one message, one that comes every twenty is many
+    for i in range(40):
+        for payload, minutes in (("often", 5), ("seldom", 20)):
+            ts = EPOCH_2024 + 60 * minutes * i
+            rows.append(record(payload, key="x", offset=len(rows), ts=ts))
+            if i == 0 or minutes > 10:
+                first[payload, i] = (ts, 0, len(rows) - 1)
     want = sorted(x[1:] for x in first.values())
     for slices, files in ((1, 3), (3, 1), (8, 4), (25, 2)):
         here = f"{scratch}/{slices}"
@@ -177,8 +184,7 @@ def test_dedup_keeps_the_earliest_however_the_topic_is_sliced(spark, scratch):
         run_until_caught_up(I.start_dedup_retries(stream, f"{here}/out", f"{here}/ck"))
         got = I.read_deduplicated(spark, f"{here}/out").select("partition", "offset").collect()
         assert sorted(map(tuple, got)) == want
-    seen = spark.read.parquet(f"{scratch}/25/out/seen/batch_id=24")
-    assert 0 < seen.count() < 40  # ten minutes of three hours and twenty
+    assert spark.read.parquet(f"{scratch}/25/out/batch_id=24").count() < 10  # remembers the last minutes only
 
 
 def test_latest_reading_upsert(spark, scratch):
