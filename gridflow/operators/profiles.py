@@ -71,3 +71,16 @@ def enrich_with_profile(
 def classify_meters(meters: DataFrame) -> DataFrame:
     """Registry projection: meter id and its normalised class."""
     return meters.select(F.col("meter_id").cast("long").alias("_mid"), normalise_class("meter_class").alias("meter_class"))
+
+
+def add_meter_class(readings: DataFrame, meters: DataFrame, row_key: list[str], salts: int = 16) -> DataFrame:
+    """Add ``meter_class`` to readings; unknown meters get NULL.
+
+    Streams can't split a busy key while they run, so the readings of each meter, and
+    those without one, are dealt to ``salts`` groups by ``row_key``, and the registry has
+    a row for each group."""
+    salt = F.pmod(F.xxhash64(*row_key), F.lit(salts)).cast("int")
+    registry = classify_meters(meters).withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = readings.withColumn("_salt", salt)
+    found = (salted["meter_id"].cast("long") == registry["_mid"]) & (salted["_salt"] == registry["_group"])
+    return salted.join(registry, found, "left").drop("_mid", "_salt", "_group")

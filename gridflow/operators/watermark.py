@@ -1,9 +1,9 @@
-"""Late records of a replayed topic, by the minute in which they arrived.
+"""Late records by the minute in which they arrived.
 
 A stream that receives one micro-batch a minute knows, during a minute, the
-event times of all batches before the preceding one. Replaying weeks of records
-in a few large batches would forget that, so the watermark of each minute is
-kept in a small table (one row per minute) and joined to the records.
+event times of all batches before the preceding one. Larger batches would
+forget that, so the watermark of each minute is kept in a small table, one row
+per minute, that every batch extends.
 """
 
 from __future__ import annotations
@@ -11,23 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridflow.functions.timecols import minute_index
-
-
-def minute_watermarks(records: DataFrame, arrival: str, event_time: str, delay_seconds: int) -> DataFrame:
-    """(minute, watermark): per arrival minute with any record, the greatest event
-    time of the minutes before the preceding one, less the delay. A minute whose
-    records carry no event time still counts as a batch."""
-    minutes = records.where(F.col(arrival).isNotNull()).groupBy(minute_index(arrival).alias("minute")).agg(F.max(event_time).alias("latest"))
+#: Minutes of the table that a later batch needs to extend it.
+CARRIED = 3
+
+
+def extend_watermarks(minutes: DataFrame, known: DataFrame | None, delay_seconds: int) -> DataFrame:
+    """(minute, reach, watermark) for a batch's arrival minutes, from each one's
+    ``latest`` event time and the rows ``known`` before. ``reach`` is the greatest event
+    time up to that minute; the watermark is that of the minutes before the
+    preceding one, less the delay. A minute whose records carry no event time
+    still counts. Batches come in order of arrival; a batch may begin in the minute
+    in which the one before it ended."""
+    rows = minutes.select("minute", F.col("latest").alias("reach"))
+    if known is not None:
+        rows = rows.union(known.orderBy(F.desc("minute")).limit(CARRIED).select("minute", "reach"))
+    rows = rows.groupBy("minute").agg(F.max("reach").alias("reach"))
+    in_order = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -2)
     delay = F.make_dt_interval(secs=F.lit(delay_seconds))
-    return minutes.select("minute", (F.max("latest").over(before) - delay).alias("watermark"))
+    return rows.select("minute", F.max("reach").over(in_order).alias("reach"), (F.max("reach").over(before) - delay).alias("watermark"))
 
 
-def drop_late(readings: DataFrame, watermarks: DataFrame, arrival: str, event_time: str) -> DataFrame:
-    """Leave out readings whose tumbling minute had ended by the watermark of their
-    arrival minute; their number is observed as ``late_records.dropped``."""
-    marked = readings.join(watermarks, minute_index(arrival) == F.col("minute"), "left")
-    window_end = F.date_trunc("minute", event_time) + F.make_dt_interval(mins=F.lit(1))
-    marked = marked.withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False)))
-    return marked.observe("late_records", F.count_if("late").alias("dropped")).where("not late").drop("late", "minute", "watermark")
+def mark_late(rows: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """Add ``late``: the tumbling minute of a row's ``event_time`` had ended by the
+    watermark of its arrival ``minute``."""
+    marked = rows.join(watermarks.select("minute", "watermark"), "minute", "left")
+    window_end = F.date_trunc("minute", "event_time") + F.make_dt_interval(mins=F.lit(1))
+    return marked.withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False))).drop("watermark")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridflow import config
 from gridflow.config import new_run_folder, table_path, use_utc
@@ -15,12 +17,17 @@ from gridflow.ml.backtest import backtest_weekly
 from gridflow.ml.regression import hash_split, load_model, save_model, score, train, usable
 from gridflow.operators.profiles import classify_meters
 from gridflow.plans.catalog_jobs import publish_table, _unique
-from gridflow.plans.common import lake, table
+from gridflow.plans.common import lake, table, topic
+from gridflow.sinks.metrics import MetricsTable
 from gridflow.sinks.topics import TopicSink, drop_seen
 from gridflow.sources.lake import LAKE_COLUMNS, LAKE_SCHEMA
-from gridflow.sources.topics import read_topic_stream
-from gridflow.streaming.control import run_until_caught_up
-from gridflow.streaming.scoring import PREDICTION_COLUMNS, ScoredCounter, start_feature_feed, start_scoring
+from gridflow.sources.topics import read_topic_stream, record_feed
+from gridflow.streaming.control import run_until_caught_up, stop_after_batches
+from gridflow.streaming.minutes import read_minute_maxima, start_minute_maxima
+from gridflow.streaming.peak_voltage import PeakGauge, start_peak_voltage
+from gridflow.streaming.scoring import PREDICTION_COLUMNS, SCORED_METRIC, start_feature_feed, start_scoring
+
+LOG = logging.getLogger(__name__)
 
 
 @dataclass
@@ -117,29 +124,18 @@ def job_feed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(F.from_json("message", LAKE_SCHEMA).alias("r"), "*").select("r.*", "message_id", "message")
 
 
-def _score_stream(spark: SparkSession, data_dir: str, model: PipelineModel, folder: str):
+def _score_stream(spark: SparkSession, data_dir: str, model: PipelineModel, folder: str) -> tuple[str, TopicSink, MetricsTable]:
     """Run the scoring job over the feature topic until caught up; return the
-    lake folder, the topic sink and the scored-row total."""
+    lake folder, the topic sink and the metrics."""
     records = read_topic_stream(spark, table_path(data_dir, "scoring_messages"))
-    sink = TopicSink(config.PREDICTION_TOPIC, f"{folder}/predictions_topic")
-    counter = ScoredCounter()
-    spark.streams.addListener(counter)
-    try:
-        q_topic, q_lake, _ = start_scoring(
-            spark,
-            records,
-            model,
-            topic_sink=sink,
-            lake_path=f"{folder}/predictions_lake",
-            topic_checkpoint=f"{folder}/ck_topic",
-            lake_checkpoint=f"{folder}/ck_lake",
-            counter=counter,
-        )
-        run_until_caught_up(q_topic)
-        run_until_caught_up(q_lake)
-        return f"{folder}/predictions_lake", sink, counter.total(q_lake), counter.total(q_topic)
-    finally:
-        spark.streams.removeListener(counter)
+    sink, metrics = TopicSink(config.PREDICTION_TOPIC, f"{folder}/predictions_topic"), MetricsTable(f"{folder}/metrics")
+    queries = start_scoring(
+        records, model, topic_sink=sink, lake_path=f"{folder}/predictions_lake",
+        topic_checkpoint=f"{folder}/ck_topic", lake_checkpoint=f"{folder}/ck_lake", metrics=metrics,
+    )
+    for query in queries:
+        run_until_caught_up(query)
+    return f"{folder}/predictions_lake", sink, metrics
 
 
 def _read_predictions(spark: SparkSession, path: str) -> DataFrame:
@@ -153,17 +149,17 @@ def job_score(spark: SparkSession, data_dir: str) -> DataFrame:
     into a prediction topic and a prediction lake; the lake is the result."""
     folder = new_run_folder(spark, "score")
     run = run_training(spark, lake(spark, data_dir), folder)
-    path, _, _, _ = _score_stream(spark, data_dir, load_model(run.model_path), folder)
+    path, _, _ = _score_stream(spark, data_dir, load_model(run.model_path), folder)
     return _read_predictions(spark, path)
 
 
 def prediction_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total rows scored by the prediction stream, summed from the per-batch
-    observed metric (the stream is not re-run to count)."""
+    """Total rows scored by the prediction stream, summed over the batches in its
+    metrics table."""
     folder = new_run_folder(spark, "count")
     run = run_training(spark, lake(spark, data_dir), folder)
-    _, _, scored, _ = _score_stream(spark, data_dir, load_model(run.model_path), folder)
-    return spark.createDataFrame([(int(scored),)], "scored bigint")
+    _, _, metrics = _score_stream(spark, data_dir, load_model(run.model_path), folder)
+    return spark.createDataFrame([(metrics.total(spark, SCORED_METRIC),)], "scored bigint")
 
 
 def sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +167,7 @@ def sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     are the two predictions equal. A full outer join on (partition, offset)."""
     folder = new_run_folder(spark, "fanout")
     run = run_training(spark, lake(spark, data_dir), folder)
-    path, sink, _, _ = _score_stream(spark, data_dir, load_model(run.model_path), folder)
+    path, sink, _ = _score_stream(spark, data_dir, load_model(run.model_path), folder)
     in_lake = _read_predictions(spark, path).select("partition", "offset", F.col("prediction").alias("p_lake"))
     parsed = F.from_json(F.col("value").cast("string"), "partition INT, offset BIGINT, prediction DOUBLE")
     in_topic = sink.read(spark).select(parsed.alias("m")).select("m.partition", "m.offset", F.col("m.prediction").alias("p_topic"))
@@ -191,7 +187,7 @@ def score_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     output, for records that carry an observed voltage."""
     folder = new_run_folder(spark, "score-error")
     run = run_training(spark, lake(spark, data_dir), folder)
-    path, _, _, _ = _score_stream(spark, data_dir, load_model(run.model_path), folder)
+    path, _, _ = _score_stream(spark, data_dir, load_model(run.model_path), folder)
     p = _read_predictions(spark, path).where(
         F.col("prediction").isNotNull() & F.col("voltage").isNotNull() & ~F.isnan("voltage")
     )
@@ -226,7 +222,7 @@ def stream_score_by_meter_class(spark: SparkSession, data_dir: str) -> DataFrame
     stream's predictions per meter class and day type."""
     folder = new_run_folder(spark, "score-by-class")
     run = run_training(spark, lake(spark, data_dir), folder)
-    path, _, _, _ = _score_stream(spark, data_dir, load_model(run.model_path), folder)
+    path, _, _ = _score_stream(spark, data_dir, load_model(run.model_path), folder)
     return error_by_meter_class(_read_predictions(spark, path), table(spark, data_dir, "meters"))
 
 
@@ -246,5 +242,38 @@ def job_train_score_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     C.register_external_table(spark, name, lake_path)
     C.refresh_table(spark, name)
     run = run_training(spark, spark.table(name), folder)
-    path, _, _, _ = _score_stream(spark, data_dir, load_model(run.model_path), folder)
+    path, _, _ = _score_stream(spark, data_dir, load_model(run.model_path), folder)
     return _read_predictions(spark, path)
+
+
+def job_stream_metrics(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
+    """Hourly figures of the peak-voltage and scoring streams, both stopped after a
+    batch and started again from their checkpoints."""
+    folder = new_run_folder(spark, "stream-metrics")
+    metrics = MetricsTable(f"{folder}/metrics")
+    model = run_training(spark, lake(spark, data_dir), folder).model
+    files = {
+        name: record_feed(topic(spark, data_dir, name), f"{folder}/{name}", slices=slices, files=4)
+        for name in ("meter_messages", "scoring_messages")
+    }
+    stream = lambda name: read_topic_stream(spark, f"{folder}/{name}", max_files_per_trigger=files[name])
+
+    def start() -> list[StreamingQuery]:
+        readings = start_minute_maxima(stream("meter_messages"), f"{folder}/minutes", f"{folder}/ck-minutes", metrics=metrics)
+        scoring = start_scoring(
+            stream("scoring_messages"), model, topic_sink=TopicSink(config.PREDICTION_TOPIC, f"{folder}/predictions"),
+            lake_path=f"{folder}/lake", topic_checkpoint=f"{folder}/ck-topic", lake_checkpoint=f"{folder}/ck-lake", metrics=metrics,
+        )
+        return [readings, *scoring]
+
+    for query in start():
+        stop_after_batches(query, 1)
+    for query in start():
+        run_until_caught_up(query)
+    # the gauge outlives the job that published the windows
+    sink = TopicSink(config.PEAK_VOLTAGE_TOPIC, f"{folder}/peaks")
+    windows, _ = start_peak_voltage(read_minute_maxima(spark, f"{folder}/minutes"), sink, f"{folder}/ck-peaks", decode=None, metrics=metrics)
+    run_until_caught_up(windows)
+    LOG.warning("current peak: %s", PeakGauge.restored(spark, metrics))
+    hourly = metrics.hourly(spark, ["records", "late_records", "scored"], ["max_voltage"])
+    return hourly.select("hour_start", "records", "late_records", "max_voltage", "scored")

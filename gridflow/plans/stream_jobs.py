@@ -5,8 +5,8 @@ checkpoints and outputs, starts the job's query with ``availableNow`` and
 returns what the job's sink holds afterwards.
 
 The jobs on a reading's own clock follow the late-data rule of a stream with one
-micro-batch per minute of record time. A small table holds each minute's
-watermark; the streams join it, count the late records and leave them out.
+micro-batch per minute of record time. A first stream parses the records, counts
+and leaves out late ones, and passes on minute maxima (``streaming.minutes``).
 """
 
 from __future__ import annotations
@@ -15,20 +15,20 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from gridflow import config
 from gridflow.config import new_run_folder, table_path
 from gridflow.operators.profiles import hourly_curve
-from gridflow.operators.watermark import minute_watermarks
 from gridflow.plans.common import table, topic
 from gridflow.sinks.keyed import KeyedTable
+from gridflow.sinks.metrics import MetricsTable
 from gridflow.sinks.topics import TopicSink
 from gridflow.sources.lake import scan_lake
 from gridflow.sources.topics import TOPIC_COLUMNS, TOPIC_SCHEMA, half_offsets, read_topic_stream, record_feed
 from gridflow.streaming import ingest as I
 from gridflow.streaming import peak_voltage as P
 from gridflow.streaming.control import run_until_caught_up, stop_after_batches
+from gridflow.streaming.minutes import read_minute_maxima, start_minute_maxima
 from gridflow.streaming.telemetry import start_decode_telemetry, start_profile_enrich
 
 LOG = logging.getLogger(__name__)
@@ -200,18 +200,13 @@ def stream_complete_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("batch_id") == F.lit(last)).select("window_start", "window_end", "max_voltage")
 
 
-def _watermarks(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The watermark of every record-time minute, stored as a table."""
-    readings = P.json_readings(topic(spark, data_dir, "meter_messages"))
-    marks = minute_watermarks(readings, "arrival", "event_time", config.WATERMARK_SECONDS)
-    marks.write.parquet(f"{folder}/watermarks")
-    return spark.read.parquet(f"{folder}/watermarks")
-
-
-def late_records(query: StreamingQuery) -> int:
-    """Records that a finished stream has left out as late."""
-    seen = [p["observedMetrics"].get("late_records") for p in query.recentProgress]
-    return sum(m["dropped"] for m in seen if m)
+def _timely_maxima(spark: SparkSession, data_dir: str, folder: str, per_meter: bool = False) -> DataFrame:
+    """Reduce the sensor topic to minute maxima and report what came too late."""
+    metrics = MetricsTable(f"{folder}/metrics")
+    records = _messages_stream(spark, data_dir)
+    run_until_caught_up(start_minute_maxima(records, f"{folder}/minutes", f"{folder}/ck-minutes", metrics=metrics, per_meter=per_meter))
+    LOG.warning("%d records dropped as late", metrics.total(spark, "late_records"))
+    return read_minute_maxima(spark, f"{folder}/minutes")
 
 
 def job_peak_voltage_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,21 +214,16 @@ def job_peak_voltage_json(spark: SparkSession, data_dir: str) -> DataFrame:
     message per closed window; returns the published windows."""
     folder = new_run_folder(spark, "peak-json")
     sink = TopicSink(config.PEAK_VOLTAGE_TOPIC, f"{folder}/topic")
-    q, _ = P.start_peak_voltage(
-        _messages_stream(spark, data_dir), sink, f"{folder}/ck", decode="json", clock="reading", watermarks=_watermarks(spark, data_dir, folder)
-    )
+    q, _ = P.start_peak_voltage(_timely_maxima(spark, data_dir, folder), sink, f"{folder}/ck", decode=None)
     run_until_caught_up(q)
-    LOG.warning("%d records dropped as late", late_records(q))
     return _published_windows(spark, sink).select("window_start", "window_end", "max_voltage")
 
 
 def stream_update_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last emitted row per window in update mode: every window that kept a record."""
     folder = new_run_folder(spark, "update")
-    q = P.start_windowed_sink(
-        _messages_stream(spark, data_dir), f"{folder}/out", f"{folder}/ck", output_mode="update", watermarks=_watermarks(spark, data_dir, folder)
-    )
-    run_until_caught_up(q)
+    maxima = _timely_maxima(spark, data_dir, folder)
+    run_until_caught_up(P.start_windowed_sink(maxima, f"{folder}/out", f"{folder}/ck", output_mode="update", decode=None))
     last = F.max_by("max_voltage", "batch_id").alias("max_voltage")
     return spark.read.parquet(f"{folder}/out").groupBy("window_start", "window_end").agg(last)
 
@@ -241,8 +231,6 @@ def stream_update_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_max_per_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-meter minute maxima, each appended once its window closes."""
     folder = new_run_folder(spark, "meter-peaks")
-    q = P.start_window_max_per_meter(
-        _messages_stream(spark, data_dir), f"{folder}/out", f"{folder}/ck", watermarks=_watermarks(spark, data_dir, folder)
-    )
-    run_until_caught_up(q)
+    maxima = _timely_maxima(spark, data_dir, folder, per_meter=True)
+    run_until_caught_up(P.start_window_max_per_meter(maxima, f"{folder}/out", f"{folder}/ck"))
     return spark.read.schema("meter_id INT, window_start TIMESTAMP, max_voltage DOUBLE").parquet(f"{folder}/out")

@@ -22,15 +22,17 @@ def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -
 
 def stop_after_batches(query: StreamingQuery, batches: int = 1, poll_s: float = 0.02, timeout_s: float = 600) -> int:
     """Stop a running query once at least ``batches`` micro-batches have
-    committed (or it ended). Returns the number of committed batches seen."""
+    committed (or it ended). Returns the number of committed batches seen; none
+    within ``timeout_s`` is an error."""
     deadline = time.monotonic() + timeout_s
-    while query.isActive and time.monotonic() < deadline:
-        done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-        if len(done) >= batches:
-            break
+    committed = lambda: len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0])
+    while query.isActive and committed() < batches:
+        if time.monotonic() > deadline:
+            query.stop()
+            raise TimeoutError(f"{committed()} of {batches} batches had committed after {timeout_s} s")
         time.sleep(poll_s)
     query.stop()
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"streaming query failed: {exc}")
-    return len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0])
+    return committed()

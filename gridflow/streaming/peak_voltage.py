@@ -10,42 +10,33 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridflow import config
 from gridflow.functions import messages as M
 from gridflow.functions.timecols import epoch_to_timestamp
-from gridflow.operators.watermark import drop_late
+from gridflow.sinks.lake import lake_stream_writer
+from gridflow.sinks.metrics import MetricsTable
 from gridflow.sinks.topics import TopicSink
 
-
-def json_readings(records: DataFrame) -> DataFrame:
-    """(arrival, meter_id, voltage, event_time) of every record; NULLs where it is no JSON reading."""
-    return M.select_parsed(records, "reading", F.col("timestamp").alias("arrival")).select(
-        "arrival", "r.meter_id", "r.voltage", epoch_to_timestamp("r.timestamp").alias("event_time")
-    )
+PEAK_METRIC = "current_peak"
 
 
-def readings_for_peak(
-    records: DataFrame, *, decode: str = "delimited", clock: str = "record", watermarks: DataFrame | None = None
-) -> DataFrame:
+def readings_for_peak(records: DataFrame, *, decode: str | None = "delimited", clock: str = "record") -> DataFrame:
     """Project records to (voltage, event_time) under a decoder and a clock.
 
-    decode: 'delimited' (field 1 of comma-separated text) or 'json'.
+    decode: 'delimited' (field 1 of comma-separated text), 'json', or None for
+    readings that have both columns already, such as timely minute maxima.
     clock: 'record' (broker timestamp), 'reading' (JSON timestamp) or
     'processing' (the micro-batch's clock). Rows without an event time are
-    left out. With ``watermarks`` (see ``operators.watermark``) on the reading's
-    clock, so are those that were late when they arrived."""
-    if watermarks is not None:
-        if (decode, clock) != ("json", "reading"):
-            raise ValueError("arrival watermarks need JSON readings on their own clock")
-        timed = json_readings(records).where(F.col("event_time").isNotNull())
-        return drop_late(timed, watermarks, "arrival", "event_time").select("voltage", "event_time")
+    left out."""
+    reading_ts = None
+    if decode is None:
+        return records.select("voltage", "event_time").where(F.col("event_time").isNotNull())
     if decode == "delimited":
         voltage = M.delimited_field(M.payload_text("value"), 1, "double")
-        reading_ts = None
     elif decode == "json":
         records = M.select_parsed(records, "reading", "timestamp")
         voltage = F.col("r.voltage")
@@ -82,7 +73,8 @@ def windowed_peak(
 
 @dataclass
 class PeakGauge:
-    """The current peak: maximum voltage of the latest window published."""
+    """The current peak: maximum voltage of the latest window published. With a
+    metrics table, every batch stores it there and ``restored`` finds it again."""
 
     window_start: object = None
     max_voltage: float | None = None
@@ -91,8 +83,13 @@ class PeakGauge:
         if start is not None and (self.window_start is None or start >= self.window_start):
             self.window_start, self.max_voltage = start, value
 
+    @staticmethod
+    def restored(spark: SparkSession, metrics: MetricsTable) -> PeakGauge:
+        peaks = metrics.read(spark).where(F.col("metric") == PEAK_METRIC)
+        return PeakGauge(*peaks.agg(F.max_by(F.struct("at", "value"), F.struct("at", "batch_id")).alias("p")).select("p.*").first())
 
-def publish_windows(sink: TopicSink, gauge: PeakGauge):
+
+def publish_windows(sink: TopicSink, gauge: PeakGauge, metrics: MetricsTable | None = None):
     """foreachBatch callback: encode each emitted window as a JSON message,
     publish it from the executors, and update the gauge from an observed
     metric of the same pass (the batch is computed once)."""
@@ -112,6 +109,9 @@ def publish_windows(sink: TopicSink, gauge: PeakGauge):
         row = obs.get.get("latest")
         if row is not None:
             gauge.offer(row["window_start"], row["max_voltage"])
+            if metrics is not None:
+                latest = batch.sparkSession.createDataFrame([(*row, PEAK_METRIC)], "at TIMESTAMP, value DOUBLE, metric STRING")
+                metrics.write(latest, "peaks", batch_id)
 
     return publish
 
@@ -121,20 +121,19 @@ def start_peak_voltage(
     sink: TopicSink,
     checkpoint: str,
     *,
-    decode: str = "delimited",
+    decode: str | None = "delimited",
     clock: str = "record",
     output_mode: str = "append",
     trigger: dict | None = None,
-    gauge: PeakGauge | None = None,
-    watermarks: DataFrame | None = None,
+    metrics: MetricsTable | None = None,
 ) -> tuple[StreamingQuery, PeakGauge]:
     """Start the job on a stream of broker records. Send errors fail the
     micro-batch (and the query); the checkpoint restores window state and the
-    watermark on restart."""
-    gauge = gauge or PeakGauge()
-    peaks = windowed_peak(readings_for_peak(records, decode=decode, clock=clock, watermarks=watermarks))
+    watermark on restart, and ``metrics`` the gauge."""
+    gauge = PeakGauge.restored(records.sparkSession, metrics) if metrics else PeakGauge()
+    peaks = windowed_peak(readings_for_peak(records, decode=decode, clock=clock))
     q = (
-        peaks.writeStream.foreachBatch(publish_windows(sink, gauge))
+        peaks.writeStream.foreachBatch(publish_windows(sink, gauge, metrics))
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
@@ -143,19 +142,13 @@ def start_peak_voltage(
     return q, gauge
 
 
-def start_window_max_per_meter(
-    records: DataFrame, path: str, checkpoint: str, *, trigger: dict | None = None, watermarks: DataFrame | None = None
-) -> StreamingQuery:
-    """Per-meter tumbling-minute maxima of JSON readings, appended to a lake
-    folder as each window closes; state is evicted once the watermark passes.
-    Hashing the state by (meter, window) spreads a busy meter's windows over
-    all state partitions."""
-    from gridflow.sinks.lake import lake_stream_writer
-
-    readings = json_readings(records).where(F.col("meter_id").isNotNull() & F.col("event_time").isNotNull())
-    if watermarks is not None:
-        readings = drop_late(readings, watermarks, "arrival", "event_time")
-    peaks = windowed_peak(readings, by=["meter_id"]).select("meter_id", "window_start", "max_voltage")
+def start_window_max_per_meter(readings: DataFrame, path: str, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
+    """Per-meter tumbling-minute maxima of readings (meter_id, voltage, event_time),
+    appended to a lake folder as each window closes; state is evicted once the
+    watermark passes. Hashing the state by (meter, window) spreads a busy
+    meter's windows over all state partitions."""
+    usable = readings.where(F.col("meter_id").isNotNull() & F.col("event_time").isNotNull())
+    peaks = windowed_peak(usable, by=["meter_id"]).select("meter_id", "window_start", "max_voltage")
     return lake_stream_writer(peaks, path, checkpoint, trigger=trigger)
 
 
@@ -165,16 +158,15 @@ def start_windowed_sink(
     checkpoint: str,
     *,
     output_mode: str,
-    decode: str = "json",
+    decode: str | None = "json",
     clock: str = "reading",
     trigger: dict | None = None,
-    watermarks: DataFrame | None = None,
 ) -> StreamingQuery:
     """Per-minute maxima in 'complete' or 'update' mode, written per micro-batch
     under ``<folder>/batch_id=<n>`` (a replayed batch replaces its own folder).
     Complete mode keeps every window in state and re-emits all of them."""
     watermark = None if output_mode == "complete" else config.WATERMARK
-    peaks = windowed_peak(readings_for_peak(records, decode=decode, clock=clock, watermarks=watermarks), watermark=watermark)
+    peaks = windowed_peak(readings_for_peak(records, decode=decode, clock=clock), watermark=watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")

@@ -1,23 +1,22 @@
 """The scoring job: feature messages in, predictions out to a topic and to
-the lake, with a count of scored rows as a monitoring metric."""
+the lake, with the number of scored records in the metrics table."""
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.functions import messages as M
 from gridflow.ml.regression import score
 from gridflow.sinks.lake import lake_stream_writer
+from gridflow.sinks.metrics import MetricsTable, stacked
 from gridflow.sinks.topics import TopicSink
 from gridflow.sources.lake import LAKE_SCHEMA
 from gridflow.sources.topics import stream_path
 
-SCORED_METRIC = "scored_rows"
+SCORED_METRIC = "scored"
 PREDICTION_COLUMNS = ["partition", "offset", "meter_id", "voltage", "timestamp", "prediction"]
 
 
@@ -29,10 +28,8 @@ def decode_feature_records(records: DataFrame) -> DataFrame:
 
 def predictions(records: DataFrame, model: PipelineModel) -> DataFrame:
     """Score decoded feature records; a record without a usable timestamp gets
-    a NULL prediction and never fails the batch. The scored-row count is an
-    observed metric of the same pass."""
-    scored = score(model, decode_feature_records(records)).select(*PREDICTION_COLUMNS)
-    return scored.observe(SCORED_METRIC, F.count(F.lit(1)).alias("scored"))
+    a NULL prediction and never fails the batch."""
+    return score(model, decode_feature_records(records)).select(*PREDICTION_COLUMNS)
 
 
 def prediction_message(df: DataFrame) -> DataFrame:
@@ -69,47 +66,7 @@ def start_feature_feed(
     return sink.stream_writer(feature_messages(lake), checkpoint, trigger)
 
 
-class ScoredCounter(StreamingQueryListener):
-    """Collects the per-batch scored-row counts reported by scoring queries."""
-
-    def __init__(self) -> None:
-        self._lock = threading.Lock()
-        self.per_batch: dict[tuple[str, int], int] = {}
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        p = event.progress
-        row = p.observedMetrics.get(SCORED_METRIC)
-        if row is not None:
-            with self._lock:
-                self.per_batch[(str(p.id), int(p.batchId))] = int(row["scored"])
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
-
-    def total(self, query: StreamingQuery) -> int:
-        """Rows scored by ``query`` over all its micro-batches. Listener events
-        arrive asynchronously, so the query's own recent progress reports
-        are merged in; a batch is counted once whichever way it was seen."""
-        seen: dict[int, int] = {}
-        for p in query.recentProgress:
-            row = p.get("observedMetrics", {}).get(SCORED_METRIC)
-            if row is not None:
-                seen[int(p["batchId"])] = int(row["scored"])
-        with self._lock:
-            for (qid, batch), v in self.per_batch.items():
-                if qid == str(query.id):
-                    seen.setdefault(batch, v)
-        return sum(seen.values())
-
-
 def start_scoring(
-    spark: SparkSession,
     records: DataFrame,
     model: PipelineModel,
     *,
@@ -117,15 +74,24 @@ def start_scoring(
     lake_path: str,
     topic_checkpoint: str,
     lake_checkpoint: str,
+    metrics: MetricsTable,
     trigger: dict | None = None,
-    counter: ScoredCounter | None = None,
-) -> tuple[StreamingQuery, StreamingQuery, ScoredCounter]:
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the topic sink and the lake sink on the same prediction stream.
-    Each has its own checkpoint; both calls return at once."""
-    if counter is None:
-        counter = ScoredCounter()
-        spark.streams.addListener(counter)
-    scored = predictions(records, model)
-    q_topic = topic_sink.stream_writer(prediction_message(scored), topic_checkpoint, trigger)
-    q_lake = lake_stream_writer(scored, lake_path, lake_checkpoint, trigger=trigger)
-    return q_topic, q_lake, counter
+    Each has its own checkpoint; both calls return at once. The topic's stream
+    stores the number of scored records per hour in ``metrics``."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        topic_sink.write(prediction_message(predictions(batch, model)), batch_id)
+        # reads the records' times only, as nothing is left out by scoring
+        hours = batch.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(F.count("*").alias(SCORED_METRIC))
+        metrics.write(stacked(hours, "hour", [SCORED_METRIC]), "scoring", batch_id)
+
+    q_topic = (
+        records.writeStream.foreachBatch(publish)
+        .option("checkpointLocation", topic_checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    q_lake = lake_stream_writer(predictions(records, model), lake_path, lake_checkpoint, trigger=trigger)
+    return q_topic, q_lake

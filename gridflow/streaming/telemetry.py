@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.functions import messages as M
 from gridflow.functions.timecols import epoch_to_timestamp
-from gridflow.operators.profiles import enrich_with_profile, normalise_class
+from gridflow.operators.profiles import add_meter_class, enrich_with_profile
 from gridflow.operators.telemetry import decode_telemetry
 from gridflow.sinks.lake import lake_stream_writer
 
@@ -27,8 +27,7 @@ def enrich_stream(records: DataFrame, meters: DataFrame, curve: DataFrame) -> Da
     readings = M.select_parsed(records, "reading", "partition", "offset").select(
         "partition", "offset", "r.meter_id", "r.voltage", epoch_to_timestamp("r.timestamp").alias("event_time")
     )
-    registry = meters.select(F.col("meter_id").cast("long").alias("_mid"), normalise_class("meter_class").alias("meter_class"))
-    classed = readings.join(registry, readings["meter_id"].cast("long") == registry["_mid"], "left").drop("_mid")
+    classed = add_meter_class(readings, meters, ["partition", "offset"])
     out = enrich_with_profile(classed, curve)
     return out.select("partition", "offset", "meter_id", "voltage", "event_time", "meter_class", "expected_load")
 

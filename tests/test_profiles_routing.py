@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gridflow.operators.profiles import enrich_with_profile, hourly_curve
+from gridflow.operators.profiles import add_meter_class, enrich_with_profile, hourly_curve
 from gridflow.operators.telemetry import route_telemetry
 
 # Knots at hours 0, 3, ..., 21 per class and day type (weekday, weekend), and
@@ -89,3 +89,26 @@ def test_routing(spark):
     ).first()["p"]
     assert parsed["type"] == "voltage" and parsed["data"]["epoch_time"] == 100 and parsed["data"]["value"] is None
     assert '"value":null' in got[2]["message"]
+
+
+def test_busy_meters_are_spread(spark):
+    """A meter with a tenth of the readings, and a fifth without any, still give even tasks."""
+    i = F.col("id")
+    meter = F.when(i % 10 < 2, None).when(i % 10 == 2, 1).otherwise(i % 500).cast("int")
+    readings = spark.range(40_000).select((i % 3).cast("int").alias("partition"), i.alias("offset"), meter.alias("meter_id"))
+    meters = spark.createDataFrame([(m, " Consumer") for m in range(0, 400)], "meter_id long, meter_class string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = add_meter_class(readings, meters, ["partition", "offset"]).groupBy(F.spark_partition_id(), "meter_class").count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    tasks = {}
+    for task, _, n in out:
+        tasks[task] = tasks.get(task, 0) + n
+    assert sum(tasks.values()) == 40_000 and max(tasks.values()) < 2 * sorted(tasks.values())[4]
+    known = readings.where("meter_id < 400").count()
+    assert sum(n for _, c, n in out if c == "consumer") == known

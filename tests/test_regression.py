@@ -8,6 +8,7 @@ from gridflow.ml.regression import hash_split, load_model, md5_split, save_model
 from gridflow.sources.topics import read_topic_stream
 from gridflow.streaming.control import run_until_caught_up
 from gridflow.streaming.scoring import start_scoring
+from gridflow.sinks.metrics import MetricsTable
 from gridflow.sinks.topics import TopicSink
 from tests.helpers import record, topic_df
 
@@ -75,16 +76,17 @@ def test_save_load_and_stream_scoring_match_batch(spark, exact, scratch):
     ]
     topic_df(spark, msgs).write.parquet(f"{scratch}/feed")
     stream = read_topic_stream(spark, f"{scratch}/feed")
-    qt, ql, counter = start_scoring(
-        spark, stream, loaded, topic_sink=TopicSink("predictions_topic", f"{scratch}/topic"),
-        lake_path=f"{scratch}/lake", topic_checkpoint=f"{scratch}/ck1", lake_checkpoint=f"{scratch}/ck2",
+    metrics = MetricsTable(f"{scratch}/metrics")
+    qt, ql = start_scoring(
+        stream, loaded, topic_sink=TopicSink("predictions_topic", f"{scratch}/topic"),
+        lake_path=f"{scratch}/lake", topic_checkpoint=f"{scratch}/ck1", lake_checkpoint=f"{scratch}/ck2", metrics=metrics,
     )
     run_until_caught_up(qt)
     run_until_caught_up(ql)
     got = {r["offset"]: r["prediction"] for r in spark.read.parquet(f"{scratch}/lake").collect()}
     assert got[0] == pytest.approx(220 + 0.5 * 3 - 0.25 * 5, abs=1e-6)
     assert got[1] is None and got[2] is None
-    assert counter.total(ql) == 3
+    assert metrics.total(spark, "scored") == 3
     assert spark.read.parquet(f"{scratch}/topic").count() == 3
 
 

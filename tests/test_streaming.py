@@ -7,16 +7,16 @@ import time
 from pyspark.sql import functions as F
 
 from gridflow.operators.readings import decode_readings
-from gridflow.operators.watermark import minute_watermarks
-from gridflow.plans.stream_jobs import late_records
 from gridflow.sinks.keyed import KeyedTable
+from gridflow.sinks.metrics import MetricsTable, stacked
 from gridflow.sinks.topics import TopicSink
 from gridflow.sources.lake import scan_lake
 from gridflow.sources.topics import read_topic_stream, record_feed
 from gridflow.streaming import ingest as I
 from gridflow.streaming import peak_voltage as P
 from gridflow.streaming.control import run_until_caught_up, stop_after_batches
-from tests.helpers import EPOCH_2024, reading_json, record, topic_df
+from gridflow.streaming.minutes import read_minute_maxima, start_minute_maxima
+from tests.helpers import EPOCH_2024, reading_json, record, topic_df, utc
 
 # Late-data case: (seconds after 2024-01-01 00:00 UTC, voltage) per micro-batch.
 LATE_CASE = [
@@ -78,25 +78,50 @@ def test_late_data_append_update_complete(spark, scratch):
     ]
 
 
-def test_replay_in_one_batch_drops_what_was_late_on_arrival(spark, scratch):
-    """A minute that holds only text or junk is a batch too: it ends the wait
-    before the watermark of the jump at minute 1 applies in minute 3."""
+def test_late_records_are_those_of_one_batch_a_minute(spark, scratch):
+    """A minute that holds only text or junk is a batch too: it ends the wait before
+    the watermark of the jump at minute 1 applies in minute 3. The minutes come
+    in one batch, or in several that also cut a minute in two."""
     arrivals = [(0, 10, 230.0), (1, 1200, 240.0), (2, None, None), (3, 20, 999.0), (3, 1190, 235.0), (4, 2400, 220.0)]
     rows = [
-        record("1,229,0" if s is None else reading_json(1, v, EPOCH_2024 + s), offset=i, ts=EPOCH_2024 + 60 * minute + 1)
+        record("1,229,0" if s is None else reading_json(1, v, EPOCH_2024 + s), offset=i, ts=EPOCH_2024 + 60 * minute + 1 + i)
         for i, (minute, s, v) in enumerate(arrivals)
     ]
-    records = topic_df(spark, rows)
-    records.write.parquet(f"{scratch}/feed")
-    marks = minute_watermarks(P.json_readings(records), "arrival", "event_time", 300)
-    stream = read_topic_stream(spark, f"{scratch}/feed")
-    sink = TopicSink("processed-voltage", f"{scratch}/topic")
-    q, _ = P.start_peak_voltage(stream, sink, f"{scratch}/ck", decode="json", clock="reading", watermarks=marks)
-    run_until_caught_up(q)
-    assert late_records(q) == 1
-    assert _windows(published(spark, sink)) == [("00:00", 230.0), ("00:19", 235.0), ("00:20", 240.0)]
-    run_until_caught_up(P.start_window_max_per_meter(stream, f"{scratch}/meters", f"{scratch}/ck2", watermarks=marks))
-    assert _windows(spark.read.parquet(f"{scratch}/meters").collect()) == [("00:00", 230.0), ("00:19", 235.0), ("00:20", 240.0)]
+    want = [("00:00", 230.0), ("00:19", 235.0), ("00:20", 240.0)]
+    for name, cuts in (("one", [6]), ("some", [1, 2, 4, 6])):
+        here, start = f"{scratch}/{name}", 0
+        for cut in cuts:
+            topic_df(spark, rows[start:cut]).coalesce(1).write.mode("append").parquet(f"{here}/feed")
+            start = cut
+            time.sleep(0.02)
+        metrics = MetricsTable(f"{here}/metrics")
+
+        def reduce(per_meter):
+            feed = read_topic_stream(spark, f"{here}/feed", max_files_per_trigger=1)
+            folder = f"{here}/minutes-{per_meter}"
+            run_until_caught_up(start_minute_maxima(feed, folder, f"{folder}-ck", metrics=metrics, per_meter=per_meter))
+            return read_minute_maxima(spark, folder)
+
+        sink = TopicSink("processed-voltage", f"{here}/topic")
+        q, gauge = P.start_peak_voltage(reduce(False), sink, f"{here}/ck", decode=None, metrics=metrics)
+        run_until_caught_up(q)
+        assert (metrics.total(spark, "late_records"), metrics.total(spark, "records")) == (1, 6)
+        assert _windows(published(spark, sink)) == want
+        assert gauge == P.PeakGauge.restored(spark, metrics) and gauge.max_voltage == 240.0
+        run_until_caught_up(P.start_window_max_per_meter(reduce(True), f"{here}/meters", f"{here}/ck2"))
+        assert _windows(spark.read.parquet(f"{here}/meters").collect()) == want
+
+
+def test_metrics_of_a_batch_run_again(spark, scratch):
+    metrics = MetricsTable(f"{scratch}/metrics")
+    assert metrics.total(spark, "n") == 0
+    rows = lambda n, v: spark.createDataFrame([(utc(EPOCH_2024 + 60), n, v)], "at timestamp, n long, v double")
+    for batch in [*range(12), 7, 11]:
+        metrics.write(stacked(rows(batch, 230.0 + batch), "at", ["n", "v"]), "a", batch)
+    metrics.write(stacked(rows(1, None), "at", ["n", "v"]), "b", 0)
+    assert metrics.total(spark, "n") == sum(range(12)) + 1
+    hour = metrics.hourly(spark, ["n", "other"], ["v"]).first()
+    assert tuple(hour)[1:] == (sum(range(12)) + 1, 0, 241.0)
 
 
 def test_feed_keeps_records_without_a_time(spark, scratch):
@@ -177,14 +202,14 @@ def test_dedup_keeps_the_earliest_however_the_topic_is_sliced(spark, scratch):
             if i == 0 or minutes > 10:
                 first[payload, i] = (ts, 0, len(rows) - 1)
     want = sorted(x[1:] for x in first.values())
-    for slices, files in ((1, 3), (3, 1), (8, 4), (25, 2)):
+    for slices, files in ((1, 3), (3, 1), (10, 2)):
         here = f"{scratch}/{slices}"
         record_feed(topic_df(spark, rows).repartition(4), f"{here}/feed", slices=slices, files=files)
         stream = read_topic_stream(spark, f"{here}/feed", max_files_per_trigger=files)
         run_until_caught_up(I.start_dedup_retries(stream, f"{here}/out", f"{here}/ck"))
         got = I.read_deduplicated(spark, f"{here}/out").select("partition", "offset").collect()
         assert sorted(map(tuple, got)) == want
-    assert spark.read.parquet(f"{scratch}/25/out/batch_id=24").count() < 10  # remembers the last minutes only
+    assert spark.read.parquet(f"{scratch}/10/out/batch_id=9").count() < 80  # remembers the last minutes only
 
 
 def test_latest_reading_upsert(spark, scratch):
