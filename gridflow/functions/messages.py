@@ -18,7 +18,7 @@ READING_FIELDS = "meter_id INT, voltage DOUBLE, timestamp DOUBLE"
 # Feature message on the scoring topic.
 FEATURE_FIELDS = "meter_id INT, voltage DOUBLE, timestamp DOUBLE, processed_time STRING"
 # Routed telemetry envelope: {"type": STRING, "data": {"epoch_time": BIGINT, "value": DOUBLE}}.
-ENVELOPE_FIELDS = "type STRING, data STRUCT<epoch_time: BIGINT, value: DOUBLE>"
+ENVELOPE_FIELDS = "type VARIANT, data STRUCT<epoch_time: BIGINT, value: DOUBLE>"
 
 # A decimal number as text, or NaN; casts alone would also take 2.5f or 0x1p3.
 _NUMBER = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$"
@@ -99,7 +99,8 @@ def _finish_features(p: Column, t: Column) -> Column:
 def _finish_envelope(p: Column, t: Column) -> Column:
     epoch = p["data"]["epoch_time"]
     return F.struct(
-        F.when(t.rlike(r'"type"\s*:\s*"'), p["type"]).alias("type"),  # a number is not a type
+        # a number is not a type
+        F.when(F.schema_of_variant(p["type"]) == "STRING", F.try_variant_get(p["type"], "$", "string")).alias("type"),
         epoch.alias("epoch_time"),
         whole_seconds_to_timestamp(epoch).alias("event_time"),
         _number_only(p["data"]["value"], t, "value").alias("value"),
@@ -125,8 +126,9 @@ def parsed_once(*named: Column) -> Column:
     return F.inline(F.array(F.struct(*named)))
 
 
-def select_parsed(df, kind: str, *keep, value: str = "value", out: str = "r", text_out: str | None = None):
-    """Project ``keep`` columns and the decoded payload as struct ``out``.
+def select_parsed(df, kind: str, *keep, value: str = "value", out: str = "r", text_out: str | None = None, object_out: str | None = None):
+    """Project ``keep`` columns and the decoded payload as struct ``out``; on request its
+    text, and whether that is a JSON object.
 
     The payload is decoded to text once and parsed once: the raw parse is a
     column of one projection, and the typed fields are read from it in the
@@ -139,6 +141,8 @@ def select_parsed(df, kind: str, *keep, value: str = "value", out: str = "r", te
     cols = [*kept, finish(F.col("_p"), F.col("_t")).alias(out)]
     if text_out:
         cols.append(F.col("_t").alias(text_out))
+    if object_out:
+        cols.append(F.col("_p").isNotNull().alias(object_out))
     return raw.select(*cols)
 
 

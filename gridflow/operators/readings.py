@@ -38,12 +38,12 @@ def decode_both_formats(records: DataFrame) -> DataFrame:
         "offset",
         "_t",
         M.parsed_once(
-            M.is_json_object("_t").alias("_is_json"),
             M.json_objects("_t", f"STRUCT<{M.READING_FIELDS}>").alias("_p"),
             F.split("_t", ",").alias("_f"),
         ),
     )
-    parsed = raw.select("partition", "offset", "_is_json", "_f", M._finish_reading(M.only_object(F.col("_p")), F.col("_t")).alias("_js"))
+    reading = M.only_object(F.col("_p"))
+    parsed = raw.select("partition", "offset", "_f", M._finish_reading(reading, F.col("_t")).alias("_js"), reading.isNotNull().alias("_is_json"))
     is_json = F.col("_is_json")
     is_text = ~is_json & F.col("_f").isNotNull() & (F.size("_f") >= 2)
 
@@ -68,8 +68,7 @@ def tag_rejections(records: DataFrame) -> DataFrame:
     it can. The first of null_value, not_utf8, not_json, bad_meter_id,
     bad_voltage, bad_timestamp that applies. The record's columns are kept
     and the parsed reading is added as struct ``r``."""
-    parsed = M.select_parsed(records, "reading", *records.columns, text_out="_t")
-    parsed = parsed.select("*", M.parsed_once(M.is_json_object("_t").alias("_is_json")))
+    parsed = M.select_parsed(records, "reading", *records.columns, text_out="_t", object_out="_is_json")
     r = F.col("r")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
