@@ -37,8 +37,9 @@ WIDTH = 35
 #: One row per task slice and bucket. keys and counts: documents and how many
 #: of the positions are theirs; hashes: 64-bit, one per position; probes: packed.
 PARCEL = "bucket int, keys binary, counts binary, positions binary, hashes binary, n_probes int, probes binary"
-#: Bytes of text whose windows travel together; the more, the closer the probes lie and the smaller they pack.
-SLICE = 12 << 20
+#: Bytes of text that are cut into words at once, and slices whose windows travel together:
+#: the more, the closer the probes lie and the smaller they pack.
+SLICE, GATHERED = 1 << 20, 12
 
 
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -90,13 +91,29 @@ def _probe_part(hashes: np.ndarray) -> np.ndarray:
 
 def _index_and_probe(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     block = (width + 1) // 2
+    gathered = []
     for batch in text_slices(batches, "text", SLICE):
         words = split_words(batch.column("text"))
         at, hashes = window_hashes(words.hashes, words.first, block)
         row = row_of(words.first)[at]
         own = at - words.first[row]
         index = own % block == 0
-        yield _parcels(batch.column("key").to_numpy().view(np.uint64), row[index], own[index], hashes[index], hashes, buckets)
+        keys = batch.column("key").to_numpy().view(np.uint64)
+        gathered.append((keys[row[index]], own[index], hashes[index], _at_most_two(hashes)))
+        if len(gathered) == GATHERED:
+            yield _joined(gathered, buckets)
+            gathered = []
+    if gathered:
+        yield _joined(gathered, buckets)
+
+
+def _joined(gathered: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatch:
+    """Parcels of several slices; each has the document keys of its indexed blocks,
+    their positions and hashes, and its probes."""
+    keys, positions, hashes, probes = (np.concatenate(x) for x in zip(*gathered, strict=True))
+    rows = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
+    firsts = keys[np.flatnonzero(np.diff(rows, prepend=-1))]
+    return _parcels(firsts, rows, positions, hashes, probes, buckets)
 
 
 def _full_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
