@@ -29,23 +29,32 @@ class TextEncoder:
     Most of the time for an unseen piece goes into normalizing and cutting it.
     Words of Latin letters are mapped letter by letter instead and go straight
     to the model; punctuation behind them is looked up. ``plain`` tells whether
-    the tokenizer at hand treats them so."""
+    the tokenizer at hand treats them so.
+
+    A word, a line break and the next line's first word are put together from their
+    own ids where ``breaks`` tells that the tokenizer cuts there. Words are
+    forgotten by generations: those used since the last change stay."""
 
     #: A space beside other white space, and the spaces at which a text with such runs is cut.
     RUN = re.compile(r" (?:\s|(?<=\s ))")
     GAP = re.compile(r" (?<=\S )(?=\S)")
+    BREAK = re.compile(r"\S+(?:\n\S+)+")
     PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
 
-    def __init__(self, definition: str, remembered: int = 1_000_000):
+    def __init__(self, definition: str, remembered: int = 800_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.starts: dict[str, bytes] = {}  # words that begin a line
         self.tails = {"": b""}
         self.letters = {i: "".join(self._cut(chr(i))) for i in range(256) if self.PLAIN.fullmatch(chr(i))}
         self.before = self._cut(" a")[0].removesuffix("a")  # how a word's leading space reaches the model
         every = "".join(map(chr, self.letters))
         self.plain = self._cut(f" {every}.;") == [self.before + every.translate(self.letters), ".;"]
+        self.newline = self._ids(["\n"])[0]
+        self.breaks = all(self._cut(f" {a}\nb") == self._cut(f" {a}") + self._cut("\n") + self._cut("b") for a in ("a", "a.", "1"))
 
     def _cut(self, text: str) -> list[str]:
         """The pieces of a text that the tokenizer gives its model."""
@@ -57,9 +66,10 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words that follow a space."""
-        other, known, tails, model = [], self.known, self.tails, self.tokenizer.model
+    def _learn(self, words: set[str], known: dict[str, bytes], space: str) -> None:
+        """Remember the ids of words that follow a space, or nothing."""
+        other, tails, model = [], self.tails, self.tokenizer.model
+        before = self.before if space else ""
         for word in words:
             found = self.plain and self.PLAIN.fullmatch(word)
             if not found:
@@ -67,19 +77,27 @@ class TextEncoder:
                 continue
             stem, tail = found.groups()
             if stem not in known:
-                known[stem] = array("I", [x.id for x in model.tokenize(self.before + stem.translate(self.letters))]).tobytes()
+                known[stem] = array("I", [x.id for x in model.tokenize(before + stem.translate(self.letters))]).tobytes()
             if tail:
                 if tail not in tails:
                     tails[tail] = self._ids([tail])[0]
                 known[word] = known[stem] + tails[tail]
-        known.update(zip(other, self._ids([" " + w for w in other]), strict=True))
+        known.update(zip(other, self._ids([space + w for w in other]), strict=True))
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """Per text its ids and ``end_id``, as little-endian 32-bit integers."""
         pieces = [self.GAP.split(t) if self.RUN.search(t) else t.split(" ") for t in texts]
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        self._learn(list(set().union(*(p[1:] for p in pieces)) - self.known.keys()))
+        if len(self.known) > self.remembered // 2:
+            self.older, self.known, self.starts = self.known, {}, {}
+        words = set().union(*(p[1:] for p in pieces)) - self.known.keys()
+        again = words & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        words -= again
+        lines = {w: w.split("\n") for w in words if self.breaks and self.BREAK.fullmatch(w)}
+        self._learn((words - lines.keys()) | ({x[0] for x in lines.values()} - self.known.keys()), self.known, " ")
+        self._learn({y for x in lines.values() for y in x[1:]} - self.starts.keys(), self.starts, "")
+        for word, (first, *rest) in lines.items():
+            self.known[word] = self.newline.join([self.known[first], *map(self.starts.__getitem__, rest)])
         end = array("I", [end_id]).tobytes()
         heads = self._ids([p[0] for p in pieces])
         return [b"".join([h, *map(self.known.__getitem__, p[1:]), end]) for h, p in zip(heads, pieces, strict=True)]
