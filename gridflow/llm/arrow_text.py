@@ -39,7 +39,7 @@ class Words(NamedTuple):
 
 
 def text_slices(
-    batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20
+    batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of text, or one row."""
     for batch in batches:
