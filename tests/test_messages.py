@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from gridflow.functions import messages as M
 from gridflow.functions.timecols import epoch_to_timestamp
 from gridflow.operators.readings import decode_both_formats, decode_readings, split_valid
+from gridflow.operators.telemetry import decode_telemetry
 from tests.helpers import record, topic_df
 
 
@@ -139,8 +140,6 @@ def test_envelope_decode(spark):
         record('{"type": "temperature"}', topic="temperature_data", offset=2),
         record("junk", topic="forecast_data", offset=3),
     ]
-    from gridflow.operators.telemetry import decode_telemetry
-
     got = {r["offset"]: r for r in decode_telemetry(topic_df(spark, rows)).collect()}
     assert (got[0]["type"], got[0]["epoch_time"], got[0]["value"]) == ("voltage", 1704067200, 229.5)
     assert got[0]["event_time"].timestamp() == 1704067200
@@ -174,3 +173,9 @@ def test_numeric_type_is_not_a_type(spark):
 def test_far_future_times_survive(spark):
     late = spark.range(1).select(epoch_to_timestamp(F.lit(2.0e11)).isNotNull().alias("a"), epoch_to_timestamp(F.lit(3.0e11)).isNull().alias("b")).first()
     assert late["a"] and late["b"]
+
+
+def test_a_telemetry_type_is_text_in_its_own_place(spark):
+    bodies = ['{"type":5,"data":{"type":"x","value":1.5}}', '{"type":"5","data":{"value":1.5}}', '{"data":{"type":"x"}}', '{"type":null}', '{"type":["a"]}']
+    rows = decode_telemetry(topic_df(spark, [record(b, offset=i) for i, b in enumerate(bodies)])).collect()
+    assert [r.type for r in sorted(rows, key=lambda r: r.offset)] == [None, "5", None, None, None]
