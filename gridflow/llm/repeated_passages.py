@@ -27,6 +27,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,15 +133,33 @@ def _full_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -
 
 def _mark(words, found: pa.Array, length: int) -> np.ndarray:
     """True for each word covered by a span of ``length`` words from a found position."""
-    edges = np.zeros(len(words.hashes) + 1, np.int64)
-    for i, positions in enumerate(found.to_pylist()):
-        if positions:
-            at = np.unique(np.frombuffer(positions, np.uint32)) + words.first[i]
-            np.add.at(edges, at, 1)
-            np.subtract.at(edges, at + length, 1)
+    positions = [x or b"" for x in found.to_pylist()]
+    at = np.frombuffer(b"".join(positions), np.uint32) + np.repeat(words.first[:-1], [len(x) // 4 for x in positions])
+    n = len(words.hashes) + 1
+    edges = np.bincount(at, minlength=n) - np.bincount(at + length, minlength=n)
     return np.cumsum(edges[:-1]) > 0
 
 
+def _occur_twice(values: np.ndarray) -> np.ndarray:
+    """True for each value that is there at least twice."""
+    order = np.argsort(values)
+    ordered = values[order]
+    equal = ordered[1:] == ordered[:-1]
+    twice = np.zeros(len(values), bool)
+    twice[order[1:][equal]] = True
+    twice[order[:-1][equal]] = True
+    return twice
+
+
+def _occur_twice_in(pool: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """True for each value that the sorted ``pool`` holds at least twice."""
+    order = np.argsort(values)  # neighbours are looked up one after the other
+    second = np.searchsorted(pool, values[order]) + 1
+    twice = np.zeros(len(values), bool)
+    twice[order] = (second < len(pool)) & (pool[np.minimum(second, len(pool) - 1)] == values[order])
+    return twice
+
+
 def _repeated(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Of one task's buckets, the marked positions whose hash occurs elsewhere too,
     packed by the task that gathers their documents."""
@@ -156,11 +175,9 @@ def _repeated(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
             continue
         if any(r["n_probes"] for r in rows):
             probes = [unpack_sorted(r["probes"], r["n_probes"], np.uint32) for r in rows if r["n_probes"]]
-            values, pool = _probe_part(hashes), np.sort(np.concatenate(probes))
+            twice = _occur_twice_in(np.sort(np.concatenate(probes)), _probe_part(hashes))
         else:
-            values, pool = hashes, np.sort(hashes)
-        second = np.searchsorted(pool, values) + 1
-        twice = (second < len(pool)) & (pool[np.minimum(second, len(pool) - 1)] == values)
+            twice = _occur_twice(hashes)
         keys = np.repeat(get("keys", np.uint64), get("counts", np.uint32))[twice]
         positions = get("positions", np.uint32)[twice]
         owner = _bucket(keys, buckets)
@@ -198,17 +215,18 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
         words = split_words(texts)
         gone = _mark(words, batch.column("found"), width)
         removed = row_sums(gone, words.first)
-        cut = texts.to_pylist()
-        for i in np.flatnonzero(removed):
-            a, b = words.first[i], words.first[i + 1]
-            # a removed word goes with the white space behind it
-            stops = np.append(words.starts[a + 1 : b], words.offsets[i + 1])
-            drop = np.zeros(words.offsets[i + 1] - words.offsets[i] + 1, np.int64)
-            np.add.at(drop, words.starts[a:b][gone[a:b]] - words.offsets[i], 1)
-            np.subtract.at(drop, stops[gone[a:b]] - words.offsets[i], 1)
-            piece = words.data[words.offsets[i] : words.offsets[i + 1]]
-            cut[i] = piece[np.cumsum(drop[:-1]) == 0].tobytes().decode()
-        columns = {"n_words": pa.array(np.diff(words.first)), "n_removed": pa.array(removed), "text": pa.array(cut, pa.string())}
+        # a removed word goes with the white space behind it
+        stops = np.append(words.starts[1:], len(words.data))
+        last = words.first[1:][np.diff(words.first) > 0] - 1
+        stops[last] = words.offsets[1:][np.diff(words.first) > 0]
+        edges = np.zeros(len(words.data) + 1, np.int8)
+        edges[words.starts[gone]] += 1
+        edges[stops[gone]] -= 1
+        left = np.cumsum(edges[:-1], dtype=np.int8) == 0
+        ends = np.concatenate([[0], np.cumsum(left)])[words.offsets]
+        cut = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends), pa.py_buffer(words.data[left]))
+        cut = pc.if_else(pc.is_null(texts), None, cut)
+        columns = {"n_words": pa.array(np.diff(words.first)), "n_removed": pa.array(removed), "text": cut.cast(pa.string())}
         yield pa.RecordBatch.from_arrays([batch.column("row"), *columns.values()], ["row", *columns])
 
 

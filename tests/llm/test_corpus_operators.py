@@ -16,7 +16,7 @@ from gridflow.llm import context_model, retrieval_packing, web_archive
 from gridflow.llm.hash_ring import assign_shards
 from gridflow.llm.line_cleaning import clean_lines
 from gridflow.llm.near_duplicates import near_duplicates
-from gridflow.llm.repeated_passages import remove_repeats
+from gridflow.llm.repeated_passages import _occur_twice, _occur_twice_in, remove_repeats
 from gridflow.llm.retrieval_packing import pack_documents
 from gridflow.llm.source_mixing import mix_sources, mixed_stream, word_count
 from gridflow.llm.threshold_search import top_products
@@ -74,6 +74,16 @@ def test_repeated_passages(docs, rows, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_hashes_that_all_occur_twice_are_found_by_sorting():
+    rng = np.random.default_rng(1)
+    values = rng.permutation(np.repeat(rng.integers(0, 2**63, 500).astype(np.uint64), rng.integers(1, 4, 500)))
+    often = collections.Counter(values.tolist())
+    expected = [often[v] > 1 for v in values.tolist()]
+    assert _occur_twice(values).tolist() == expected
+    assert _occur_twice_in(np.sort(values), values).tolist() == expected
+    assert not len(_occur_twice(values[:0]))
+
+
 def test_repeated_rows_both_lose_the_passage(spark):
     text = " ".join(map(str, range(40)))
     out = remove_repeats(spark.createDataFrame([(1, text), (1, text), (None, "a b")], "doc_id long, text string"))
