@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridflow.config import new_run_folder
 from gridflow.functions import messages as M
 from gridflow.functions.timecols import epoch_to_timestamp
 from gridflow.operators.readings import decode_readings, tag_rejections
@@ -57,28 +58,27 @@ def start_ingest_with_quarantine(
     trigger: dict | None = None,
 ) -> tuple[StreamingQuery, BatchCounts]:
     """Valid readings to the lake, invalid records (with a reason) to a
-    quarantine folder. Each batch tags its records once and writes both sides
-    under ``batch_id=<n>``, so a replayed batch replaces its own output. The
-    counts of both sides are observed metrics of the tagging pass."""
+    quarantine folder. Each batch tags its records once, stores them with no more
+    than either side needs, and writes both sides from there under
+    ``batch_id=<n>``, so a replayed batch replaces its own output. The counts of
+    both sides are observed metrics of the tagging pass."""
     counts = counts or BatchCounts()
     tagged = stamp_processing_time(tag_rejections(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            obs = Observation(f"quarantine_{batch_id}")
-            b = batch.observe(
-                obs,
-                F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
-                F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
-            )
-            valid = b.where(F.col("reason").isNull()).select("r.*", "processed_time").select(*LAKE_COLUMNS)
-            valid.write.mode("overwrite").parquet(f"{lake_path}/batch_id={batch_id}")
-            bad = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-            counts.record(batch_id, obs.get)
-        finally:
-            batch.unpersist()
+        spark, is_bad = batch.sparkSession, F.col("reason").isNotNull()
+        obs = Observation(f"quarantine_{batch_id}")
+        source = [F.when(is_bad, F.col(c)).alias(c) for c in ("partition", "offset", "value")]
+        slim = batch.select("r.*", "processed_time", "reason", *source).observe(
+            obs, F.count(F.when(~is_bad, 1)).alias("valid"), F.count(F.when(is_bad, 1)).alias("quarantined")
+        )
+        folder = new_run_folder(spark, "tagged")
+        slim.write.parquet(folder)
+        stored = spark.read.schema(slim.schema).parquet(folder)
+        stored.where(~is_bad).select(*LAKE_COLUMNS).write.mode("overwrite").parquet(f"{lake_path}/batch_id={batch_id}")
+        bad = stored.where(is_bad).select("partition", "offset", "value", "reason")
+        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        counts.record(batch_id, obs.get)
 
     q = (
         tagged.writeStream.foreachBatch(write)

@@ -240,3 +240,20 @@ def test_keyed_table_does_not_grow_with_its_batches(spark, scratch):
         assert dict(map(tuple, table.read(spark).collect())) == want
         files.append(sum(len(spark.read.parquet(f"{scratch}/t/{part}").inputFiles()) for part in ("changes", "base") if batch > 2))
     assert files[-1] <= files[-4]
+
+
+def test_quarantine_holds_no_batch_in_memory(spark, scratch, monkeypatch):
+    def refuse(*args):
+        raise AssertionError("a batch can be far larger than memory")
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", refuse)
+    values = [reading_json(1, 230.5, EPOCH_2024), "no reading", None]
+    topic_df(spark, [record(v, offset=i, ts=EPOCH_2024) for i, v in enumerate(values)]).write.parquet(f"{scratch}/in")
+    query, counts = I.start_ingest_with_quarantine(
+        read_topic_stream(spark, f"{scratch}/in"), f"{scratch}/lake", f"{scratch}/quarantine", f"{scratch}/ck"
+    )
+    run_until_caught_up(query)
+    bad = spark.read.parquet(f"{scratch}/quarantine").select("offset", "reason").collect()
+    assert sorted(map(tuple, bad)) == [(1, "not_json"), (2, "null_value")]
+    assert [r["voltage"] for r in spark.read.parquet(f"{scratch}/lake").collect()] == [230.5]
+    assert (counts.total("valid"), counts.total("quarantined")) == (1, 2)
