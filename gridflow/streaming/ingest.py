@@ -115,6 +115,7 @@ def start_latest_reading_upsert(
 
 
 _DEDUPLICATED = "partition INT, offset BIGINT, key BINARY, value BINARY"
+_REMEMBERED = "key BINARY, value BINARY, position STRING, last TIMESTAMP"
 
 
 def start_dedup_retries(
@@ -127,30 +128,30 @@ def start_dedup_retries(
 
     Batches must come in order of record time; how the records are dealt to them
     does not matter. Each batch stores its result under ``<folder>/batch_id=<n>``,
-    with a digest and the last time of every message of the latest
-    ``delay_seconds``, which is all that the next batch looks at. A replayed
+    with the last time of every message; the next batch looks at those of the
+    latest ``delay_seconds`` only. A replayed
     batch starts from the same memory and replaces its own output."""
     delay = F.make_dt_interval(secs=F.lit(delay_seconds))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         both = F.col("key").isNotNull() & F.col("value").isNotNull()
-        position = F.concat_ws("/", F.lit("at"), "topic", "partition", "offset")
-        same = F.unhex(F.md5(F.when(both, F.concat(F.md5("key"), F.md5("value"))).otherwise(position).cast("binary")))
+        position = F.when(~both, F.concat_ws("/", "topic", "partition", "offset"))
+        message = ["key", "value", "position"]
         # only the first copy within a span as long as the delay can be a new message,
         # so copies are combined before the shuffle, however many there are
         span = F.floor(F.unix_micros("timestamp") / (delay_seconds * 1_000_000))
-        first = F.min(F.struct("timestamp", "partition", "offset", "key", "value"))
-        messages = batch.groupBy(same.alias("digest"), span.alias("span")).agg(first.alias("first"), F.max("timestamp").alias("last")).drop("span")
+        first = F.min(F.struct("timestamp", "partition", "offset"))
+        messages = batch.withColumn("position", position).groupBy(*message, span.alias("span")).agg(first.alias("first"), F.max("timestamp").alias("last")).drop("span")
         if batch_id:
-            before = batch.sparkSession.read.schema("digest BINARY, last TIMESTAMP").parquet(f"{folder}/batch_id={batch_id - 1}")
+            before = batch.sparkSession.read.schema(_REMEMBERED).parquet(f"{folder}/batch_id={batch_id - 1}")
             latest = before.agg(F.max("last").alias("latest"))
-            recent = before.join(F.broadcast(latest), F.col("last") >= F.col("latest") - delay).select("digest", "last")
+            recent = before.join(F.broadcast(latest), F.col("last") >= F.col("latest") - delay).select(*message, "last")
             messages = messages.unionByName(recent, allowMissingColumns=True)
-        in_order = Window.partitionBy("digest").orderBy(F.coalesce("first.timestamp", "last"), F.col("first").isNotNull())
+        in_order = Window.partitionBy(*message).orderBy(F.coalesce("first.timestamp", "last"), F.col("first").isNotNull())
         gap_before = F.coalesce(F.col("first.timestamp") - F.lag("last").over(in_order) > delay, F.lit(True))
         marked = messages.withColumn("kept", F.col("first").isNotNull() & gap_before)
-        kept = [F.when(F.col("kept"), F.col(f"first.{c}")).alias(c) for c in ("partition", "offset", "key", "value")]
-        marked.select("digest", "last", "kept", *kept).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        out = marked.select("first.partition", "first.offset", *message, "last", "kept")
+        out.write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/batch_id={batch_id}")
 
     return (
         records.writeStream.foreachBatch(write)

@@ -257,3 +257,11 @@ def test_quarantine_holds_no_batch_in_memory(spark, scratch, monkeypatch):
     assert sorted(map(tuple, bad)) == [(1, "not_json"), (2, "null_value")]
     assert [r["voltage"] for r in spark.read.parquet(f"{scratch}/lake").collect()] == [230.5]
     assert (counts.total("valid"), counts.total("quarantined")) == (1, 2)
+
+
+def test_retry_removal_stores_a_message_without_a_digest(spark, scratch):
+    rows = [record("a", offset=i, ts=EPOCH_2024 + i, key="k") for i in range(3)]
+    topic_df(spark, rows).write.parquet(f"{scratch}/in")
+    run_until_caught_up(I.start_dedup_retries(read_topic_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck"))
+    assert [r["offset"] for r in I.read_deduplicated(spark, f"{scratch}/out").collect()] == [0]
+    assert "digest" not in spark.read.parquet(f"{scratch}/out").columns
