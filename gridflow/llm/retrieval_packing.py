@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from gridflow.config import new_run_folder
 from gridflow.llm.arrow_text import text_slices
-from gridflow.llm.token_ids import encoder
+from gridflow.llm.token_ids import ENCODED_BYTES, encoder
 
 LENGTH = 2048
 SHARD_BYTES = 6 << 20
@@ -156,11 +156,12 @@ def _arrays(ids: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
 
 def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     code = encoder(definition)
-    for batch in text_slices(batches, "text"):
-        ids = code.encode([t or "" for t in batch.column("text").to_pylist()], end_id)
+    for batch in text_slices(batches, "text", ENCODED_BYTES):
+        ids, sizes = code.encode_column(batch.column("text"), end_id)
         columns = [batch.column(n) for n in ("row", "place", "turn")]
-        sizes = pa.array([len(x) for x in ids], pa.int64())
-        yield pa.RecordBatch.from_arrays([*columns, sizes, pa.array(ids, pa.binary())], ["row", "place", "turn", "size", "ids"])
+        bounds = np.concatenate([[0], np.cumsum(4 * sizes)]).astype(np.int32)
+        stored = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(4 * sizes), stored], ["row", "place", "turn", "size", "ids"])
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

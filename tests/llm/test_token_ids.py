@@ -3,6 +3,8 @@
 import os
 from array import array
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridflow.llm.token_ids import TextEncoder, read_tokenizer
@@ -26,3 +28,21 @@ def test_ids_equal_those_of_the_whole_text(name):
     want = [array("I", [*code.tokenizer.encode(t, add_special_tokens=False).ids, 7]).tobytes() for t in TEXTS]
     assert code.encode(TEXTS, 7) == want
     assert code.encode(TEXTS[::-1], 7) == want[::-1]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_part_of_a_column_gives_the_ids_of_its_texts(name):
+    code = TextEncoder(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name)))
+    # invented texts: wide spaces beside plain ones, and an unbroken run of letters
+    texts = ["left out", None, "a \u2003b \xa0c\u3000 d", "one\n\ntwo \nthree\nfour", " x", "", "y " + "long" * 40, *TEXTS, "left out too"]
+    ids, sizes = code.encode_column(pa.array(texts, pa.string()).slice(1, len(texts) - 2), 7)
+    want = [[*code.tokenizer.encode(t or "", add_special_tokens=False).ids, 7] for t in texts[1:-1]]
+    assert sizes.tolist() == [len(x) for x in want]
+    assert ids.tolist() == np.concatenate(want).tolist()
+    assert max(map(len, code.known)) <= code.LONGEST
+
+
+def test_a_word_is_learned_once_whatever_follows_it():
+    code = TextEncoder(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    code.encode(["a tower, tower. tower! tower"], 7)
+    assert list(code.stems) == ["a", "Ġtower"]
