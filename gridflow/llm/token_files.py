@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gridflow.llm.arrow_text import text_slices
 from gridflow.llm.shared_files import make_folder, open_store
-from gridflow.llm.token_ids import encoder
+from gridflow.llm.token_ids import ENCODED_BYTES, encoder
 
 LENGTH = 2048
 #: Sequences per record batch.
@@ -59,16 +59,15 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_
     store, inner = open_store(folder)
     name = f"{part:06d}-{uuid.uuid4().hex}"
     total, kept, writers = 0, [], None
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", ENCODED_BYTES):
         if not writers:
             files = [store.open_output_stream(f"{inner}/{name}.{x}") for x in ("arrow", "index")]
             writers = [pa.ipc.new_stream(f, s) for f, s in zip(files, (schema, INDEX), strict=True)]
-        found = code.encode([t or "" for t in batch.column("text").to_pylist()], end_id)
-        sizes = np.array([len(x) // 4 for x in found])
+        found, sizes = code.encode_column(batch.column("text"), end_id)
         starts = total + np.cumsum(sizes) - sizes
         writers[1].write_batch(pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(starts), pa.array(sizes)], schema=INDEX))
         total += int(sizes.sum())
-        kept = np.concatenate([*kept, np.frombuffer(b"".join(found), "<u4").astype(kind)])
+        kept = np.concatenate([*kept, found.astype(kind)])
         whole = len(kept) // (ROWS * length) * ROWS * length
         for at in range(0, whole, ROWS * length):
             writers[0].write_batch(_sequences(kept[at : at + ROWS * length], schema))
