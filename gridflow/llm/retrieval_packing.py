@@ -27,6 +27,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 
 from gridflow.config import new_run_folder
 from gridflow.llm.arrow_text import text_slices
-from gridflow.llm.token_ids import ENCODED_BYTES, encoder
+from gridflow.llm.token_ids import ENCODED_BYTES, encoder, narrow_ids
 
 LENGTH = 2048
 SHARD_BYTES = 6 << 20
@@ -104,18 +105,24 @@ class InvertedIndex:
         self.postings, self.scores = doc[order], weight[order]
         self.lists = np.concatenate([[0], np.cumsum(spread)])
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Documents that share any term with the seed, best BM25 score first."""
+    def neighbours(self, seed: int, used: np.ndarray | bool = False, few: int | None = None) -> np.ndarray:
+        """Documents not yet used that share any term with the seed, best BM25 score first;
+        all of them, or those above the ``few``-th and its equals."""
         terms = self.terms[self.first[seed] : self.first[seed + 1]]
         row = self.row[terms]
         score = self.rows[row[row >= 0]].sum(axis=0).astype(np.float64)
-        lists = [slice(self.lists[t], self.lists[t + 1]) for t in terms[row < 0]]
-        if lists:
-            score += np.bincount(
-                np.concatenate([self.postings[x] for x in lists]), np.concatenate([self.scores[x] for x in lists]), self.size
-            )
-        near = np.flatnonzero(score)
-        return near[np.argsort(-score[near], kind="stable")]
+        rare = terms[row < 0]
+        sizes = self.lists[rare + 1] - self.lists[rare]
+        ends = np.cumsum(sizes)
+        if len(rare):
+            lists = np.repeat(self.lists[rare] - ends + sizes, sizes) + np.arange(ends[-1])
+            score += np.bincount(self.postings[lists], self.scores[lists], self.size)
+        near = np.flatnonzero((score > 0) & np.logical_not(used))
+        lack = -score[near]
+        if few is not None and few < len(near):
+            best = lack <= np.partition(lack, few)[few]
+            near, lack = near[best], lack[best]
+        return near[np.argsort(lack, kind="stable")]
 
 
 def packing_order(docs: list[np.ndarray], length: int, corpus: Corpus) -> list[int]:
@@ -123,6 +130,7 @@ def packing_order(docs: list[np.ndarray], length: int, corpus: Corpus) -> list[i
     index = InvertedIndex(docs, corpus)
     used = np.zeros(len(docs), bool)
     order, filled, next_seed = [], 0, 0
+    few = 8 + 4 * length * len(docs) // sum(map(len, docs))  # far more than fit in a window
 
     def take(i: int) -> None:
         nonlocal filled
@@ -137,11 +145,12 @@ def packing_order(docs: list[np.ndarray], length: int, corpus: Corpus) -> list[i
             take(next_seed)
             continue
         window = filled // length  # open, with its seed in place
-        for i in index.neighbours(order[-1]):
-            if not used[i]:
-                take(int(i))
-                if filled // length > window:
-                    break
+        seed = order[-1]
+        # the others are only looked at if the best don't fill the window
+        for i in chain.from_iterable(index.neighbours(seed, used, n) for n in (few, None)):
+            take(int(i))
+            if filled // length > window:
+                break
         else:
             while len(order) < len(docs) and used[next_seed]:
                 next_seed += 1
@@ -150,45 +159,47 @@ def packing_order(docs: list[np.ndarray], length: int, corpus: Corpus) -> list[i
     return order
 
 
-def _arrays(ids: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), "<u4") for x in ids]
+def _arrays(ids: pa.Array | pa.ChunkedArray, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in ids]
 
 
-def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, kind: str) -> Iterator[pa.RecordBatch]:
     code = encoder(definition)
     for batch in text_slices(batches, "text", ENCODED_BYTES):
         ids, sizes = code.encode_column(batch.column("text"), end_id)
         columns = [batch.column(n) for n in ("row", "place", "turn")]
-        bounds = np.concatenate([[0], np.cumsum(4 * sizes)]).astype(np.int32)
+        ids = ids.astype(kind)
+        bounds = np.concatenate([[0], np.cumsum(ids.itemsize * sizes)]).astype(np.int32)
         stored = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
         yield pa.RecordBatch.from_arrays([*columns, pa.array(4 * sizes), stored], ["row", "place", "turn", "size", "ids"])
 
 
-def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spread(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     """(term, documents that hold it) of one task."""
     total = np.zeros(0, np.int64)
     for batch in text_slices(batches, "ids"):
-        found = np.bincount(term_counts(_arrays(batch.column("ids")))[1], minlength=len(total))
+        found = np.bincount(term_counts(_arrays(batch.column("ids"), kind))[1], minlength=len(total))
         found[: len(total)] += total
         total = found
     term = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(total[term])], ["term", "n"])
 
 
-def _sort_keys(batch: pa.RecordBatch, corpus: Corpus) -> list[bytes]:
+def _sort_keys(batch: pa.RecordBatch, corpus: Corpus, kind: str) -> list[bytes]:
     """Keys made unique by the row's hash and number, so that any group can be split."""
     ties = np.stack([batch.column(n).to_numpy() for n in ("place", "turn")], axis=1).astype(">i8")
-    return [k.ljust(4 * KEY_TERMS, b"\xff") + t.tobytes() for k, t in zip(corpus.keys(_arrays(batch.column("ids"))), ties, strict=True)]
+    keys = corpus.keys(_arrays(batch.column("ids"), kind))
+    return [k.ljust(4 * KEY_TERMS, b"\xff") + t.tobytes() for k, t in zip(keys, ties, strict=True)]
 
 
-def _sample(batches: Iterator[pa.RecordBatch], corpus: Corpus) -> Iterator[pa.RecordBatch]:
+def _sample(batches: Iterator[pa.RecordBatch], corpus: Corpus, kind: str) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "ids"):
-        yield pa.RecordBatch.from_arrays([pa.array(_sort_keys(batch, corpus), pa.binary()), batch.column("size")], ["key", "size"])
+        yield pa.RecordBatch.from_arrays([pa.array(_sort_keys(batch, corpus, kind), pa.binary()), batch.column("size")], ["key", "size"])
 
 
-def _deal(batches: Iterator[pa.RecordBatch], corpus: Corpus, bounds: list[bytes]) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[pa.RecordBatch], corpus: Corpus, bounds: list[bytes], kind: str) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "ids"):
-        shard = [bisect_right(bounds, k) for k in _sort_keys(batch, corpus)]
+        shard = [bisect_right(bounds, k) for k in _sort_keys(batch, corpus, kind)]
         yield pa.RecordBatch.from_arrays([batch.column(n) for n in ("row", "place", "ids")] + [pa.array(shard, pa.int64())], ["row", "place", "ids", "shard"])
 
 
@@ -200,16 +211,16 @@ def shard_bounds(keys: list[bytes], sizes: np.ndarray, shards: int) -> list[byte
     return [keys[order[i]] for i in np.unique(cuts)]
 
 
-def _pack(table: pa.Table, corpus: Corpus, length: int) -> pa.Table:
+def _pack(table: pa.Table, corpus: Corpus, length: int, kind: str) -> pa.Table:
     table = table.sort_by("place")
-    docs = _arrays(table.column("ids"))
+    docs = _arrays(table.column("ids"), kind)
     shard = table.column("shard")[0].as_py() << 32
     pieces, at = [], 0
     for i in packing_order(docs, length, corpus):
         start = 0
         while start < len(docs[i]):
             size = min(len(docs[i]) - start, length - at % length)
-            pieces.append((i, start, size, len(docs[i]), shard + at // length, at % length, docs[i][start : start + size].tobytes()))
+            pieces.append((i, start, size, len(docs[i]), shard + at // length, at % length, docs[i][start : start + size].astype("<u4").tobytes()))
             start, at = start + size, at + size
     row, start, size, whole, sequence, offset, ids = zip(*pieces, strict=True)
     return pa.table(
@@ -231,13 +242,13 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, text: str = "t
     fields = [F.lit(0).cast("long").alias(n) for n in ("start", "length", "doc_tokens", "sequence_id", "offset")]
     schema = rows.select("row", *fields, F.lit(b"").alias("ids")).schema
     stored = rows.select("row", "place", "turn", F.lit(0).cast("long").alias("size"), F.lit(b"").alias("ids")).schema
-    folder = new_run_folder(docs.sparkSession, "packing")
-    encoded = rows.mapInArrow(partial(_encode, definition=definition, end_id=end_id), stored)
+    folder, kind = new_run_folder(docs.sparkSession, "packing"), narrow_ids(definition, end_id)
+    encoded = rows.mapInArrow(partial(_encode, definition=definition, end_id=end_id, kind=kind), stored)
     encoded.write.option("compression", "zstd").parquet(f"{folder}/ids")
     encoded = docs.sparkSession.read.parquet(f"{folder}/ids")
 
     n, size = encoded.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    found = encoded.select("ids").mapInArrow(_spread, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = encoded.select("ids").mapInArrow(partial(_spread, kind=kind), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     term = found.column("term").to_numpy()
     spread = np.zeros(term.max(initial=0) + 1, np.int64)
     spread[term] = found.column("n").to_numpy()
@@ -247,7 +258,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, text: str = "t
     if shards > 1:
         one_in = max(1, n // (SAMPLE * shards))
         some = encoded.where(F.pmod(F.xxhash64("place", "turn"), F.lit(one_in)) == 0).select("place", "turn", "size", "ids")
-        some = some.mapInArrow(partial(_sample, corpus=corpus), "key binary, size long").toArrow()
+        some = some.mapInArrow(partial(_sample, corpus=corpus, kind=kind), "key binary, size long").toArrow()
         bounds = shard_bounds(some.column("key").to_pylist(), some.column("size").to_numpy(), shards)
-    dealt = encoded.mapInArrow(partial(_deal, corpus=corpus, bounds=bounds), encoded.select("row", "place", "ids", F.lit(0).cast("long").alias("shard")).schema)
-    return dealt.groupBy("shard").applyInArrow(lambda table: _pack(table, corpus, length), schema)
+    dealt = encoded.mapInArrow(partial(_deal, corpus=corpus, bounds=bounds, kind=kind), encoded.select("row", "place", "ids", F.lit(0).cast("long").alias("shard")).schema)
+    return dealt.groupBy("shard").applyInArrow(lambda table: _pack(table, corpus, length, kind), schema)

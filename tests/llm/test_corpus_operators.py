@@ -233,6 +233,7 @@ def test_neighbours_are_ranked_by_all_terms():
     spread[:60] = 2  # the seed's most telling terms, of which the second document has none
     index = retrieval_packing.InvertedIndex(docs, retrieval_packing.Corpus(spread, 1000, 60.0))
     assert index.neighbours(0).tolist() == [0, 1, 2]
+    assert index.neighbours(0, np.array([True, False, False, False]), few=0).tolist() == [1]
 
 
 def test_packing_deals_related_texts_to_the_same_shard(spark, tokenizers, monkeypatch):

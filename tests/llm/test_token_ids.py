@@ -46,3 +46,11 @@ def test_a_word_is_learned_once_whatever_follows_it():
     code = TextEncoder(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     code.encode(["a tower, tower. tower! tower"], 7)
     assert list(code.stems) == ["a", "Ġtower"]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_punctuation_is_remembered_apart_from_words(name):
+    code = TextEncoder(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name)))
+    code.encode(["a tower, señor, tower. señor.\ntower"], 7)
+    assert {",", ".", " señor"} <= set(code.known)
+    assert not any(len(piece) > 1 and piece[-1] in ",." for piece in code.known)
