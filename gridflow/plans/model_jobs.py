@@ -253,7 +253,7 @@ def job_stream_metrics(spark: SparkSession, data_dir: str, slices: int = 4) -> D
     metrics = MetricsTable(f"{folder}/metrics")
     model = run_training(spark, lake(spark, data_dir), folder).model
     files = {
-        name: record_feed(topic(spark, data_dir, name), f"{folder}/{name}", slices=slices, files=4)
+        name: record_feed(topic(spark, data_dir, name), f"{folder}/{name}", slices=slices)
         for name in ("meter_messages", "scoring_messages")
     }
     stream = lambda name: read_topic_stream(spark, f"{folder}/{name}", max_files_per_trigger=files[name])

@@ -66,7 +66,7 @@ def job_ingest_restart(spark: SparkSession, data_dir: str, slices: int = 8) -> D
     """Stop the ingest stream after a committed batch, restart it on the same
     checkpoint, and read the lake back."""
     folder = new_run_folder(spark, "ingest-restart")
-    files = record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices, files=4)
+    files = record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices)
 
     def start():
         s = read_topic_stream(spark, f"{folder}/feed", max_files_per_trigger=files)
@@ -100,7 +100,7 @@ def meter_latest_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_dedup_retries(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
     """Replay the topic in record-time order and drop producer retries."""
     folder = new_run_folder(spark, "dedup")
-    files = record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices, files=4)
+    files = record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices)
     s = read_topic_stream(spark, f"{folder}/feed", max_files_per_trigger=files)
     run_until_caught_up(I.start_dedup_retries(s, f"{folder}/out", f"{folder}/ck"))
     return I.read_deduplicated(spark, f"{folder}/out")
@@ -165,7 +165,7 @@ def job_peak_voltage_restart(spark: SparkSession, data_dir: str, slices: int = 8
     """Stop the peak job after a committed batch and restart it from its
     checkpoint; returns every window published by both runs."""
     folder = new_run_folder(spark, "peak-restart")
-    files = record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices, files=4)
+    files = record_feed(topic(spark, data_dir, "meter_messages"), f"{folder}/feed", slices=slices)
     sink = TopicSink(config.PEAK_VOLTAGE_TOPIC, f"{folder}/topic")
 
     def start():

@@ -49,7 +49,9 @@ def start_minute_maxima(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, place = batch.sparkSession, f"batch_id={batch_id}"
         meter = F.col("meter_id") if per_meter else F.lit(None).cast("int")
-        keys = [minute_index("arrival").alias("minute"), meter.alias("meter_id"), F.date_trunc("minute", "event_time").alias("event_minute")]
+        # whole seconds, as date_trunc takes a fifth of the time of parsing and grouping
+        event_minute = F.floor(F.unix_seconds("event_time") / 60)
+        keys = [minute_index("arrival").alias("minute"), meter.alias("meter_id"), event_minute.alias("event_minute")]
         cells = json_readings(batch).groupBy(*keys).agg(
             F.max("event_time").alias("event_time"), F.max("voltage").alias("voltage"), F.count("*").alias("records")
         )

@@ -10,6 +10,7 @@ from gridflow.operators.readings import decode_readings
 from gridflow.sinks.keyed import KeyedTable
 from gridflow.sinks.metrics import MetricsTable, stacked
 from gridflow.sinks.topics import TopicSink
+from gridflow.sources import topics
 from gridflow.sources.lake import scan_lake
 from gridflow.sources.topics import read_topic_stream, record_feed
 from gridflow.streaming import ingest as I
@@ -131,6 +132,23 @@ def test_feed_keeps_records_without_a_time(spark, scratch):
     assert spark.read.parquet(f"{scratch}/feed").count() == 41
 
 
+def test_feed_spreads_a_larger_topic_over_more_files(spark, scratch, monkeypatch):
+    """Three quarters of the records come in the first tenth of the time."""
+    monkeypatch.setattr(topics, "RECORDS_PER_FILE", 50)
+    seconds = [*range(450), *range(450, 4500, 27)]
+    src = topic_df(spark, [record("1,230,0", offset=i, ts=EPOCH_2024 + s) for i, s in enumerate(seconds)])
+    files = record_feed(src, f"{scratch}/feed", slices=3)
+    assert files == 4 and len(spark.read.parquet(f"{scratch}/feed").inputFiles()) == 12
+    batches = []
+
+    def note(batch, _):
+        batches.append(tuple(batch.agg(F.count("*"), F.min("offset"), F.max("offset")).first()))
+
+    stream = read_topic_stream(spark, f"{scratch}/feed", max_files_per_trigger=files)
+    run_until_caught_up(stream.writeStream.foreachBatch(note).option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    assert batches == [(200, 0, 199), (200, 200, 399), (200, 400, 599)]
+
+
 def test_ingest_restart_neither_loses_nor_repeats(spark, scratch):
     rows = []
     for i in range(400):
