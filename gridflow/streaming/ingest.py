@@ -132,8 +132,11 @@ def start_dedup_retries(
     latest ``delay_seconds`` only. A replayed
     batch starts from the same memory and replaces its own output."""
     delay = F.make_dt_interval(secs=F.lit(delay_seconds))
+    # time of the latest message in the batch just written, noted while writing it
+    latest_of: dict[int, int | None] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        latest = F.max(F.unix_micros("last")).alias("latest")
         both = F.col("key").isNotNull() & F.col("value").isNotNull()
         position = F.when(~both, F.concat_ws("/", "topic", "partition", "offset"))
         message = ["key", "value", "position"]
@@ -144,14 +147,18 @@ def start_dedup_retries(
         messages = batch.withColumn("position", position).groupBy(*message, span.alias("span")).agg(first.alias("first"), F.max("timestamp").alias("last")).drop("span")
         if batch_id:
             before = batch.sparkSession.read.schema(_REMEMBERED).parquet(f"{folder}/batch_id={batch_id - 1}")
-            latest = before.agg(F.max("last").alias("latest"))
-            recent = before.join(F.broadcast(latest), F.col("last") >= F.col("latest") - delay).select(*message, "last")
+            if batch_id - 1 not in latest_of:  # the stream was started again
+                latest_of[batch_id - 1] = before.agg(latest).first()["latest"]
+            end = F.timestamp_micros(F.lit(latest_of.pop(batch_id - 1)).cast("long"))
+            recent = before.where(F.col("last") >= end - delay).select(*message, "last")
             messages = messages.unionByName(recent, allowMissingColumns=True)
         in_order = Window.partitionBy(*message).orderBy(F.coalesce("first.timestamp", "last"), F.col("first").isNotNull())
         gap_before = F.coalesce(F.col("first.timestamp") - F.lag("last").over(in_order) > delay, F.lit(True))
         marked = messages.withColumn("kept", F.col("first").isNotNull() & gap_before)
-        out = marked.select("first.partition", "first.offset", *message, "last", "kept")
+        obs = Observation(f"messages_{batch_id}")
+        out = marked.select("first.partition", "first.offset", *message, "last", "kept").observe(obs, latest)
         out.write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/batch_id={batch_id}")
+        latest_of[batch_id] = obs.get["latest"]
 
     return (
         records.writeStream.foreachBatch(write)

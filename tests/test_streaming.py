@@ -4,6 +4,7 @@ and replays that drop what was late on arrival."""
 import random
 import time
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridflow.operators.readings import decode_readings
@@ -230,6 +231,33 @@ def test_dedup_keeps_the_earliest_however_the_topic_is_sliced(spark, scratch):
     assert spark.read.parquet(f"{scratch}/10/out/batch_id=9").count() < 80  # remembers the last minutes only
 
 
+def test_dedup_reads_its_memory_once_and_survives_a_restart(spark, scratch, monkeypatch):
+    scans, write = [], DataFrameWriter.parquet
+
+    def counted(self, path, *args, **kw):
+        if "/out/batch_id=" in path:
+            scans.append(self._df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet"))
+        write(self, path, *args, **kw)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+
+    def arrive(*rows):
+        topic_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        stream = read_topic_stream(spark, f"{scratch}/feed", max_files_per_trigger=1)
+        run_until_caught_up(I.start_dedup_retries(stream, f"{scratch}/out", f"{scratch}/ck"))
+
+    sent = lambda offset, minute, value="5,230": record(value, key="5", offset=offset, ts=EPOCH_2024 + 60 * minute)
+    topic_df(spark, [sent(0, 0), sent(1, 1, "old")]).coalesce(1).write.parquet(f"{scratch}/feed")
+    time.sleep(0.05)
+    arrive(sent(2, 9), sent(3, 10, None), sent(4, 30, "new"))
+    arrive(sent(5, 31, "new"), sent(6, 32, "old"), sent(7, 33, None))
+    arrive()  # a batch without records passes the memory on
+    arrive(sent(8, 34, "new"))
+    kept = I.read_deduplicated(spark, f"{scratch}/out").select("offset").collect()
+    assert sorted(r["offset"] for r in kept) == [0, 1, 3, 4, 6, 7]
+    assert scans[0] == 0 and set(scans[1:]) == {1}
+
+
 def test_latest_reading_upsert(spark, scratch):
     rows = [
         record(reading_json(1, 230.0, EPOCH_2024 + 100), offset=0, ts=EPOCH_2024 + 101),
