op6_line_cleaning: take apart only the lines that need it

Symptom: line cleaning spent 379 CPU seconds per GB of text, nearly all of it in Python.
Evidence: in a profile of one process, matching two patterns against every single word and searching each line for boilerplate with one large pattern took most of the time (8.4 of 11.9 CPU seconds for 25 MB).
Fix: words are matched one by one only in lines that hold separators or clutter, boilerplate is a list of plain phrases, and repeated word windows are found with one sort, not two.
Effect: at 0.6 GB of input CPU 444 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3289 -> 1194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 79 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 181 -> 145 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,7 +14,7 @@ whose name an output column needs is replaced.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from gridflow.llm.arrow_text import SPACES, row_of, row_sums, split_words, text_slices, window_hashes
+from gridflow.llm.arrow_text import row_of, row_sums, split_words, text_slices, window_hashes
 
 #: A document with fewer words is rejected.
 MIN_WORDS = 10
@@ -33,27 +33,32 @@ REPEAT_WINDOW = 5
 MAX_LOST_SHARE = 0.5
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-SEPARATOR_WORD = re.compile(r"[|»›•·>/]+")
-CLUTTERED_WORD = re.compile(r".*([#*$%&<>|~^=_+]{2}|[!?]{2}).*", re.S)
+SEPARATORS = "|»›•·>/"
+SEPARATOR_WORD = re.compile(f"[{SEPARATORS}]+")
+CLUTTER = "#*$%&<>|~^=_+!?"
+CLUTTERED_WORD = re.compile(r"[#*$%&<>|~^=_+]{2}|[!?]{2}")
 CLOSING = tuple(".!?…:;。！？।؟\"'”’»)]")
 FRAGMENT_WORDS = 5
 #: Phrases of site furniture, in lower case.
-BOILERPLATE = re.compile(
-    "|".join(
-        [
-            "all rights reserved",
-            "terms of (use|service)",
-            "privacy policy",
-            "cookie policy",
-            "(use|uses|accept|enable) cookies",
-            "(enable|requires?) javascript",
-            "subscribe to our newsletter",
-            "skip to (main )?content",
-            "lorem ipsum",
-        ]
-    )
-)
-SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+BOILERPLATE = [
+    "all rights reserved",
+    "terms of use",
+    "terms of service",
+    "privacy policy",
+    "cookie policy",
+    "use cookies",
+    "uses cookies",
+    "accept cookies",
+    "enable cookies",
+    "enable javascript",
+    "require javascript",
+    "requires javascript",
+    "subscribe to our newsletter",
+    "skip to content",
+    "skip to main content",
+    "lorem ipsum",
+]
+SYMBOLS = "#*$%&|<>"
 
 MEASURES = T.StructType(
     [T.StructField(n, T.LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_failed_lines")]
@@ -61,24 +66,31 @@ MEASURES = T.StructType(
 )
 
 
+def _has_any(line: str, parts: Iterable[str]) -> bool:
+    return any(p in line for p in parts)
+
+
 def line_fails(line: str) -> bool:
     """Whether one line (with at least one word) breaks a punctuation, navigation
-    or boilerplate rule."""
-    words = WORD.findall(line)
-    if 3 * sum(1 for w in words if SEPARATOR_WORD.fullmatch(w)) >= len(words) and len(words) > 2:
-        return True
-    if 2 * sum(1 for w in words if CLUTTERED_WORD.fullmatch(w)) >= len(words):
-        return True
-    if len(words) < FRAGMENT_WORDS and not line.rstrip().endswith(CLOSING):
+    or boilerplate rule. Words are looked at one by one only in lines that hold
+    the characters in question."""
+    n_words = len(line.encode().split())  # bytes are split at the same spaces as WORD
+    if n_words > 2 and _has_any(line, SEPARATORS):
+        if 3 * sum(1 for w in WORD.findall(line) if SEPARATOR_WORD.fullmatch(w)) >= n_words:
+            return True
+    if _has_any(line, CLUTTER) and CLUTTERED_WORD.search(line):
+        if 2 * sum(1 for w in WORD.findall(line) if CLUTTERED_WORD.search(w)) >= n_words:
+            return True
+    if n_words < FRAGMENT_WORDS and not line.rstrip().endswith(CLOSING):
         return True
-    return bool(BOILERPLATE.search(line.lower()))
+    return _has_any(line.lower(), BOILERPLATE)
 
 
 def clean_text(text: str) -> tuple[str, int, int, int, int]:
     """(remaining text, repeated lines, failed lines, word characters lost, all word characters)."""
     seen, keep, repeated, failed, lost, total = set(), [], 0, 0, 0, 0
     for line in text.split("\n"):
-        size = sum(map(len, WORD.findall(line)))
+        size = len(line) - sum(map(line.count, " \t\r\v\f"))
         total += size
         if size:
             again = line in seen
@@ -100,24 +112,25 @@ def _clean_batches(batches: Iterator[pa.RecordBatch], text: str, max_lost: float
         # words in windows that occur twice or more in their own row
         at, window = window_hashes(words.hashes, words.first, REPEAT_WINDOW)
         row = row_of(words.first)[at]
-        order = np.lexsort((window, row))
+        order = np.argsort(window, kind="stable")  # equal windows stay in order of their rows
         same = (window[order][1:] == window[order][:-1]) & (row[order][1:] == row[order][:-1])
         twice = np.zeros(len(at) + 1, bool)
         twice[1:-1] |= same
         twice[:-2] |= same
         hit = at[order[twice[:-1]]]
         edges = np.zeros(len(words.hashes) + 1, np.int64)
-        np.add.at(edges, hit, 1)
-        np.subtract.at(edges, hit + REPEAT_WINDOW, 1)
+        edges[hit] += 1  # no window starts twice
+        edges[hit + REPEAT_WINDOW] -= 1
         n_repeat = row_sums(np.cumsum(edges[:-1]) > 0, words.first)
-        lines = [clean_text(t or "") for t in texts.to_pylist()]
+        plain = texts.to_pylist()
+        lines = [clean_text(t or "") for t in plain]
         dup, failed, lost, total = np.array([x[1:] for x in lines], np.int64).reshape(-1, 4).T
         share = lost / np.maximum(total, 1)
         base_failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)
         columns = {
             "n_words": n_words,
-            "word_chars": row_sums(~SPACES[words.data] & (words.data & 0xC0 != 0x80), words.offsets),
-            "n_symbols": row_sums(SYMBOLS[words.data], words.offsets),
+            "word_chars": total,
+            "n_symbols": np.array([sum(map((t or "").count, SYMBOLS)) for t in plain], np.int64),
             "n_dup_lines": dup,
             "n_repeat_words": n_repeat,
             "n_failed_lines": failed,
@@ -125,7 +138,7 @@ def _clean_batches(batches: Iterator[pa.RecordBatch], text: str, max_lost: float
             "base_failed": base_failed,
             "kept": ~base_failed & (share <= max_lost),
         }
-        cleaned = pa.array([None if t is None else x[0] for t, x in zip(texts.to_pylist(), lines, strict=True)], texts.type)
+        cleaned = pa.array([None if t is None else x[0] for t, x in zip(plain, lines, strict=True)], texts.type)
         rest = [(n, cleaned if n == text else batch.column(n)) for n in batch.schema.names if n not in columns]
         yield pa.RecordBatch.from_arrays(
             [c for _, c in rest] + [pa.array(v) for v in columns.values()], [n for n, _ in rest] + list(columns)

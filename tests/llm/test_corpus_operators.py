@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridflow.llm import context_model, retrieval_packing, web_archive
+from gridflow.llm import context_model, line_cleaning, retrieval_packing, web_archive
 from gridflow.llm.hash_ring import assign_shards
 from gridflow.llm.line_cleaning import clean_lines
 from gridflow.llm.near_duplicates import near_duplicates
@@ -131,6 +131,22 @@ def test_lines_that_fail(spark):
     assert [got[i]["kept"] for i in (1, 2, 3)] == [False, False, True]
 
 
+def test_line_rules_hold_at_their_limits(monkeypatch):
+    # made up: lines that just break a rule, and ones that just keep it
+    fails = {
+        "a b | c |": True, "a b | c d |": True, "a b c d | e f |.": False, "one | two/three.": True,
+        "one/two three/four five/six seven eight.": False, "a\xa0b | c\x85d | e f.": True, "| |.": False,
+        "so!! it!? ends now.": True, "so! ?it ends here now.": False, "a=b c+d e*f g%h i.": False, "x=+y z.": True,
+        "one two three four": True, "one two three four five": False, "one two three four!": False, "jamais \x1c vu plus": True,
+        "We and our friends use  cookies here.": False, "We and our friends USE COOKIES here.": True, "It REQUIRES JavaScript to run at all.": True,
+    }
+    assert {line: line_cleaning.line_fails(line) for line in fails} == fails
+    text = "Ordinary prose is judged as a whole line, été\t日本 too.\n \x0b\nIt ends here, with a full stop."
+    want = (text, 0, 0, 0, len("".join(brute.words(text))))
+    monkeypatch.setattr(line_cleaning, "WORD", None)  # its words are not taken apart
+    assert line_cleaning.clean_text(text) == want
+
+
 def test_model_is_a_distribution():
     """After any context, the probabilities of all symbols sum to 1."""
     texts = pa.array(["abracadabra", "abba", "cab", ""])
