@@ -8,7 +8,7 @@ import uuid
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow import config
@@ -79,20 +79,24 @@ def coefficients(model: PipelineModel) -> dict:
     return {"intercept": float(lr.intercept), "coef_day": coef[0], "coef_hour": coef[1]}
 
 
-def split_metrics(scored: DataFrame, split_col: str, label: str = LABEL) -> DataFrame:
-    """Rows, RMSE and R^2 per split, from one aggregate over the scored rows."""
+def split_metrics(scored: DataFrame, split_col: str, label: str = LABEL, test_path: str | None = None) -> DataFrame:
+    """Rows, RMSE and R^2 of the splits 'train' and 'test', from one pass over the
+    scored rows. With ``test_path``, the same pass stores the test rows there."""
     err = F.col(label) - F.col("prediction")
-    return scored.groupBy(split_col).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.sum(err * err).alias("_sse"),
-        (F.var_pop(label) * F.count(F.lit(1))).alias("_sst"),
-    ).select(
-        F.col(split_col).alias("split"),
-        "rows",
-        "rmse",
-        (F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"),
-    )
+    obs, figures = Observation(), []
+    for split in ("train", "test"):
+        of = lambda value: F.when(F.col(split_col) == split, value)
+        n = F.count(of(F.lit(1)))
+        sums = [n, F.sqrt(F.avg(of(err * err))), F.sum(of(err * err)), F.var_pop(of(F.col(label))) * n]
+        figures.append(F.struct(*sums).alias(split))
+    test = scored.observe(obs, *figures).where(F.col(split_col) == "test").drop(split_col)
+    if test_path is None:
+        test.write.format("noop").mode("overwrite").save()
+    else:
+        test.write.mode("errorifexists").parquet(test_path)
+    measured = [(split, *values) for split, values in obs.get.items() if values[0]]
+    found = scored.sparkSession.createDataFrame(measured, "split string, rows bigint, rmse double, sse double, sst double")
+    return found.select("split", "rows", "rmse", (F.lit(1.0) - F.col("sse") / F.col("sst")).alias("r2"))
 
 
 def train(
@@ -102,19 +106,20 @@ def train(
     label: str = LABEL,
     split: Column | None = None,
     origin: float | None = None,
+    test_path: str | None = None,
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training split and report both splits.
 
     Returns the model and a DataFrame with one row per split ('train',
-    'test'): rows, rmse, r2, intercept, coef_day, coef_hour. Fitting and
+    'test'): rows, rmse, r2, intercept, coef_day, coef_hour. With ``test_path``, the
+    test split's predictions are stored there. Fitting and
     scoring each scan the input's few columns; nothing is kept in between."""
     require_columns(data, [seconds_col, label])
     rows = usable(data, [seconds_col, label])
     split = split if split is not None else hash_split(data.columns)
     tagged = rows.withColumn("split", F.when(split, F.lit("train")).otherwise(F.lit("test")))
     model = voltage_pipeline(seconds_col, label, origin).fit(tagged.where(F.col("split") == "train"))
-    scored = model.transform(tagged)
-    metrics = split_metrics(scored, "split", label)
+    metrics = split_metrics(score(model, tagged), "split", label, test_path)
     c = coefficients(model)
     report = metrics.select(
         "split",
@@ -125,7 +130,7 @@ def train(
         F.lit(c["coef_day"]).alias("coef_day"),
         F.lit(c["coef_hour"]).alias("coef_hour"),
     )
-    # two rows, computed in one scan
+    # two rows
     return model, data.sparkSession.createDataFrame(report.collect(), report.schema)
 
 

@@ -44,14 +44,12 @@ def run_training(spark: SparkSession, readings: DataFrame, folder: str) -> Train
     """The training job: fit on the hash split, save the model (an existing
     path is an error), append the run record, and write the test split's
     predictions as a batch table."""
-    model, report = train(readings.select(*LAKE_COLUMNS), split=hash_split(LAKE_COLUMNS))
+    predictions_path = f"{folder}/test_predictions"
+    model, report = train(readings.select(*LAKE_COLUMNS), split=hash_split(LAKE_COLUMNS), test_path=predictions_path)
     train_row = report.where(F.col("split") == "train").first()
     metrics = {"rmse": train_row["rmse"], "r2": train_row["r2"]}
     model_path, runs_path = f"{folder}/model", f"{folder}/runs"
     run_id = save_model(spark, model, model_path, runs_path, metrics=metrics, params={"algorithm": config.ALGORITHM})
-    test_rows = usable(readings.select(*LAKE_COLUMNS), ["timestamp", "voltage"]).where(~hash_split(LAKE_COLUMNS))
-    predictions_path = f"{folder}/test_predictions"
-    score(model, test_rows).write.mode("errorifexists").parquet(predictions_path)
     return TrainedRun(model, report, model_path, runs_path, predictions_path, run_id)
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from gridflow.ml.features import assemble, origin_seconds
 from gridflow.ml.regression import hash_split, load_model, md5_split, save_model, score, train
+from gridflow.plans.model_jobs import run_training
+from gridflow.sources.lake import LAKE_COLUMNS
 from gridflow.sources.topics import read_topic_stream
 from gridflow.streaming.control import run_until_caught_up
 from gridflow.streaming.scoring import start_scoring
@@ -37,6 +39,32 @@ def test_fit_recovers_coefficients(exact):
         assert r["r2"] == pytest.approx(1, abs=1e-9)
 
 
+def test_training_measures_and_stores_its_predictions_in_one_pass(spark, exact, scratch):
+    rows = exact.withColumn("processed_time", F.lit("2026-02-01").cast("timestamp")).select(*LAKE_COLUMNS)
+    rows = rows.withColumn("voltage", F.col("voltage") + F.pmod(F.floor("timestamp"), F.lit(7)))
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    run = run_training(spark, rows.mapInArrow(counted, rows.schema), scratch)
+    assert read.value == 3 * rows.count()  # twice for the fit
+    stored = spark.read.parquet(run.predictions_path)
+    assert stored.columns == [*LAKE_COLUMNS, "prediction"]
+    test = rows.where(~hash_split(LAKE_COLUMNS) & F.col("timestamp").isNotNull())
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, score(run.model, test).collect()))
+    got = {r["split"]: r for r in run.report.collect()}
+    for split, part in (("train", rows.where(hash_split(LAKE_COLUMNS) & F.col("timestamp").isNotNull())), ("test", test)):
+        pairs = [(r["voltage"], r["prediction"]) for r in score(run.model, part).collect()]
+        mean, sse = sum(v for v, _ in pairs) / len(pairs), sum((v - p) ** 2 for v, p in pairs)
+        assert got[split]["rows"] == len(pairs)
+        assert got[split]["rmse"] == pytest.approx((sse / len(pairs)) ** 0.5)
+        assert got[split]["r2"] == pytest.approx(1 - sse / sum((v - mean) ** 2 for v, _ in pairs))
+
+
 def test_missing_column_raises(exact):
     with pytest.raises(ValueError, match="voltage"):
         train(exact.drop("voltage"))
